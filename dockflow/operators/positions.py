@@ -39,26 +39,21 @@ def _check_scope(scope: str) -> None:
         raise ValueError(f"scope must be one of {SCOPES}, not {scope!r}")
 
 
-def crawl_clock(snap: DataFrame, scope: str = "month") -> DataFrame:
-    """The clock: ``dt``, ``month`` (``yyyyMM``), ``prev_dt`` and ``next_dt``.
+def linked_times(times: DataFrame, scope: str = "month") -> DataFrame:
+    """Distinct times ``dt`` with ``month``, ``prev_dt`` and ``next_dt``.
 
     With ``scope="month"`` the neighbours stay inside the calendar month (null
     at its ends); with ``scope="table"`` they run across month ends. The
-    window is partitioned by month, so no single task ever holds the whole
-    clock; the month-end links come from a per-month summary (one row per
-    month).
+    window is partitioned by month, so no single task ever holds all times;
+    the month-end links come from a per-month summary (one row per month).
     """
     _check_scope(scope)
-    crawls = (
-        snap.filter(counts_for_clock("bike_numbers"))
-        .select("dt")
-        .distinct()
-        .withColumn("month", month_key("dt"))
-    )
     w = Window.partitionBy("month").orderBy("dt")
-    clock = crawls.withColumns({"prev_dt": F.lag("dt").over(w), "next_dt": F.lead("dt").over(w)})
+    linked = times.withColumn("month", month_key("dt")).withColumns(
+        {"prev_dt": F.lag("dt").over(w), "next_dt": F.lead("dt").over(w)}
+    )
     if scope == "table":
-        months = clock.groupBy("month").agg(F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
+        months = linked.groupBy("month").agg(F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
         # One row per calendar month: tiny, so an unpartitioned window is fine.
         wm = Window.orderBy("month")
         links = months.select(
@@ -66,13 +61,19 @@ def crawl_clock(snap: DataFrame, scope: str = "month") -> DataFrame:
             F.lead("first_dt").over(wm).alias("next_month_first"),
             F.lag("last_dt").over(wm).alias("prev_month_last"),
         )
-        clock = clock.join(F.broadcast(links), "month").select(
+        linked = linked.join(F.broadcast(links), "month").select(
             "dt",
             "month",
             F.coalesce("prev_dt", "prev_month_last").alias("prev_dt"),
             F.coalesce("next_dt", "next_month_first").alias("next_dt"),
         )
-    return clock.select("dt", "month", "prev_dt", "next_dt")
+    return linked.select("dt", "month", "prev_dt", "next_dt")
+
+
+def crawl_clock(snap: DataFrame, scope: str = "month") -> DataFrame:
+    """The clock: ``dt``, ``month`` (``yyyyMM``), ``prev_dt`` and ``next_dt``."""
+    crawls = snap.filter(counts_for_clock("bike_numbers")).select("dt").distinct()
+    return linked_times(crawls, scope)
 
 
 def materialized_clock(snap: DataFrame, scope: str = "month") -> DataFrame:
