@@ -8,6 +8,9 @@ cast between ``timestamp_ntz`` and ``timestamp`` or truncated to the hour.
 from __future__ import annotations
 
 import hashlib
+import os
+import tempfile
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +33,33 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings every job relies on to an existing session."""
+    """Apply the settings every job relies on to an existing session, and
+    make this package importable by the session's Python workers."""
     for key, value in SESSION_CONF.items():
         spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Zip this package once per SparkContext and add it with ``addPyFile``,
+    so pandas UDFs can import it on every executor."""
+    sc = spark.sparkContext
+    if getattr(sc, "_dockflow_shipped", False):
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    fd, path = tempfile.mkstemp(prefix="dockflow-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(path)
+    sc._dockflow_shipped = True
+
+
 def build_session(master: str | None = None, app_name: str = "dockflow", **conf) -> SparkSession:
     """Create (or reuse) a session with the settings of :data:`SESSION_CONF`."""
     builder = SparkSession.builder.appName(app_name)
@@ -43,7 +67,9 @@ def build_session(master: str | None = None, app_name: str = "dockflow", **conf)
         builder = builder.master(master)
     for key, value in {**SESSION_CONF, **conf}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    ship_package(spark)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
