@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from dockflow.operators import features as feat
 from dockflow.operators import models, positions, quality, recommend, rentals, trips
+from dockflow.plans import ingest
 from dockflow.plans.recommender import Recommender, SplitBounds
 from dockflow.plans.store import stored
 from dockflow.session import configure, job_dir
+from dockflow.sources import legacy_csv, pages
 from dockflow.sources.snapshots import load_snapshots, read_raw_snapshots
 
 # Split bounds for the crawled span the tables cover: train before the first
@@ -299,3 +301,72 @@ def station_day_series(spark, tables):
     if not top:
         return recommend.station_day_series(hourly, -1, "1970-01-01")
     return recommend.station_day_series(hourly, int(top[0]["uid"]), str(top[0]["D"]))
+
+
+# Pages, archives and legacy exports --------------------------------------------
+
+
+def _pages(spark, tables):
+    configure(spark)
+    return spark.read.parquet(table(tables, "crawl_pages"))
+
+
+def _archives(spark, tables):
+    configure(spark)
+    return spark.read.parquet(table(tables, "day_archives"))
+
+
+def _csv_lines(spark, tables):
+    configure(spark)
+    return spark.read.parquet(table(tables, "snapshot_csv_lines"))
+
+
+def ingest_archives(spark, tables):
+    """All archives into a month-partitioned snapshot table and error log."""
+    snaps, _ = ingest.ingest_archives(_archives(spark, tables), job_dir(spark, "ingest_archives", tables))
+    return snaps
+
+
+def ingest_pages(spark, tables):
+    """Unarchived pages into their month partitions (idempotent on rerun)."""
+    snaps, _ = ingest.ingest_pages(_pages(spark, tables), job_dir(spark, "ingest_pages", tables), mode="partitions")
+    return snaps
+
+
+def archive_months(spark, tables):
+    return pages.archive_months(_archives(spark, tables))
+
+
+def page_errors(spark, tables):
+    return pages.page_errors(_pages(spark, tables), _archives(spark, tables))
+
+
+def crawl_timestamps(spark, tables):
+    return pages.crawl_timestamps(_pages(spark, tables), _archives(spark, tables))
+
+
+def embedded_payloads(spark, tables):
+    return pages.embedded_payloads(_pages(spark, tables))
+
+
+def region_places(spark, tables):
+    return pages.region_places(_pages(spark, tables))
+
+
+def normalize_place_columns(spark, tables):
+    return pages.normalize_place_columns(_pages(spark, tables))
+
+
+def archive_completeness(spark, tables):
+    return pages.archive_completeness(_archives(spark, tables))
+
+
+def load_csv_snapshots(spark, tables):
+    """Legacy CSV lines as typed snapshots; malformed lines are written to a quarantine table."""
+    lines = _csv_lines(spark, tables)
+    stored(spark, job_dir(spark, "csv_quarantine", tables), lambda: legacy_csv.csv_quarantine(lines), recompute=True)
+    return legacy_csv.load_csv_snapshots(lines)
+
+
+def combined_snapshots(spark, tables):
+    return legacy_csv.combined_snapshots(_snap(spark, tables), legacy_csv.load_csv_snapshots(_csv_lines(spark, tables)))

@@ -20,8 +20,14 @@ def is_stored(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
-def read_stored(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    df = spark.read.option("basePath", path).parquet(path)
+def read_stored(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, schema: str | None = None
+) -> DataFrame:
+    """Read a stored table; with ``schema`` an empty table reads as no rows."""
+    reader = spark.read.option("basePath", path)
+    if schema:
+        reader = reader.schema(schema)
+    df = reader.parquet(path)
     return df.select(*columns) if columns else df
 
 

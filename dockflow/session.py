@@ -26,6 +26,8 @@ SESSION_CONF = {
     # ZIP archives are whole rows; keep Arrow batches into Python small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Month partitions (`ym=202403`) are read back as text, as written.
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
 }
 
 # Largest row count a side may have to be broadcast to every executor.
