@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from dockflow.operators import features as feat
 from dockflow.operators import models, positions, quality, recommend, rentals, trips
-from dockflow.plans import ingest
+from dockflow.plans import ingest, refresh
 from dockflow.plans.recommender import Recommender, SplitBounds
 from dockflow.plans.store import stored
 from dockflow.session import configure, job_dir
 from dockflow.sources import legacy_csv, pages
 from dockflow.sources.snapshots import load_snapshots, read_raw_snapshots
+from dockflow.streaming import jobs as streaming
 
 # Split bounds for the crawled span the tables cover: train before the first
 # bound, test strictly between the second and third. A shorter export that
@@ -370,3 +371,68 @@ def load_csv_snapshots(spark, tables):
 
 def combined_snapshots(spark, tables):
     return legacy_csv.combined_snapshots(_snap(spark, tables), legacy_csv.load_csv_snapshots(_csv_lines(spark, tables)))
+
+
+# Incremental and streaming jobs --------------------------------------------------
+
+RAW_STREAM_SCHEMA = refresh.RAW_SCHEMA.replace("dt timestamp", "dt timestamp_ntz")
+PAGES_SCHEMA = "fname string, archive string, html string"
+
+
+def _halves(spark, tables):
+    """The export in file order, split at its middle row: an earlier load and
+    the rows that arrive after it."""
+    configure(spark)
+    raw = spark.read.parquet(table(tables, "station_snapshots"))
+    ordered = refresh.with_file_order(raw).withColumn("dt", F.col("dt").cast("timestamp"))
+    middle = raw.count() // 2
+    pos = F.col("_metadata.row_index")
+    earlier = refresh.with_file_order(raw).filter(pos < middle).withColumn("dt", F.col("dt").cast("timestamp"))
+    later = refresh.with_file_order(raw).filter(pos >= middle).withColumn("dt", F.col("dt").cast("timestamp"))
+    return ordered, earlier, later
+
+
+def hourly_rentals_refresh(spark, tables):
+    """Load the first half of the export, then refresh with the second half:
+    only the months the new rows touch are recomputed."""
+    store = job_dir(spark, "hourly_rentals_refresh", tables)
+    _, earlier, later = _halves(spark, tables)
+    for batch_id, rows in enumerate((earlier, later)):
+        refresh.refresh_hourly_rentals(spark, store, refresh.append_batch(rows, store, batch_id))
+    return refresh.read_hourly_rentals(spark, store)
+
+
+def late_snapshot_merge(spark, tables):
+    """Merge the export into a keyed snapshot table in two arrivals, in file order."""
+    target = job_dir(spark, "late_snapshot_merge", tables)
+    _, earlier, later = _halves(spark, tables)
+    for rows in (earlier, later):
+        refresh.merge_snapshots(spark, target, rows, "_order")
+    return refresh.read_merged(spark, target)
+
+
+def _snapshot_stream(spark, tables):
+    configure(spark)
+    return streaming.read_stream(spark, tables, RAW_STREAM_SCHEMA, "station_snapshots.parquet")
+
+
+def stream_hourly_rentals(spark, tables):
+    out = job_dir(spark, "stream_hourly_rentals", tables)
+    return streaming.stream_hourly_rentals(_snapshot_stream(spark, tables), out)
+
+
+def stream_hourly_availability(spark, tables):
+    out = job_dir(spark, "stream_hourly_availability", tables)
+    return streaming.stream_hourly_availability(_snapshot_stream(spark, tables), out)
+
+
+def current_station_status(spark, tables):
+    out = job_dir(spark, "current_station_status", tables)
+    return streaming.current_station_status(_snapshot_stream(spark, tables), out)
+
+
+def stream_ingest_pages(spark, tables):
+    configure(spark)
+    out = job_dir(spark, "stream_ingest_pages", tables)
+    stream = streaming.read_stream(spark, tables, PAGES_SCHEMA, "crawl_pages.parquet")
+    return streaming.stream_ingest_pages(stream, out)

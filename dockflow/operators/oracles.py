@@ -11,6 +11,16 @@ from pathlib import Path
 
 HERE = Path(__file__).parent
 
+# Jobs whose result must equal another job's: incremental and streaming
+# maintenance end where the batch job over all rows ends.
+SAME_AS = {
+    "hourly_rentals_refresh": "hourly_rentals",
+    "stream_hourly_rentals": "hourly_rentals",
+    "stream_hourly_availability": "hourly_availability",
+}
+
 
 def oracle_queries() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
+    sql = {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
+    sql.update({job: sql[same] for job, same in SAME_AS.items()})
+    return sql

@@ -90,8 +90,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A folder below the checkpoint root for one job over the given inputs."""
-    tag = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:12]
+    """A folder below the checkpoint root for one job over the given inputs
+    (and this version of the package, so a new version never reuses results
+    of an older one)."""
+    from dockflow import __version__
+
+    tag = hashlib.sha1("\x00".join((__version__, *inputs)).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/dockflow/{job}/{tag}"
 
 
