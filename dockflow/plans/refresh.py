@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from dockflow.functions.columns import hour_start, month_key
 from dockflow.operators.quality import hourly_availability
 from dockflow.operators.rentals import hourly_rentals
-from dockflow.plans.store import is_stored, read_stored, write_table
-from dockflow.session import cut_lineage, sized_broadcast
+from dockflow.plans.store import read_stored, write_table
+from dockflow.session import cut_lineage, path_exists, sized_broadcast
 from dockflow.sources.snapshots import SNAPSHOT_COLUMNS, typed_snapshots
 
 RAW_SCHEMA = (
@@ -89,7 +89,9 @@ def refresh_hourly_availability(spark: SparkSession, store: str, rows: DataFrame
     touched = raw.join(hours, hour_start("dt") == F.col("_h"), "left_semi")
     fresh = hourly_availability(touched).withColumn("ym", month_key("dt"))
     path = f"{store}/hourly_availability"
-    if is_stored(spark, path):
+    # Partition overwrites leave no _SUCCESS marker at the root; any written
+    # partition means the table exists.
+    if path_exists(spark, path):
         old = read_stored(spark, path, schema=AVAILABILITY_SCHEMA).filter(F.col("ym").isin(months))
         kept = old.join(hours, F.col("dt") == F.col("_h"), "left_anti")
         fresh = fresh.unionByName(kept)
@@ -116,7 +118,7 @@ def merge_snapshots(spark: SparkSession, target: str, rows: DataFrame, order: st
     incoming = rows.select(*SNAPSHOT_COLUMNS, F.struct(F.lit(1).alias("new"), F.col(order).alias("o")).alias("_rank"))
     incoming = incoming.withColumn("dt", F.col("dt").cast("timestamp"))
     path = f"{target}/snapshots"
-    if is_stored(spark, path):
+    if path_exists(spark, path):
         stored_rows = read_stored(spark, path, schema=RAW_SCHEMA + ", ym string").filter(F.col("ym").isin(months))
         old_rank = F.struct(F.lit(0).alias("new"), F.lit(None).cast(order_type).alias("o"))
         incoming = incoming.unionByName(stored_rows.select(*SNAPSHOT_COLUMNS, old_rank.alias("_rank")))
