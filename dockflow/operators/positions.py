@@ -106,27 +106,30 @@ def listed_bikes(snap: DataFrame) -> DataFrame:
 
 
 def _keys(scope: str) -> list[str]:
-    return ["month", "bike"] if scope == "month" else ["bike"]
+    return ["_m", "bike"] if scope == "month" else ["bike"]
 
 
 def listed_positions(snap: DataFrame, scope: str = "month", clock: DataFrame | None = None) -> DataFrame:
     """Sparse positions with their neighbours, one row per distinct ``(dt, bike, uid)``.
 
-    Columns: ``dt, bike, uid, month, prev_dt, next_dt`` (the clock's
-    neighbours of ``dt``), ``lag_dt, lag_uid, lead_dt, lead_uid`` (the bike's
-    previous and next listed position in order ``(dt, uid)``) and
+    Columns: ``dt, bike, uid``, ``lag_dt, lag_uid, lead_dt, lead_uid`` (the
+    bike's previous and next listed position in order ``(dt, uid)``),
+    ``month, prev_dt, next_dt`` (the clock's neighbours of ``dt``) and
     ``next_uid``: the place of the bike's next position, ``-1`` when it is not
     listed at the next crawl, null at the end of the clock.
 
-    One shuffle by bike: repeated listings are dropped with a ``lag`` over the
-    same window that then computes ``lead``.
+    One shuffle by bike (and month), carrying only ``dt, uid, bike``:
+    repeated listings are dropped with a ``lag`` over the same window that
+    then computes ``lead``, and the clock is joined afterwards, map-side.
     """
     _check_scope(scope)
     if clock is None:
         clock = materialized_clock(snap, scope)
     keys = _keys(scope)
     w = Window.partitionBy(*keys).orderBy("dt", "uid")
-    sightings = listed_bikes(snap).join(clock, "dt")
+    sightings = listed_bikes(snap)
+    if scope == "month":
+        sightings = sightings.withColumn("_m", F.year("dt") * 100 + F.month("dt"))
     first = sightings.withColumns({"_pdt": F.lag("dt").over(w), "_puid": F.lag("uid").over(w)}).filter(
         F.col("_pdt").isNull() | (F.col("_pdt") != F.col("dt")) | (F.col("_puid") != F.col("uid"))
     )
@@ -138,6 +141,7 @@ def listed_positions(snap: DataFrame, scope: str = "month", clock: DataFrame | N
             "lead_uid": F.lead("uid").over(w),
         }
     )
+    pos = pos.drop("_m").join(clock, "dt")
     next_uid = (
         F.when(F.col("lead_dt") == F.col("dt"), F.col("lead_uid"))
         .when(F.col("next_dt").isNull(), F.lit(None).cast("bigint"))

@@ -16,14 +16,22 @@ from pyspark.sql import functions as F
 from dockflow.functions.columns import plain_double, split_bikes
 from dockflow.sources.snapshots import SNAPSHOT_COLUMNS
 
-# A comma separates fields only when an even number of quotes follows it.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-QUOTED_FIELD = r'^"(?:[^"]|"")*"$'
+# One field after its comma: a double-quoted field (quotes doubled inside)
+# or unquoted text. Lines get a leading comma, so every field has one and
+# every match consumes at least one character.
+FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def _fields(line: Column) -> Column:
-    return F.split(line, FIELD_SEPARATOR, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), 1)
+
+
+def _covers(line: Column, fields: Column) -> Column:
+    """The fields (and their commas) account for every character of the line;
+    otherwise a stray quote made the matcher skip text."""
+    used = F.aggregate(fields, F.lit(0), lambda acc, f: acc + F.length(f) + 1)
+    return used == F.length(line) + 1
 
 
 def _unquote(field: Column) -> Column:
@@ -31,10 +39,6 @@ def _unquote(field: Column) -> Column:
     return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
 
 
-def _well_quoted(fields: Column) -> Column:
-    return F.forall(fields, lambda f: ~f.contains('"') | f.rlike(QUOTED_FIELD))
-
-
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """Bind every data line to its file's header.
 
@@ -54,6 +58,7 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     typed = joined.select(
         "file",
         "line_no",
+        "line",
         "names",
         "raw",
         value("uid").try_cast("bigint").alias("uid"),
@@ -71,11 +76,11 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     problem = (
         F.when(F.col("names").isNull(), F.lit("file has no header line"))
         .when(F.size("raw") != F.size("names"), F.lit("field count differs from the header"))
-        .when(~_well_quoted(F.col("raw")), F.lit("unbalanced quotes"))
+        .when(~_covers(F.col("line"), F.col("raw")), F.lit("unbalanced quotes"))
         .when(F.col("uid").isNull(), F.lit("uid does not parse"))
         .when(F.col("dt").isNull(), F.lit("dt does not parse"))
     )
-    return typed.withColumn("problem", problem).drop("names", "raw")
+    return typed.withColumn("problem", problem).drop("names", "raw", "line")
 
 
 def load_csv_snapshots(lines: DataFrame) -> DataFrame:
