@@ -170,6 +170,14 @@ def hourly_availability(spark, tables):
     return stored(spark, job_dir(spark, "hourly_availability", tables), lambda: quality.hourly_availability(raw))
 
 
+def station_occupancy(spark, tables):
+    return quality.station_occupancy(hourly_availability(spark, tables))
+
+
+def daily_top_stations(spark, tables):
+    return rentals.daily_top_stations(hourly_rentals(spark, tables), 5)
+
+
 def station_hour_panel(spark, tables):
     return quality.station_hour_panel(hourly_rentals(spark, tables), hourly_availability(spark, tables))
 

@@ -199,3 +199,20 @@ def latest_status(raw: DataFrame) -> DataFrame:
         "uid", "s.dt", "s.name", "s.bikes", "s.bike_racks", "s.free_racks", "s.bike_numbers"
     )
 
+
+
+def station_occupancy(availability: DataFrame) -> DataFrame:
+    """Per station and day, from hourly availability: hours observed, mean
+    fill ratio (bikes / racks, over hours reporting both with racks > 0),
+    hours with no bike and hours with every rack taken.
+
+    Empty and full hours are the stock-out and overflow signals that decide
+    where bikes must be brought or taken away.
+    """
+    has_both = F.col("bikes").isNotNull() & (F.col("bike_racks") > 0)
+    return availability.groupBy("uid", F.to_date("dt").alias("D")).agg(
+        F.count("*").alias("hours"),
+        F.avg(F.when(has_both, F.col("bikes") / F.col("bike_racks"))).alias("mean_fill"),
+        F.sum(F.when(F.col("bikes") == 0, 1).otherwise(0)).cast("bigint").alias("empty_hours"),
+        F.sum(F.when(has_both & (F.col("bikes") >= F.col("bike_racks")), 1).otherwise(0)).cast("bigint").alias("full_hours"),
+    )

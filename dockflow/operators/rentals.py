@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.columns import hour_start, lists_no_bikes
@@ -54,3 +54,15 @@ def rental_quantiles(hourly: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return hourly.groupBy("uid").agg(F.count("*").alias("hours"), q.alias("q")).select(
         "uid", "hours", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")
     )
+
+
+def daily_top_stations(hourly: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` stations with the most rentals each day (ties by station id).
+
+    A top-k report: ranking is per day, so a task holds one day's stations.
+    """
+    daily = daily_rentals(hourly)
+    w = Window.partitionBy("D").orderBy(F.desc("rent_count"), "uid")
+    return daily.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
+        "D", "rank", "uid", "rent_count"
+    )
