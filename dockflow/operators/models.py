@@ -345,3 +345,19 @@ def grouped_predict(
         .cogroup(models.select(key, "model").groupBy(key))
         .applyInPandas(score, schema)
     )
+
+
+def add_predictions(
+    df: DataFrame,
+    configured: dict[str, tuple[DataFrame, Sequence[str]]],
+    key: str = "uid",
+    carry: Sequence[str] = ("dt",),
+) -> DataFrame:
+    """One prediction column per configured model (name -> (pickled model
+    table, feature columns)). A row is kept only if its station has every
+    model, as each prediction is an inner join on the row keys."""
+    out = None
+    for name, (fitted, features) in configured.items():
+        pred = grouped_predict(df, fitted, features, out=name, key=key, carry=carry)
+        out = pred if out is None else out.join(pred, [key, *carry])
+    return df.join(out, [key, *carry]) if out is not None else df

@@ -204,3 +204,10 @@ def next_station(snap: DataFrame) -> DataFrame:
     pairs = bike_station_pairs(snap).withColumn("month", month_key("dt"))
     w = Window.partitionBy("month", "bike").orderBy("dt", "uid")
     return pairs.select("dt", "bike", "uid", F.lead("uid").over(w).alias("next_uid"))
+
+
+def ordered_trajectories(pairs: DataFrame) -> DataFrame:
+    """Positions sorted by bike (nulls last), then time: each bike's trajectory
+    in order. A range-partitioned global sort, for export or inspection; the
+    jobs above sort per bike inside their windows instead."""
+    return pairs.orderBy(F.asc_nulls_last("bike"), "dt", "uid")

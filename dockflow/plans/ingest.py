@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dockflow.plans.store import read_stored, write_table
 from dockflow.sources import pages as P
-from dockflow.sources.snapshots import SNAPSHOT_COLUMNS, TYPED_SCHEMA
+from dockflow.sources.snapshots import SNAPSHOT_COLUMNS, TYPED_SCHEMA, typed_snapshots
 
 LOG_COLUMNS = ["fname", "stage", "error"]
 SNAPSHOT_TABLE_SCHEMA = TYPED_SCHEMA + ", ym string"
@@ -97,3 +97,39 @@ def ingest_pages(pages: DataFrame, out_dir: str, mode: str = "append") -> tuple[
     finally:
         parsed.unpersist()
     return _read_outputs(pages.sparkSession, out_dir)
+
+
+def export_monthly_csv(snapshots: DataFrame, out_dir: str, months_only: bool = True) -> None:
+    """Write typed snapshots as gzip CSV, one folder per month (``ym=yyyyMM``),
+    with a header and a fixed column order; bike lists are comma-joined.
+
+    With ``months_only`` only the months present in ``snapshots`` are
+    replaced, so exporting one month again leaves the others untouched.
+    """
+    flat = snapshots.select(
+        *[c for c in SNAPSHOT_COLUMNS if c not in ("bike_numbers", "dt")],
+        F.array_join("bike_numbers", ",").alias("bike_numbers"),
+        F.date_format("dt", "yyyy-MM-dd HH:mm:ss").alias("dt"),
+        F.date_format("dt", "yyyyMM").alias("ym"),
+    )
+    (
+        flat.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if months_only else "static")
+        .option("header", True)
+        .option("compression", "gzip")
+        .partitionBy("ym")
+        .csv(out_dir)
+    )
+
+
+def read_monthly_csv(spark: SparkSession, folder: str, month: str | None = None) -> DataFrame:
+    """Typed snapshots from a CSV export written by :func:`export_monthly_csv`.
+
+    Every column is read as text (no inference) and typed like the Parquet
+    export; ``month`` prunes the scan to one ``ym`` folder.
+    """
+    text = ", ".join(f"{c} string" for c in SNAPSHOT_COLUMNS) + ", ym string"
+    df = spark.read.option("header", True).option("basePath", folder).schema(text).csv(folder)
+    if month is not None:
+        df = df.filter(F.col("ym") == month)
+    return typed_snapshots(df.withColumn("dt", F.to_timestamp("dt", "yyyy-MM-dd HH:mm:ss")).drop("ym"))

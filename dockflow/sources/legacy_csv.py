@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions.columns import plain_double, split_bikes
+from dockflow.session import cut_lineage, sized_broadcast
 from dockflow.sources.snapshots import SNAPSHOT_COLUMNS
 
 # One field after its comma: a double-quoted field (quotes doubled inside)
@@ -48,6 +49,9 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     headers = lines.filter(F.col("line_no") == 1).select(
         "file", F.transform(_fields(F.col("line")), _unquote).alias("names")
     )
+    # One row per file: materialised, counted and broadcast, so a very large
+    # file never funnels all its lines into one join partition.
+    headers = sized_broadcast(cut_lineage(headers))
     data = lines.filter(F.col("line_no") > 1).select("file", "line_no", "line", _fields(F.col("line")).alias("raw"))
     joined = data.join(headers, "file", "left")
 

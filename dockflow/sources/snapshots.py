@@ -42,9 +42,9 @@ def typed_snapshots(raw: DataFrame, month: str | None = None) -> DataFrame:
         start = F.to_timestamp(F.lit(month + "01"), "yyyyMMdd")
         raw = raw.filter((F.col("dt") >= start) & (F.col("dt") < F.add_months(start, 1).cast("timestamp")))
     return raw.select(
-        F.col("uid").cast("bigint").alias("uid"),
-        F.col("lat").cast("double").alias("lat"),
-        F.col("lng").cast("double").alias("lng"),
+        F.col("uid").try_cast("bigint").alias("uid"),
+        F.col("lat").try_cast("double").alias("lat"),
+        F.col("lng").try_cast("double").alias("lng"),
         "name",
         "number",
         plain_double("bikes").alias("bikes"),

@@ -146,3 +146,13 @@ def test_station_without_training_rows_is_listed(spark):
     df = spark.createDataFrame(rows, "uid bigint, split string")
     out = models.stations_without_model(df).collect()
     assert [(r.uid, r.test_rows) for r in out] == [(2, 2)]
+
+
+def test_add_predictions_keeps_stations_with_every_model(spark):
+    rows = [(u, float(x), float(2 * x), i) for u in (1, 2) for i, x in enumerate(range(6))]
+    df = spark.createDataFrame(rows, "uid bigint, x double, rent_count double, dt bigint")
+    full = models.grouped_fit(df, ["x"], models.LeastSquares)
+    tree = models.grouped_fit(df, ["x"], lambda: models.MedianTree(2))
+    out = models.add_predictions(df, {"a": (full, ["x"]), "b": (tree.filter("uid = 2"), ["x"])}).toPandas()
+    assert set(out.uid) == {2} and {"a", "b"} <= set(out.columns)
+    assert np.allclose(out.a, out.rent_count)

@@ -7,6 +7,7 @@ import zipfile
 from datetime import datetime
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from dockflow.plans import ingest
 from dockflow.sources import pages as P
@@ -136,3 +137,18 @@ def test_region_audit_and_columns(spark):
     assert cols["uid"] and cols["lat"] and not cols["bikes"] and len(cols) == 10
     pl = P.embedded_payloads(df).first()
     assert pl.valid_json is True and pl.payload.startswith("[")
+
+
+def test_monthly_csv_export_round_trip(spark, data_dir, tmp_path):
+    from dockflow.sources.snapshots import load_snapshots
+
+    snap = load_snapshots(spark, f"{data_dir}/sf0.001/station_snapshots.parquet")
+    ingest.export_monthly_csv(snap, str(tmp_path / "csv"))
+    back = ingest.read_monthly_csv(spark, str(tmp_path / "csv"))
+    def key(r):
+        return (r.uid, r.dt, r.name, tuple(r.bike_numbers), r.bikes, r.lat)
+
+    assert sorted(map(key, back.collect()), key=str) == sorted(map(key, snap.collect()), key=str)
+    months = sorted(r.month for r in snap.select(F.date_format("dt", "yyyyMM").alias("month")).distinct().collect())
+    one = ingest.read_monthly_csv(spark, str(tmp_path / "csv"), months[0])
+    assert one.count() == snap.filter(F.date_format("dt", "yyyyMM") == months[0]).count()
