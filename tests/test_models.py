@@ -156,3 +156,24 @@ def test_add_predictions_keeps_stations_with_every_model(spark):
     out = models.add_predictions(df, {"a": (full, ["x"]), "b": (tree.filter("uid = 2"), ["x"])}).toPandas()
     assert set(out.uid) == {2} and {"a", "b"} <= set(out.columns)
     assert np.allclose(out.a, out.rent_count)
+
+
+def test_registered_models_on_real_training_rows(spark, data_dir):
+    from dockflow import jobs
+
+    tables = f"{data_dir}/sf0.01"
+    rows = jobs.time_split(spark, tables).filter("split = 'train'").toPandas()
+    trees = {r.uid: r for r in jobs.fit_seasonal_tree(spark, tables).collect()}
+    lin = {r.uid: r for r in jobs.fit_local_linear(spark, tables).collect()}
+    assert set(trees) == set(lin) == set(rows.uid)
+    for uid, g in rows.groupby("uid"):
+        X = g[["weeknum", "dayofweek", "hour"]].values.tolist()
+        leaves = _brute_tree(X, g.rent_count.tolist(), 0, 4)
+        assert trees[uid].leaves == len(leaves)
+        assert trees[uid].train_abs_error == sum(s for _, s in leaves)
+        assert trees[uid].train_rows == len(g)
+        A = np.column_stack([np.ones(len(g)), g[["rent_count_48_24", "rent_count_25_24", "rent_count_168_144"]]])
+        if np.linalg.matrix_rank(A) == 4:
+            coef = np.linalg.lstsq(A, g.rent_count.to_numpy(dtype=float), rcond=None)[0]
+            got = [lin[uid].intercept, lin[uid].coef_48_24, lin[uid].coef_25_24, lin[uid].coef_168_144]
+            assert np.allclose(got, coef, atol=1e-7)

@@ -82,3 +82,21 @@ def test_merge_keeps_last_row_per_key(spark):
     refresh.merge_snapshots(spark, target, df, "_order")
     got = {(r.uid, r.bike_numbers) for r in refresh.read_merged(spark, target).collect()}
     assert got == {(1, "1"), (2, None)}
+
+
+def test_page_stream_restarts_without_loss_or_repeats(spark, data_dir):
+    pages = spark.read.parquet(f"{data_dir}/sf0.01/crawl_pages.parquet")
+    src = tempfile.mkdtemp(prefix="pages-")
+    out = tempfile.mkdtemp(prefix="pages-out-")
+    rows = pages.collect()
+    schema = "fname string, archive string, html string"
+    for i, r in enumerate(rows):
+        spark.createDataFrame([(r.fname, r.archive, r.html)], schema).coalesce(1).write.parquet(f"{src}/p{i:03d}")
+        if i == 0:
+            streaming.stream_ingest_pages(streaming.read_stream(spark, f"{src}/*", schema), out)
+    got = streaming.stream_ingest_pages(streaming.read_stream(spark, f"{src}/*", schema), out)
+    from dockflow.sources import pages as P
+
+    want = P.typed_places(P.parse_pages(P.crawled_pages(pages)))
+    key = ["uid", "dt", "name"]
+    assert sorted(map(tuple, got.select(*key).collect())) == sorted(map(tuple, want.select(*key).collect()))
