@@ -392,19 +392,18 @@ def _halves(spark, tables):
     the rows that arrive after it."""
     configure(spark)
     raw = spark.read.parquet(table(tables, "station_snapshots"))
-    ordered = refresh.with_file_order(raw).withColumn("dt", F.col("dt").cast("timestamp"))
     middle = raw.count() // 2
     pos = F.col("_metadata.row_index")
     earlier = refresh.with_file_order(raw).filter(pos < middle).withColumn("dt", F.col("dt").cast("timestamp"))
     later = refresh.with_file_order(raw).filter(pos >= middle).withColumn("dt", F.col("dt").cast("timestamp"))
-    return ordered, earlier, later
+    return earlier, later
 
 
 def hourly_rentals_refresh(spark, tables):
     """Load the first half of the export, then refresh with the second half:
     only the months the new rows touch are recomputed."""
     store = job_dir(spark, "hourly_rentals_refresh", tables)
-    _, earlier, later = _halves(spark, tables)
+    earlier, later = _halves(spark, tables)
     for batch_id, rows in enumerate((earlier, later)):
         refresh.refresh_hourly_rentals(spark, store, refresh.append_batch(rows, store, batch_id))
     return refresh.read_hourly_rentals(spark, store)
@@ -413,7 +412,7 @@ def hourly_rentals_refresh(spark, tables):
 def late_snapshot_merge(spark, tables):
     """Merge the export into a keyed snapshot table in two arrivals, in file order."""
     target = job_dir(spark, "late_snapshot_merge", tables)
-    _, earlier, later = _halves(spark, tables)
+    earlier, later = _halves(spark, tables)
     for rows in (earlier, later):
         refresh.merge_snapshots(spark, target, rows, "_order")
     return refresh.read_merged(spark, target)

@@ -86,6 +86,17 @@ def time_split(features: DataFrame, train_before: str, test_after: str, test_bef
     return features.withColumn("split", split).filter(F.col("split").isNotNull())
 
 
+def split_rows(features: DataFrame, split: str, train_before: str, test_after: str, test_before: str) -> DataFrame:
+    """Rows of one split, selected with plain ``dt`` comparisons so the bounds
+    reach the Parquet scan of a stored feature table as pushed filters."""
+    dt = F.col("dt")
+    if split == "train":
+        return features.filter(dt < F.to_timestamp(F.lit(train_before)))
+    if split == "test":
+        return features.filter((dt > F.to_timestamp(F.lit(test_after))) & (dt < F.to_timestamp(F.lit(test_before))))
+    raise ValueError(f"split must be 'train' or 'test', not {split!r}")
+
+
 def drop_incomplete(features: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Rows whose feature columns are all non-null."""
     return features.na.drop("any", subset=list(columns))

@@ -77,7 +77,8 @@ class Recommender:
         return feat.time_split(self.features, b.train_before, b.test_after, b.test_before)
 
     def rows(self, split: str) -> DataFrame:
-        return self.split_rows.filter(F.col("split") == split).drop("split")
+        b = self.bounds
+        return feat.split_rows(self.features, split, b.train_before, b.test_after, b.test_before)
 
     @property
     def seasonal_tree(self) -> DataFrame:

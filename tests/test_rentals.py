@@ -96,3 +96,37 @@ def test_no_cartesian_product_in_hourly_rentals(spark, data_dir):
     plan = rentals.hourly_rentals(snap)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+TICKS = ["2024-03-31 23:30:00", "2024-03-31 23:40:00", "2024-03-31 23:50:00",
+         "2024-04-01 00:00:00", "2024-04-01 00:10:00", "2024-04-01 01:20:00"]
+TOKENS = ["1", "2", "3", "4", "?", "0", ""]
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(
+            st.integers(1, 3),
+            st.sampled_from(TICKS),
+            st.one_of(st.none(), st.lists(st.sampled_from(TOKENS), min_size=1, max_size=4).map(",".join)),
+        ),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_property_sparse_equals_dense_and_sums_agree(spark, rows):
+    snap = typed_snapshots(raw_rows(spark, rows))
+    sparse = positions.rental_events(snap).toPandas()
+    dense = positions.next_station(snap).filter(
+        (F.col("uid") != -1) & F.col("next_uid").isNotNull() & (F.col("next_uid") != F.col("uid"))
+    ).toPandas()
+    key = ["dt", "bike", "uid", "next_uid"]
+    assert sorted(map(tuple, sparse[key].astype(str).values)) == sorted(map(tuple, dense[key].astype(str).values))
+    hourly = rentals.hourly_rentals(snap)
+    total = hourly.agg(F.sum("rent_count")).first()[0] or 0
+    assert total == len(sparse)
+    assert (rentals.daily_rentals(hourly).agg(F.sum("rent_count")).first()[0] or 0) == total
