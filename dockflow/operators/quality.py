@@ -140,16 +140,22 @@ def empty_station_crawls(snap: DataFrame, place_type: str = "0") -> DataFrame:
     )
 
 
-def approx_distinct_bikes(snap: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per station and day, an estimate of the distinct valid bikes listed
-    (HyperLogLog++, relative standard deviation ``rsd``) and the exact row count."""
+def approx_distinct_bikes(snap: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per station and day, an estimate of the distinct valid bikes listed and
+    the exact row count.
+
+    The estimate is a DataSketches HLL sketch (``2**lg_k`` buckets, about
+    0.8% relative error at ``lg_k=14``); small counts stay in its exact
+    coupon-list mode. Sketches are mergeable, so per-day sketches can be
+    unioned into longer periods without rescanning.
+    """
     valid = F.filter(F.transform("bike_numbers", lambda t: bike_id(t)), lambda b: b.isNotNull())
     exploded = snap.select("uid", F.to_date("dt").alias("D"), F.posexplode_outer(valid).alias("pos", "bike"))
     first_of_row = F.col("pos").isNull() | (F.col("pos") == 0)
     return (
         exploded.groupBy("uid", "D")
         .agg(
-            F.approx_count_distinct("bike", rsd).cast("double").alias("bikes_approx"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("bike", lg_k)).cast("double").alias("bikes_approx"),
             F.sum(first_of_row.cast("bigint")).alias("rows"),
             F.count("bike").alias("_listed"),
         )
