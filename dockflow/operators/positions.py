@@ -171,26 +171,75 @@ def empty_place_crawls(snap: DataFrame) -> DataFrame:
 
 
 # Dense forms -----------------------------------------------------------------
+#
+# The dense grid is generated after the one shuffle by (month, bike): every
+# listed position expands the gap to the bike's next listing into -1 rows,
+# by tick number, against a broadcast table of the month's ticks. The grid
+# itself is never shuffled.
 
 
-def bike_time_grid(snap: DataFrame) -> DataFrame:
-    """Every clock crawl of a month paired with every valid bike seen in that month.
+def _ticks(clock: DataFrame) -> DataFrame:
+    """Clock crawls numbered 1..n within their month, with n (size-checked broadcast)."""
+    w = Window.partitionBy("month").orderBy("dt")
+    numbered = clock.select(
+        "dt", "month", F.row_number().over(w).alias("idx"), F.count("*").over(Window.partitionBy("month")).alias("n")
+    )
+    return sized_broadcast(cut_lineage(numbered))
 
-    The clock side is small and broadcast; each (month, bike) row meets only
-    the crawls of its own month, so there is no Cartesian product.
-    """
+
+def dense_positions(snap: DataFrame) -> DataFrame:
+    """Every clock crawl of a month times every bike seen in it: ``dt, bike,
+    uid`` (-1 when unlisted), ``next_uid`` (the place at the bike's next
+    position in the month, null at the month's last crawl) and ``first``
+    (true for one row per crawl and bike)."""
     clock = materialized_clock(snap, "month")
-    bikes = listed_bikes(snap).select(month_key("dt").alias("month"), "bike").distinct()
-    return bikes.join(clock.select("dt", "month"), "month").select("dt", "bike")
+    ticks = _ticks(clock)
+    pos = listed_positions(snap, "month", clock)
+    at = ticks.select("dt", "idx", "n")
+    nxt = ticks.select(F.col("dt").alias("lead_dt"), F.col("idx").alias("lead_idx"))
+    pos = pos.join(at, "dt").join(nxt, "lead_dt", "left")
+    listed = pos.select(
+        "dt", "bike", "uid", "next_uid",
+        (F.col("lag_dt").isNull() | (F.col("lag_dt") != F.col("dt"))).alias("first"),
+    )
+    # Ticks after the bike's last listing at a crawl, up to its next listing
+    # (or the month's end); ticks before its first listing in the month.
+    last_at_dt = F.col("lead_dt").isNull() | (F.col("lead_dt") != F.col("dt"))
+    after = pos.filter(last_at_dt).select(
+        "bike", "month", "n", "lead_uid", "lead_idx",
+        (F.col("idx") + 1).alias("lo"),
+        (F.coalesce(F.col("lead_idx"), F.col("n") + 1) - 1).alias("hi"),
+    )
+    before = pos.filter(F.col("lag_dt").isNull()).select(
+        "bike", "month", "n",
+        F.col("uid").alias("lead_uid"),
+        F.col("idx").alias("lead_idx"),
+        F.lit(1).alias("lo"),
+        (F.col("idx") - 1).alias("hi"),
+    )
+    gaps = after.unionByName(before).filter(F.col("lo") <= F.col("hi"))
+    gap_rows = gaps.select(
+        "bike", "month", "n", "lead_uid", "lead_idx", F.explode(F.sequence("lo", "hi")).alias("idx")
+    )
+    gap_next = (
+        F.when(F.col("idx") == F.col("n"), F.lit(None).cast("bigint"))
+        .when(F.col("idx") + 1 == F.col("lead_idx"), F.col("lead_uid"))
+        .otherwise(F.lit(NOT_DOCKED).cast("bigint"))
+    )
+    absent = gap_rows.join(ticks.select("month", "idx", "dt"), ["month", "idx"]).select(
+        "dt", "bike", F.lit(NOT_DOCKED).cast("bigint").alias("uid"), gap_next.alias("next_uid"), F.lit(True).alias("first")
+    )
+    return listed.unionByName(absent)
+
+
+def bike_time_grid(snap: DataFrame) -> DataFrame:
+    """Every clock crawl of a month paired with every valid bike seen in that month."""
+    return dense_positions(snap).filter("first").select("dt", "bike")
 
 
 def bike_station_pairs(snap: DataFrame) -> DataFrame:
     """Each bike's place at every clock crawl of the month, ``-1`` when unlisted."""
-    grid = bike_time_grid(snap)
-    listed = listed_bikes(snap).select("dt", "bike", "uid").distinct()
-    return grid.join(listed, ["dt", "bike"], "left").select(
-        "dt", "bike", F.coalesce("uid", F.lit(NOT_DOCKED).cast("bigint")).alias("uid")
-    )
+    return dense_positions(snap).select("dt", "bike", "uid")
 
 
 def padded_positions(snap: DataFrame) -> DataFrame:
@@ -201,9 +250,7 @@ def padded_positions(snap: DataFrame) -> DataFrame:
 
 def next_station(snap: DataFrame) -> DataFrame:
     """Every dense position with the place of the bike's next position in the month."""
-    pairs = bike_station_pairs(snap).withColumn("month", month_key("dt"))
-    w = Window.partitionBy("month", "bike").orderBy("dt", "uid")
-    return pairs.select("dt", "bike", "uid", F.lead("uid").over(w).alias("next_uid"))
+    return dense_positions(snap).select("dt", "bike", "uid", "next_uid")
 
 
 def ordered_trajectories(pairs: DataFrame) -> DataFrame:

@@ -101,6 +101,30 @@ def test_no_cartesian_product_in_hourly_rentals(spark, data_dir):
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+def _python_next_station(rows):
+    """Dense positions and their successors, written out in plain Python."""
+    def valid(t):
+        return t.isdigit() and int(t) > 0
+
+    listed, clock = {}, set()
+    for uid, dt, bn in rows:
+        toks = bn.split(",") if bn else []
+        if not toks or any(valid(t) for t in toks):
+            clock.add(dt)
+        for t in toks:
+            if valid(t):
+                listed.setdefault((dt, int(t)), set()).add(uid)
+    out = []
+    for month in sorted({dt[:7] for dt in clock}):
+        ticks = sorted(dt for dt in clock if dt[:7] == month)
+        bikes = sorted({b for (dt, b) in listed if dt[:7] == month})
+        for b in bikes:
+            seq = [(dt, u) for dt in ticks for u in sorted(listed.get((dt, b), {-1}))]
+            for i, (dt, u) in enumerate(seq):
+                out.append((dt, b, u, seq[i + 1][1] if i + 1 < len(seq) else None))
+    return sorted(out)
+
+
 TICKS = ["2024-03-31 23:30:00", "2024-03-31 23:40:00", "2024-03-31 23:50:00",
          "2024-04-01 00:00:00", "2024-04-01 00:10:00", "2024-04-01 01:20:00"]
 TOKENS = ["1", "2", "3", "4", "?", "0", ""]
@@ -120,6 +144,10 @@ TOKENS = ["1", "2", "3", "4", "?", "0", ""]
 )
 def test_property_sparse_equals_dense_and_sums_agree(spark, rows):
     snap = typed_snapshots(raw_rows(spark, rows))
+    got_next = sorted(
+        (str(r.dt), r.bike, r.uid, r.next_uid) for r in positions.next_station(snap).collect()
+    )
+    assert got_next == _python_next_station(rows)
     sparse = positions.rental_events(snap).toPandas()
     dense = positions.next_station(snap).filter(
         (F.col("uid") != -1) & F.col("next_uid").isNotNull() & (F.col("next_uid") != F.col("uid"))
