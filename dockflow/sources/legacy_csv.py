@@ -36,7 +36,7 @@ def _covers(line: Column, fields: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
 
 
@@ -53,11 +53,11 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     # file never funnels all its lines into one join partition.
     headers = sized_broadcast(cut_lineage(headers))
     data = lines.filter(F.col("line_no") > 1).select("file", "line_no", "line", _fields(F.col("line")).alias("raw"))
-    joined = data.join(headers, "file", "left")
+    joined = data.join(headers, "file", "left").withColumn("vals", F.transform("raw", _unquote))
 
     def value(name: str) -> Column:
-        idx = F.array_position(F.col("names"), F.lit(name))
-        return F.when(idx > 0, _unquote(F.get(F.col("raw"), (idx - 1).cast("int"))))
+        # `get` gives null for index -1, i.e. a column the file does not have.
+        return F.get(F.col("vals"), F.array_position(F.col("names"), F.lit(name)).cast("int") - 1)
 
     typed = joined.select(
         "file",
@@ -87,14 +87,21 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("problem", problem).drop("names", "raw", "line")
 
 
+def _where(parsed: DataFrame, keep: Column, columns) -> DataFrame:
+    """Rows where ``keep`` holds, as a generator over a conditional array: a
+    filter would be pushed below the parse and repeat it."""
+    row = F.struct(*columns)
+    return parsed.select(F.explode(F.when(keep, F.array(row))).alias("r")).select("r.*")
+
+
 def load_csv_snapshots(lines: DataFrame) -> DataFrame:
     """Typed snapshots of the good lines."""
-    return parse_csv_lines(lines).filter(F.col("problem").isNull()).select(*SNAPSHOT_COLUMNS)
+    return _where(parse_csv_lines(lines), F.col("problem").isNull(), SNAPSHOT_COLUMNS)
 
 
 def csv_quarantine(lines: DataFrame) -> DataFrame:
     """Malformed lines: ``file, line_no, problem``."""
-    return parse_csv_lines(lines).filter(F.col("problem").isNotNull()).select("file", "line_no", "problem")
+    return _where(parse_csv_lines(lines), F.col("problem").isNotNull(), ["file", "line_no", "problem"])
 
 
 def combined_snapshots(export: DataFrame, legacy: DataFrame) -> DataFrame:
