@@ -73,24 +73,43 @@ def duplicate_sightings(snap: DataFrame) -> DataFrame:
     )
 
 
-def _latest_smallest(c: str) -> F.Column:
-    """Value of ``c`` at the latest ``dt``, smallest by code point on ties."""
-    return F.min(F.struct((-F.unix_micros(F.col("dt"))).alias("k"), F.col(c).alias("v")))["v"]
-
-
 def station_roster(raw: DataFrame) -> DataFrame:
-    """One current record per place, with its crawl count and name variants."""
+    """One current record per place, with its crawl count and name variants.
+
+    Rows are first reduced to one per place and crawl (the free-parking zone
+    lists many rows per crawl), with partial aggregation before the shuffle;
+    the per-place record is then taken from those crawl rows, and the name
+    variants are counted on distinct (place, name) pairs.
+    """
     racks = plain_double("bike_racks")
-    norm_name = F.lower(F.regexp_replace("name", r"^\s+|\s+$", ""))
-    return raw.groupBy("uid").agg(
+    per_crawl = raw.groupBy("uid", "dt").agg(
+        F.min("name").alias("name"),
+        F.min("number").alias("number"),
+        F.min("place_type").alias("place_type"),
+        F.max(racks).alias("racks"),
+    )
+    latest = F.max(F.struct("dt", "name", "number", "place_type"))
+    last_racks = F.max(F.when(F.col("racks").isNotNull(), F.struct(F.col("dt"), F.col("racks"))))
+    record = per_crawl.groupBy("uid").agg(
         F.min("dt").alias("first_dt"),
-        F.max("dt").alias("last_dt"),
-        F.count_distinct("dt").alias("crawls"),
-        _latest_smallest("name").alias("name"),
-        _latest_smallest("number").alias("number"),
-        _latest_smallest("place_type").alias("place_type"),
-        F.count_distinct(norm_name).alias("names"),
-        F.max(F.when(racks.isNotNull(), F.struct(F.col("dt").alias("k"), racks.alias("v"))))["v"].alias("bike_racks"),
+        F.count("*").alias("crawls"),
+        latest.alias("l"),
+        last_racks["racks"].alias("bike_racks"),
+    )
+    norm_name = F.lower(F.regexp_replace("name", r"^\s+|\s+$", ""))
+    names = raw.select("uid", norm_name.alias("n")).filter(F.col("n").isNotNull()).distinct().groupBy("uid").agg(
+        F.count("*").alias("names")
+    )
+    return record.join(names, "uid", "left").select(
+        "uid",
+        "first_dt",
+        F.col("l.dt").alias("last_dt"),
+        "crawls",
+        F.col("l.name").alias("name"),
+        F.col("l.number").alias("number"),
+        F.col("l.place_type").alias("place_type"),
+        F.coalesce("names", F.lit(0).cast("bigint")).alias("names"),
+        "bike_racks",
     )
 
 
