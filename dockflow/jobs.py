@@ -57,7 +57,7 @@ def recommender(spark: SparkSession, tables: str) -> Recommender:
         spark,
         table(tables, "station_snapshots"),
         job_dir(spark, "recommender", tables),
-        split_bounds(spark, tables),
+        lambda: split_bounds(spark, tables),
     )
 
 

@@ -12,6 +12,7 @@ complete table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,17 +46,28 @@ class Recommender:
         spark: SparkSession,
         snapshots: str,
         out_dir: str,
-        bounds: SplitBounds,
+        bounds: SplitBounds | Callable[[], SplitBounds],
         recompute: bool = False,
     ):
+        """``bounds`` may be a function, called only when a split is needed."""
         self.spark = spark
         self.snapshots = snapshots
         self.out_dir = out_dir
-        self.bounds = bounds
+        self._bounds = bounds
         self.recompute = recompute
         self._tables: dict[str, DataFrame] = {}
-        self._split_tag = "split=" + "_".join(
-            x.replace(" ", "T").replace(":", "") for x in (bounds.train_before, bounds.test_after, bounds.test_before)
+
+    @property
+    def bounds(self) -> SplitBounds:
+        if callable(self._bounds):
+            self._bounds = self._bounds()
+        return self._bounds
+
+    @property
+    def _split_tag(self) -> str:
+        b = self.bounds
+        return "split=" + "_".join(
+            x.replace(" ", "T").replace(":", "") for x in (b.train_before, b.test_after, b.test_before)
         )
 
     def _stored(self, name: str, compute) -> DataFrame:
