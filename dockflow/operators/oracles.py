@@ -17,6 +17,7 @@ SAME_AS = {
     "hourly_rentals_refresh": "hourly_rentals",
     "stream_hourly_rentals": "hourly_rentals",
     "stream_hourly_availability": "hourly_availability",
+    "stream_ingest_pages": "ingest_pages",
 }
 
 
