@@ -152,3 +152,19 @@ def test_monthly_csv_export_round_trip(spark, data_dir, tmp_path):
     months = sorted(r.month for r in snap.select(F.date_format("dt", "yyyyMM").alias("month")).distinct().collect())
     one = ingest.read_monthly_csv(spark, str(tmp_path / "csv"), months[0])
     assert one.count() == snap.filter(F.date_format("dt", "yyyyMM") == months[0]).count()
+
+
+def test_archive_folder_scan_by_month(spark, tmp_path):
+    folder = tmp_path / "archives" / "d001"
+    folder.mkdir(parents=True)
+    page = _page('{"region_info":{"name":"CityBike Metro"},"places":[{"uid":3,"bike_numbers":["7"]}]}')
+    for day in ("20240330", "20240401"):
+        with zipfile.ZipFile(folder / f"{day}.zip", "w") as z:
+            z.writestr(f"{day}_000100-d001.html", page)
+    (folder / "notes.txt").write_text("not an archive")
+    archives = ingest.read_archive_files(spark, str(tmp_path / "archives"))
+    assert sorted(r.month for r in P.archive_months(archives).collect()) == ["202403", "202404"]
+    april = ingest.read_archive_files(spark, str(tmp_path / "archives"), month="202404")
+    snaps, log = ingest.ingest_archives(april, str(tmp_path / "out"))
+    assert [(r.uid, r.dt) for r in snaps.collect()] == [(3, datetime(2024, 4, 1, 0, 1))]
+    assert log.count() == 0
