@@ -8,7 +8,7 @@ is another place, or nowhere.
 Crawls are taken from the *clock*: the distinct crawl times whose rows list a
 valid bike or list no bikes. A crawl whose rows list only junk tokens is not
 on the clock. The clock either restarts every calendar month (``scope
-"month"``, the monthly batches of the original pipeline) or runs over the
+"month"``, matching monthly exports processed one month at a time) or runs over the
 whole table (``scope "table"``).
 
 Two forms are offered:

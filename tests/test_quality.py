@@ -16,6 +16,7 @@ RAW = (
 
 
 def test_availability_cases(spark):
+    # Made-up readings for the test, one station per case.
     cases = {1: [("2", None), ("3", "15")], 2: [("3", "10"), ("4", "12")], 3: [("5+", "10"), ("1", "10")],
              4: [("?", None), (None, None)]}
     rows = []

@@ -9,7 +9,7 @@ from dockflow.sources.snapshots import typed_snapshots
 
 from helpers import raw_rows
 
-# Four places over four crawls around a month end; uid 4 lists only junk.
+# Made up for the test: four places over four crawls around a month end; uid 4 lists only junk.
 CASE = [
     (1, "2019-08-31 22:50:00", "101,102"), (2, "2019-08-31 22:50:00", "103"),
     (3, "2019-08-31 22:50:00", None), (4, "2019-08-31 22:50:00", "?"),
