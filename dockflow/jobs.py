@@ -44,11 +44,13 @@ def _raw(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def split_bounds(spark: SparkSession, tables: str) -> SplitBounds:
-    """The default bounds, or the short ones for an export ending before them."""
-    last = _raw(spark, tables).agg(F.max("dt")).first()[0]
-    if last is not None and str(last) < DEFAULT_BOUNDS.train_before:
-        return SHORT_BOUNDS
-    return DEFAULT_BOUNDS
+    """The default bounds, or the short ones for an export ending before them.
+
+    The test is one pushed-down range probe (``limit(1)``), so Parquet
+    statistics skip row groups instead of scanning the export for its end.
+    """
+    later = _raw(spark, tables).filter(F.col("dt") >= F.to_timestamp(F.lit(DEFAULT_BOUNDS.train_before)))
+    return DEFAULT_BOUNDS if later.limit(1).count() else SHORT_BOUNDS
 
 
 def recommender(spark: SparkSession, tables: str) -> Recommender:
