@@ -1,11 +1,9 @@
 """Per-station models against brute force and least squares."""
 
-import itertools
 import random
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from dockflow.operators import models
 

@@ -6,7 +6,6 @@ import re
 import zipfile
 from datetime import datetime
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from dockflow.plans import ingest
