@@ -167,3 +167,21 @@ def test_archive_folder_scan_by_month(spark, tmp_path):
     snaps, log = ingest.ingest_archives(april, str(tmp_path / "out"))
     assert [(r.uid, r.dt) for r in snaps.collect()] == [(3, datetime(2024, 4, 1, 0, 1))]
     assert log.count() == 0
+
+
+def test_month_rerun_replaces_only_that_month(spark, tmp_path):
+    def archive(day, uids):
+        buf = io.BytesIO()
+        places = ",".join(f'{{"uid":{u},"bike_numbers":["{u}0"]}}' for u in uids)
+        with zipfile.ZipFile(buf, "w") as z:
+            z.writestr(f"{day}_000100-d001.html", _page('{"region_info":{"name":"CityBike Metro"},"places":[' + places + "]}"))
+        return (f"d001/{day}.zip", buf.getvalue())
+
+    schema = "path string, content binary"
+    out = str(tmp_path / "out")
+    first = spark.createDataFrame([archive("20240331", [1, 2]), archive("20240401", [3])], schema)
+    ingest.ingest_archives(first, out)
+    # April's archive is fixed and ingested again, on its own.
+    again = spark.createDataFrame([archive("20240331", [9]), archive("20240401", [4, 5])], schema)
+    snaps, _ = ingest.ingest_archives(again, out, month="202404")
+    assert sorted(r.uid for r in snaps.collect()) == [1, 2, 4, 5]
