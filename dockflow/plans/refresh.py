@@ -6,7 +6,9 @@ partitions, so replaying a batch after a failure is harmless. Derived tables
 are then refreshed only where the batch can change them:
 
 * hourly rentals depend on a whole month (the crawl clock restarts every
-  month), so each month that received rows is recomputed and replaced;
+  month): the batch refresh recomputes and replaces each month that received
+  rows, while the streaming refresh recomputes only the hours of the new
+  crawls and of the crawls before them;
 * hourly availability depends only on its own hour, so only the hours that
   received rows are recomputed and merged into their month partitions;
 * the merged snapshot table is keyed by ``(uid, dt, name)``; the last row
@@ -23,7 +25,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.functions.columns import hour_start, month_key
+from dockflow.functions.columns import counts_for_clock, hour_start, lists_no_bikes, month_key
+from dockflow.operators.positions import NOT_DOCKED, is_rental, listed_positions, materialized_clock
 from dockflow.operators.quality import hourly_availability
 from dockflow.operators.rentals import hourly_rentals
 from dockflow.plans.store import read_stored, write_table
@@ -139,3 +142,52 @@ def with_file_order(raw: DataFrame, name: str = "_order") -> DataFrame:
     ``_metadata`` column).
     """
     return raw.withColumn(name, F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+
+
+def refresh_hourly_rentals_hours(spark: SparkSession, store: str, rows: DataFrame, months: Iterable[str]) -> None:
+    """Recompute only the hours a batch can change and merge them into their
+    month partitions.
+
+    A new crawl at ``t`` changes the positions at ``t`` and the successor of
+    the crawl before it, so the hours of ``t`` and of its predecessor are
+    recomputed. They are computed from the stored rows of those hours' crawls
+    and of each crawl's successor, against the month's full crawl clock.
+    """
+    months = list(months)
+    if not months:
+        return
+    month_rows = typed_snapshots(stored_snapshots(spark, store, months).select(*SNAPSHOT_COLUMNS))
+    clock = materialized_clock(month_rows, "month")
+    touched = typed_snapshots(rows.select(*SNAPSHOT_COLUMNS)).filter(counts_for_clock("bike_numbers"))
+    new_ticks = touched.select(F.col("dt").cast("timestamp").alias("dt")).distinct().join(clock, "dt")
+    hours = cut_lineage(
+        new_ticks.select(hour_start("dt").alias("_h"))
+        .unionByName(new_ticks.filter(F.col("prev_dt").isNotNull()).select(hour_start("prev_dt").alias("_h")))
+        .distinct()
+    )
+    hours = sized_broadcast(hours)
+    in_hours = clock.join(hours, hour_start("dt") == F.col("_h"), "left_semi")
+    needed = sized_broadcast(
+        cut_lineage(
+            in_hours.select("dt")
+            .unionByName(in_hours.filter(F.col("next_dt").isNotNull()).select(F.col("next_dt").alias("dt")))
+            .distinct()
+        )
+    )
+    subset = month_rows.join(needed, "dt", "left_semi")
+    pos = listed_positions(subset, "month", clock).join(hours, hour_start("dt") == F.col("_h"), "left_semi")
+    flags = pos.select("uid", hour_start("dt").alias("dt"), is_rental().cast("bigint").alias("r"))
+    empty = subset.filter(lists_no_bikes("bike_numbers")).join(hours, hour_start("dt") == F.col("_h"), "left_semi")
+    empty = empty.select("uid", hour_start("dt").alias("dt"), F.lit(0).cast("bigint").alias("r"))
+    fresh = (
+        flags.unionByName(empty)
+        .filter(F.col("uid") != NOT_DOCKED)
+        .groupBy("uid", "dt")
+        .agg(F.sum("r").alias("rent_count"))
+        .select("dt", "uid", "rent_count", month_key("dt").alias("ym"))
+    )
+    path = f"{store}/hourly_rentals"
+    if path_exists(spark, path):
+        old = read_stored(spark, path, schema=HOURLY_SCHEMA).filter(F.col("ym").isin(months))
+        fresh = fresh.unionByName(old.join(hours, F.col("dt") == F.col("_h"), "left_anti"))
+    write_table(cut_lineage(fresh), path, ["ym"], replace="partitions")

@@ -100,3 +100,16 @@ def test_page_stream_restarts_without_loss_or_repeats(spark, data_dir):
     want = P.typed_places(P.parse_pages(P.crawled_pages(pages)))
     key = ["uid", "dt", "name"]
     assert sorted(map(tuple, got.select(*key).collect())) == sorted(map(tuple, want.select(*key).collect()))
+
+
+def test_hourly_rentals_stream_of_shuffled_export(spark, data_dir):
+    from dockflow.sources.snapshots import read_raw_snapshots
+
+    raw = read_raw_snapshots(spark, f"{data_dir}/sf0.001/station_snapshots.parquet")
+    src = tempfile.mkdtemp(prefix="shuffled-")
+    for i, part in enumerate(raw.randomSplit([1.0, 1.0, 1.0, 1.0], seed=11)):
+        part.coalesce(1).write.parquet(f"{src}/part{i:03d}")
+    stream = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+    got = streaming.stream_hourly_rentals(stream, tempfile.mkdtemp(prefix="shuffled-out-")).toPandas()
+    want = rentals.hourly_rentals(typed_snapshots(raw)).toPandas()
+    assert multiset(got[want.columns]) == multiset(want)
