@@ -43,6 +43,16 @@ AVAILABILITY_SCHEMA = "uid bigint, dt timestamp, bike_racks double, bikes double
 MERGE_KEY = ("uid", "dt", "name")
 
 
+def _within(df: DataFrame, times: DataFrame, column: str, pad_hours: int = 0) -> DataFrame:
+    """Keep ``df`` rows whose ``dt`` lies in the span of ``times[column]``
+    (plus ``pad_hours``), as literal bounds that reach the Parquet scan and
+    skip row groups; ``times`` is small and already materialised."""
+    lo, hi = times.agg(F.min(column), F.max(column)).first()
+    if lo is None:
+        return df.limit(0)
+    return df.filter((F.col("dt") >= F.lit(lo)) & (F.col("dt") < F.lit(hi) + F.expr(f"INTERVAL {pad_hours} HOURS")))
+
+
 def _months(df: DataFrame) -> list[str]:
     """Distinct months of a batch (a handful of values)."""
     return sorted(r[0] for r in df.select(month_key("dt")).distinct().collect())
@@ -88,7 +98,7 @@ def refresh_hourly_availability(spark: SparkSession, store: str, rows: DataFrame
     if not months:
         return
     hours = sized_broadcast(cut_lineage(rows.select(hour_start("dt").alias("_h")).distinct()))
-    raw = stored_snapshots(spark, store, months).select(*SNAPSHOT_COLUMNS)
+    raw = _within(stored_snapshots(spark, store, months), hours, "_h", 1).select(*SNAPSHOT_COLUMNS)
     touched = raw.join(hours, hour_start("dt") == F.col("_h"), "left_semi")
     fresh = hourly_availability(touched).withColumn("ym", month_key("dt"))
     path = f"{store}/hourly_availability"
@@ -174,7 +184,7 @@ def refresh_hourly_rentals_hours(spark: SparkSession, store: str, rows: DataFram
             .distinct()
         )
     )
-    subset = month_rows.join(needed, "dt", "left_semi")
+    subset = _within(month_rows, needed, "dt", 1).join(needed, "dt", "left_semi")
     pos = listed_positions(subset, "month", clock).join(hours, hour_start("dt") == F.col("_h"), "left_semi")
     flags = pos.select("uid", hour_start("dt").alias("dt"), is_rental().cast("bigint").alias("r"))
     empty = subset.filter(lists_no_bikes("bike_numbers")).join(hours, hour_start("dt") == F.col("_h"), "left_semi")
