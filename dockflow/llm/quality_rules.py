@@ -32,9 +32,10 @@ BUCKETS = 1 << 16
 #: Documents that the trusted counts are taken from, at most.
 TRUSTED_ROWS = 20_000
 #: Least mean log-likelihood ratio of a kept document.
-LEAST_RATIO = -0.12
-#: Added to every bucket's expected count in the trusted part.
-SMOOTHING = 1.0
+LEAST_RATIO = -0.1
+#: Added to a bucket's count in the trusted part and to the count expected
+#: there, so that buckets with little evidence weigh next to nothing.
+SMOOTHING = 20.0
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -108,8 +109,7 @@ def bucket_weights(docs: DataFrame, trusted_ids: DataFrame, text: str = "text",
     all_raw, all_good = sum(r.raw for r in rows), sum(r.good for r in rows)
     weights = [0.0] * buckets
     for r in rows:
-        share = r.raw / all_raw
-        weights[r.bucket] = log((r.good + SMOOTHING * buckets * share) / (all_good + SMOOTHING * buckets) / share)
+        weights[r.bucket] = log((r.good + SMOOTHING) / (r.raw * all_good / all_raw + SMOOTHING))
     return weights
 
 
