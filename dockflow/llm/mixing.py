@@ -75,13 +75,10 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = MOST
     total = rows.agg(F.sum("size").alias("budget"))
     taken = running_total(ends, "size", order, "_part", into="_spent").filter(F.col("_spent") <= total.scalar())
     last = taken.agg(F.max(F.struct("_finish", "_hash"))).first()[0]
-    if last is None:
-        copies = F.lit(0)
-    else:
-        end = F.struct(F.lit(last[0]), F.lit(last[1]))
-        finishes = [_finish(F.lit(i)) for i in range(repeats)]
-        due = [(_begins_in_time(f) & (F.struct(f, F.col("_hash")) <= end)).cast("int") for f in finishes]
-        copies = F.when(F.col("size") > 0, sum(due[1:], due[0])).otherwise(1)
+    end = F.struct(F.lit(last[0] if last else 0.0), F.lit(last[1] if last else 0).cast("long"))
+    finishes = [_finish(F.lit(i)) for i in range(repeats)]
+    due = [(_begins_in_time(f) & (F.struct(f, F.col("_hash")) <= end)).cast("int") for f in finishes]
+    copies = F.when(F.col("size") > 0, sum(due[1:], due[0])).otherwise(1)
     return rows.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
 
 
@@ -98,8 +95,8 @@ def _begins_in_time(finish: Column) -> Column:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it."""
     copies = mix(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).filter("_copies > 0")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    taken = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id").join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
+    return taken.select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_row.*")
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ SCALE = 1024
 QUERY_EVERY = 100
 #: Rows per block, on average.
 CANDIDATE_BLOCK, QUERY_BLOCK = 4096, 4096
-LEAF = 64
+#: Points in a leaf of either tree, at most. Few queries share a worst score.
+LEAF, QUERY_LEAF = 64, 16
 #: Children of a tree node, at most.
 FANOUT = 16
 _NONE = np.iinfo(np.int64).min
@@ -47,7 +48,7 @@ class Node:
     children: list[Node]
 
 
-def cover_tree(points: np.ndarray) -> Node:
+def cover_tree(points: np.ndarray, leaf: int = LEAF) -> Node:
     """A tree over all points. A node's children are centred on points far
     from each other, chosen one by one until they cover the node at half its
     radius or ``FANOUT`` are found; each point goes to its nearest centre."""
@@ -55,7 +56,7 @@ def cover_tree(points: np.ndarray) -> Node:
     def build(centre: int, rows: np.ndarray) -> Node:
         far = np.linalg.norm(points[rows] - points[centre], axis=1)
         node = Node(centre, float(far.max(initial=0)), rows, [])
-        if len(rows) <= LEAF or node.radius == 0:
+        if len(rows) <= leaf or node.radius == 0:
             return node
         centres, nearest, owner = [centre], far, np.zeros(len(rows), int)
         while len(centres) < FANOUT and nearest.max() > node.radius / 2:
@@ -82,7 +83,7 @@ class DualSearch:
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
         self.compared = 0
         if len(queries) and len(points):
-            top, other = cover_tree(queries.astype(float)), cover_tree(points.astype(float))
+            top, other = cover_tree(queries.astype(float), QUERY_LEAF), cover_tree(points.astype(float))
             self.visit(top, other, self.bound(top, other))
 
     def bound(self, q: Node, p: Node) -> float:
@@ -141,7 +142,7 @@ def top_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) ->
     def search(group: pd.DataFrame) -> pd.DataFrame:
         sides = []
         for part in (group[group["asks"]], group[~group["asks"]]):
-            sides += [part["vec_id"].to_numpy(np.int64), np.array(part["v"].tolist(), np.int64).reshape(len(part), -1)]
+            sides += [part["vec_id"].to_numpy(np.int64), np.array(part["v"].tolist(), np.int64).reshape(len(part), group["width"].iat[0])]
         if not len(sides[0]) or not len(sides[2]):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
         found = DualSearch(*sides, k)

@@ -16,15 +16,19 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from dockflow.llm.running import hash_part, running_total
 from dockflow.llm.stored import written
@@ -40,31 +44,34 @@ TOKENIZER = "word_bpe_49k.json"
 class WordTokenizer:
     """Token ids of texts as little-endian bytes, with words cached.
 
-    With a tokenizer that only lower-cases and never joins words across white
-    space, a text's ids are those of its words in order. Texts whose
+    With a byte-level BPE that only lower-cases and never joins words across
+    white space, a text's ids are those of its words in order. Texts whose
     characters all lie in Latin-1 are handled that way; others, and all texts
     under other tokenizers, are encoded whole.
     """
 
-    NORMALIZER = ["NFC", "Replace", "Lowercase"]
-    MARK = "\0"
+    NORMALIZERS, SPLITTERS = ["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]
 
-    def __init__(self, path: str, cached_words: int = 400_000):
+    def __init__(self, path: str, cached: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.whole = Tokenizer.from_str(json.dumps(spec))
+        splitters = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
         steps = [x["type"] for x in (spec.get("normalizer") or {}).get("normalizers", [])]
-        self.by_word = steps == self.NORMALIZER
-        self.plain = Tokenizer.from_str(json.dumps(spec | {"normalizer": None}))
-        self.mark = self.plain.encode(self.MARK, add_special_tokens=False).ids
+        self.by_word = (steps, [x["type"] for x in splitters]) == (self.NORMALIZERS, self.SPLITTERS)
+        if self.by_word:
+            self.parts_of = regex.compile(splitters[0]["pattern"]["Regex"]).findall
+            to_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+            self.bytes_of = {i: to_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(256)}
         self.special = [x["content"].lower() for x in spec.get("added_tokens", [])]
-        self.known: dict[str, bytes] = {}
-        self.cached_words = cached_words
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        self.cached = cached
 
-    def _words(self, text: str) -> list[str] | None:
+    def _split(self, text: str) -> list[str] | None:
         """The text's lower-cased words, or None if it must be encoded whole."""
-        if not self.by_word or any(c in text for c in "\0\x1c\x1d\x1e\x1f"):
+        if not self.by_word or any(c in text for c in "\x1c\x1d\x1e\x1f"):
             return None
         try:
             text.encode("latin-1")
@@ -73,29 +80,34 @@ class WordTokenizer:
         text = text.lower()
         return None if any(x in text for x in self.special) else text.split()
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode unknown words together, told apart by a mark between them."""
-        for i in range(0, len(words), 2000):
-            some = words[i:i + 2000]
-            ids = np.array(self.plain.encode(f" {self.MARK} ".join(some), add_special_tokens=False).ids, "<u4")
-            ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids))
-            data = ids.tobytes()
-            for word, a, b in zip(some, [0, *(4 * (ends[:-1] + 1)).tolist()], (4 * ends).tolist(), strict=True):
-                self.known[word] = data[a:b]
+    def _part(self, part: str) -> bytes:
+        found = self.parts.get(part)
+        if found is None:
+            ids = [t.id for t in self.whole.model.tokenize(part.translate(self.bytes_of))]
+            found = self.parts[part] = struct.pack(f"<{len(ids)}I", *ids)
+        return found
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text, four bytes each; a null text has none."""
         for i in range(0, len(texts), 100):
-            part = [t if isinstance(t, str) else "" for t in texts[i:i + 100]]
-            words = [self._words(t) for t in part]
-            if len(self.known) > self.cached_words:
-                self.known.clear()
-            self._learn(list(set().union(*filter(None, words)) - self.known.keys()))
-            for text, own in zip(part, words, strict=True):
+            some = [t if isinstance(t, str) else "" for t in texts[i:i + 100]]
+            split = [self._split(t) for t in some]
+            for cache in (self.words, self.parts):
+                if len(cache) > self.cached:
+                    cache.clear()
+            for word in set().union(*filter(None, split)) - self.words.keys():
+                self.words[word] = b"".join(map(self._part, self.parts_of(word)))
+            for text, own in zip(some, split, strict=True):
                 if own is None:
                     yield np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
                 else:
-                    yield b"".join(map(self.known.__getitem__, own))
+                    yield b"".join(map(self.words.__getitem__, own))
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per process, so that later tasks find its words cached."""
+    return WordTokenizer(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE, end_id: int = END_ID, keep_ids: bool = False) -> DataFrame:
@@ -104,7 +116,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE, end_id:
     end = int(end_id).to_bytes(4, "little")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = word_tokenizer(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, data in zip(batch["doc_id"], encoder.encode(batch["text"].tolist()), strict=True):
@@ -164,11 +176,13 @@ class Plan:
             self.open[free - length].append((sequence, count))
 
     def repeat(self, units: tuple[int, ...], times: int) -> None:
-        """Lay out a pattern: for each part the longest pieces in its group."""
+        """Lay out a pattern: for each part the longest pieces in its group,
+        for the last one the longest that still fit."""
         while times > 0:
             lengths: list[int] = []
-            for unit in units:
-                found = next((n for n in range(unit * STEP, (unit - 1) * STEP, -1) if self.left[n] > lengths.count(n)), None)
+            for i, unit in enumerate(units):
+                most = self.size - sum(lengths) if i == len(units) - 1 else unit * STEP
+                found = next((n for n in range(most, (unit - 1) * STEP, -1) if self.left[n] > lengths.count(n)), None)
                 if found is None:
                     return
                 lengths.append(found)

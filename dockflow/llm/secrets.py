@@ -98,8 +98,8 @@ def greatest_entropy(string: Column, window: int = WINDOW) -> Column:
 def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") -> DataFrame:
     """Add an array of ``start, kind, stop`` structs, sorted; ``kind`` is the
     position in ``KINDS``. Entropy spans never overlap the others."""
-    kept = docs.columns
-    df = docs.withColumn("_t", F.coalesce(F.col(text), F.lit("")))
+    # The row is carried whole, so that no column of its can be mistaken for one made here.
+    df = docs.select(F.struct(*docs.columns).alias("_row"), F.coalesce(F.col(text), F.lit("")).alias("_t"))
     df = _spans(df, "_t", ASSIGN, "assign", "_assign")
     df = df.withColumn("_assign", _where("_assign", F.transform(F.regexp_extract_all("_t", F.lit(ASSIGN), F.lit(1)), lambda v: F.length(v) >= 8)))
     df = _spans(df, "_t", ACCESS, "access", "_access")
@@ -118,23 +118,24 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
 
     df = df.withColumn("_random", _where("_random", F.transform("_random_found", random)))
     new = F.filter("_random", lambda r: ~F.exists("_known", lambda k: (k["start"] < r["stop"]) & (k["stop"] > r["start"])))
-    return df.withColumn("_all", F.array_sort(F.concat("_known", new))).select(*kept, F.col("_all").alias(into))
+    return df.withColumn("_all", F.array_sort(F.concat("_known", new))).select("_row.*", F.col("_all").alias(into))
 
 
 def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``;
     overlapping spans are masked once."""
-    df = find_secrets(docs, text, "_secrets")
+    found = find_secrets(docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text")))
 
     def cut(state: Column, span: Column) -> Column:
         fresh = span["start"] >= state["at"]
-        before = F.substring(F.col(text), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+        before = F.substring(F.col("text"), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
         out = F.when(fresh, F.concat(state["out"], before, F.lit(mask))).otherwise(state["out"])
         return F.struct(F.greatest(state["at"], span["stop"]).alias("at"), out.alias("out"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = F.aggregate("_secrets", start, cut, lambda s: F.concat(s["out"], F.substring(F.col(text), s["at"] + 1, F.length(text))))
-    return df.withColumn(text, F.when(F.size("_secrets") > 0, rest).otherwise(F.col(text))).drop("_secrets")
+    rest = F.aggregate("secrets", start, cut, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
+    masked = F.when(F.size("secrets") > 0, rest).otherwise(F.col("text"))
+    return found.select(*(masked.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def _listed(spans: Column) -> Column:
