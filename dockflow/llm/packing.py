@@ -95,8 +95,9 @@ class WordTokenizer:
             for cache in (self.words, self.parts):
                 if len(cache) > self.cached:
                     cache.clear()
-            for word in set().union(*filter(None, split)) - self.words.keys():
-                self.words[word] = b"".join(map(self._part, self.parts_of(word)))
+            for word in set().union(*filter(None, split)):
+                if word not in self.words:
+                    self.words[word] = b"".join(map(self._part, self.parts_of(word)))
             for text, own in zip(some, split, strict=True):
                 if own is None:
                     yield np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
