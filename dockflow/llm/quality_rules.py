@@ -28,6 +28,7 @@ SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
+#: Hash buckets of n-grams, a power of two.
 BUCKETS = 1 << 16
 #: Documents that the trusted counts are taken from, at most.
 TRUSTED_ROWS = 20_000
@@ -42,43 +43,55 @@ def _without(text: Column, characters: str) -> Column:
     return F.translate(text, characters, "")
 
 
-def _repeated_words(words: str) -> Column:
-    """Words lying in a window of three words that the text has more than once.
+def with_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Add ``words`` and the 64-bit hashes of its unigrams and bigrams."""
+    df = docs.withColumn("words", F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(WORD), F.lit(0)))
+    df = df.withColumn("unigrams", F.transform("words", lambda w: F.xxhash64(w)))
+    return df.withColumn("bigrams", _joined("unigrams", "unigrams", 1))
+
+
+def _joined(left: str, right: str, offset: int) -> Column:
+    """Hashes of each element of ``left`` with the one of ``right`` that many
+    places on."""
+    count = F.greatest(F.size(right) - offset, F.lit(0))
+    return F.zip_with(F.slice(left, F.lit(1), count), F.slice(right, F.lit(offset + 1), count), lambda a, b: F.xxhash64(a, b))
+
+
+def _with_repeated_words(df: DataFrame) -> DataFrame:
+    """Add ``n_repeat_words``: words lying in a window of three words that the
+    text has more than once.
 
     Window hashes are sorted with their positions; equal neighbours repeat.
     Sorted again, each repeated window covers three words or as many as there
-    are before the next one.
+    are before the next one. Every step is a column of its own, so that none
+    is computed twice.
     """
-    count = F.size(words) - 2
-    trios = F.arrays_zip(
-        F.slice(words, F.lit(1), count).alias("a"), F.slice(words, F.lit(2), count).alias("b"), F.slice(words, F.lit(3), count).alias("c")
-    )
-    hashes = F.transform(trios, lambda w: F.xxhash64(w["a"], w["b"], w["c"]))
-    marked = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    beside = F.arrays_zip(
-        marked.alias("own"), F.concat(F.array(F.lit(None)), F.transform(marked, lambda m: m["h"])).alias("left"), F.slice(F.transform(marked, lambda m: m["h"]), F.lit(2), count).alias("right")
-    )
-    again = F.filter(beside, lambda m: m["own"].isNotNull() & (m["own"]["h"].eqNullSafe(m["left"]) | m["own"]["h"].eqNullSafe(m["right"])))
-    at = F.array_sort(F.transform(again, lambda m: m["own"]["i"]))
-    steps = F.arrays_zip(at.alias("at"), F.slice(at, F.lit(2), F.size(words)).alias("next"))
+    df = df.withColumn("_hashes", _joined("bigrams", "unigrams", 2))
+    repeats = F.size(F.array_distinct("_hashes")) < F.size("_hashes")
+    df = df.withColumn("_sorted", F.when(repeats, F.sort_array(F.transform("_hashes", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
+    beside = F.arrays_zip(F.col("_sorted").alias("own"), F.concat(F.array(F.lit(None)), "_sorted").alias("left"), F.slice("_sorted", F.lit(2), F.size("_hashes")).alias("right"))
+    df = df.withColumn("_beside", beside)
+
+    def again(m: Column) -> Column:
+        return m["own"].isNotNull() & (m["own"]["h"].eqNullSafe(m["left"]["h"]) | m["own"]["h"].eqNullSafe(m["right"]["h"]))
+
+    df = df.withColumn("_at", F.sort_array(F.transform(F.filter("_beside", again), lambda m: m["own"]["i"])))
+    steps = F.arrays_zip(F.col("_at").alias("at"), F.slice("_at", F.lit(2), F.size("_hashes")).alias("next"))
     covered = F.aggregate(steps, F.lit(0), lambda n, s: n + F.coalesce(F.least(s["next"] - s["at"], F.lit(3)), F.lit(3)))
-    repeats = F.size(F.array_distinct(hashes)) < count
-    return F.when((count > 1) & repeats, covered).otherwise(0)
+    return df.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("_hashes", "_sorted", "_beside", "_at")
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``words`` and the counts that the base rules use."""
+    """Add the counts that the base rules use, ``words`` and its n-grams."""
     whole = F.coalesce(F.col(text), F.lit(""))
-    df = docs.withColumn("words", F.regexp_extract_all(whole, F.lit(WORD), F.lit(0)))
-    df = df.withColumn("_lines", F.filter(F.split(whole, "\n", -1), lambda x: F.length(_without(x, SPACE)) > 0))
+    df = with_ngrams(docs, text).withColumn("_lines", F.filter(F.split(whole, "\n", -1), lambda x: F.length(_without(x, SPACE)) > 0))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(_without(whole, SPACE)),
         "n_symbols": F.length(whole) - F.length(_without(whole, SYMBOLS)),
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
-        "n_repeat_words": _repeated_words("words"),
     }
-    return df.withColumns({k: c.cast("long") for k, c in counts.items()}).drop("_lines")
+    return _with_repeated_words(df.withColumns({k: c.cast("long") for k, c in counts.items()}).drop("_lines"))
 
 
 def base_failed() -> Column:
@@ -86,14 +99,6 @@ def base_failed() -> Column:
     return (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
 
 
-def ngram_buckets(words: str, buckets: int = BUCKETS) -> Column:
-    """Hash buckets of all unigrams and bigrams of an array of words."""
-    pairs = F.arrays_zip(F.col(words).alias("a"), F.slice(words, F.lit(2), F.size(words)).alias("b"))
-    one = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(buckets)).cast("int"))
-    two = F.transform(F.slice(pairs, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))), lambda p: F.pmod(F.xxhash64(p["a"], p["b"]), F.lit(buckets)).cast("int"))
-    return F.concat(one, two)
-
-
 def bucket_weights(docs: DataFrame, trusted_ids: DataFrame, text: str = "text", buckets: int = BUCKETS) -> list[float]:
     """Log-likelihood ratio of each bucket, trusted part against all documents.
 
@@ -102,9 +107,8 @@ def bucket_weights(docs: DataFrame, trusted_ids: DataFrame, text: str = "text",
     """
     trusted = F.broadcast(trusted_ids.select(F.col("doc_id").alias("_trusted")).distinct())
     marked = docs.join(trusted, F.col("doc_id") == F.col("_trusted"), "left")
-    words = marked.select("_trusted", F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(WORD), F.lit(0)).alias("words"))
-    grams = words.select("_trusted", F.explode(ngram_buckets("words", buckets)).alias("bucket"))
-    counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("_trusted").alias("good"))
+    grams = with_ngrams(marked, text).select("_trusted", F.explode(F.concat("unigrams", "bigrams")).alias("hash"))
+    counts = grams.groupBy(F.col("hash").bitwiseAND(buckets - 1).cast("int").alias("bucket")).agg(F.count("*").alias("raw"), F.count("_trusted").alias("good"))
     rows = counts.collect()  # at most ``buckets`` rows
     all_raw, all_good = sum(r.raw for r in rows), sum(r.good for r in rows)
     weights = [0.0] * buckets
@@ -113,17 +117,18 @@ def bucket_weights(docs: DataFrame, trusted_ids: DataFrame, text: str = "text",
     return weights
 
 
-def likelihood_ratio(words: str, weights: list[float]) -> Column:
-    """Mean weight of a text's n-grams; 0 for a text without words."""
-    table = F.split(F.lit(",".join(f"{w:.4f}" for w in weights)), ",").cast("array<float>")
-    grams = ngram_buckets(words, len(weights))
-    total = F.aggregate(grams, F.lit(0.0), lambda s, b: s + F.get(table, b).cast("double"))
-    return F.when(F.size(words) > 0, total / (2 * F.size(words) - 1)).otherwise(0.0)
+def likelihood_ratio(weights: list[float]) -> Column:
+    """Mean weight of a text's n-grams (see :func:`with_ngrams`); 0 for a text
+    without words."""
+    table = F.split(F.lit(",".join(f"{w:.4f}" for w in weights)), ",").cast("array<double>")
+    grams = F.concat("unigrams", "bigrams")
+    total = F.aggregate(grams, F.lit(0.0), lambda s, h: s + F.get(table, h.bitwiseAND(len(weights) - 1).cast("int")))
+    return F.when(F.size("unigrams") > 0, total / (F.size("unigrams") + F.size("bigrams"))).otherwise(0.0)
 
 
 def apply_rules(docs: DataFrame, weights: list[float], text: str = "text") -> DataFrame:
     """Add the counts, ``ratio``, ``base_failed`` and ``kept`` to ``docs``."""
-    df = text_statistics(docs, text).withColumn("ratio", likelihood_ratio("words", weights)).drop("words")
+    df = text_statistics(docs, text).withColumn("ratio", likelihood_ratio(weights)).drop("words", "unigrams", "bigrams")
     return df.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= LEAST_RATIO))
 
 
