@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 # A count as reported by a terminal is usable only when it is a plain decimal
 # number; `5+` (older terminals) and `?` (unknown) are not.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # A bike id is a list token made only of ASCII digits, with a value above 0.
-BIKE_TOKEN = r"^[0-9]+$"
+BIKE_TOKEN = r"^[0-9]+\z"
 
 
 def _col(c) -> Column:

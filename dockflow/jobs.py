@@ -53,13 +53,16 @@ def split_bounds(spark: SparkSession, tables: str) -> SplitBounds:
     return DEFAULT_BOUNDS if later.limit(1).count() else SHORT_BOUNDS
 
 
-def recommender(spark: SparkSession, tables: str) -> Recommender:
+def recommender(spark: SparkSession, tables: str, bounds: SplitBounds | None = None, recompute: bool = False) -> Recommender:
+    """The recommender over a folder of tables. Without ``bounds`` they follow
+    from how far the export reaches; ``recompute`` ignores stored results."""
     configure(spark)
     return Recommender(
         spark,
         table(tables, "station_snapshots"),
         job_dir(spark, "recommender", tables),
-        lambda: split_bounds(spark, tables),
+        bounds or (lambda: split_bounds(spark, tables)),
+        recompute,
     )
 
 
@@ -145,9 +148,9 @@ def rental_events(spark, tables):
     return positions.rental_events(_snap(spark, tables))
 
 
-def hourly_rentals(spark, tables):
+def hourly_rentals(spark, tables, recompute=False):
     """Hourly rentals, stored and reused (the recommender's first table)."""
-    return recommender(spark, tables).hourly_rentals
+    return recommender(spark, tables, recompute=recompute).hourly_rentals
 
 
 def hourly_rentals_continuous(spark, tables):
@@ -166,10 +169,10 @@ def rental_quantiles(spark, tables):
     return rentals.rental_quantiles(hourly_rentals(spark, tables))
 
 
-def hourly_availability(spark, tables):
+def hourly_availability(spark, tables, recompute=False):
     """Hourly availability, stored and reused."""
     raw = _raw(spark, tables)
-    return stored(spark, job_dir(spark, "hourly_availability", tables), lambda: quality.hourly_availability(raw))
+    return stored(spark, job_dir(spark, "hourly_availability", tables), lambda: quality.hourly_availability(raw), recompute)
 
 
 def station_occupancy(spark, tables):
@@ -211,9 +214,9 @@ def offset_rolling_sum(spark, tables):
     return feat.offset_rolling_sum(hourly_rentals(spark, tables), 48, 24)
 
 
-def station_features(spark, tables):
+def station_features(spark, tables, recompute=False):
     """The feature table, stored and reused."""
-    return recommender(spark, tables).features
+    return recommender(spark, tables, recompute=recompute).features
 
 
 def time_split(spark, tables):
@@ -276,33 +279,49 @@ def mean_absolute_error(spark, tables):
     return recommend.mean_absolute_error(recommender(spark, tables).hourly_predictions)
 
 
-def quality_report(spark, tables):
-    return recommender(spark, tables).quality_report
+def quality_report(spark, tables, metric="explained_variance", bounds=None, recompute=False):
+    """Both models' quality by grain and split, under a metric of ``recommend.METRICS``."""
+    return recommender(spark, tables, bounds, recompute).quality_by(metric)
 
 
-def supply_recommendations(spark, tables):
-    return recommend.supply_recommendations(recommender(spark, tables).daily_predictions)
+def supply_recommendations(spark, tables, **thresholds):
+    """Thresholds: ``count_threshold``, ``pct_threshold``."""
+    return recommend.supply_recommendations(recommender(spark, tables).daily_predictions, **thresholds)
 
 
-def flagged_station_days(spark, tables):
-    return recommender(spark, tables).flagged_station_days()
+def flagged_station_days(spark, tables, bounds=None, recompute=False, **thresholds):
+    return recommender(spark, tables, bounds, recompute).flagged_station_days(**thresholds)
 
 
-def recommender_end_to_end(spark, tables):
+def recommender_end_to_end(spark, tables, bounds=None, recompute=False, **thresholds):
     """Every recommender step; stores the quality report and flagged days."""
-    run = recommender(spark, tables)
+    run = recommender(spark, tables, bounds, recompute)
     run.quality_report
-    return run.flagged_station_days()
+    return run.flagged_station_days(**thresholds)
+
+
+def unmet_demand_by_hour(spark, tables):
+    """At what weekday and hour each station needs its extra bikes."""
+    return recommend.unmet_demand_by_hour(hourly_predictions(spark, tables))
+
+
+def station_model_quality(spark, tables):
+    """Each station's model quality under both metrics."""
+    run = recommender(spark, tables)
+    return recommend.station_model_quality(run.scored("train"), run.scored("test"))
 
 
 def recommendation_summary(spark, tables):
     return recommend.recommendation_summary(recommender(spark, tables).flagged_station_days())
 
 
-def station_day_series(spark, tables):
-    """The plot data for the station and test day with the most predicted demand."""
+def station_day_series(spark, tables, uid=None, day=None):
+    """The plot data of a station's test day (``yyyy-MM-dd``); by default the
+    one with the most predicted demand."""
     run = recommender(spark, tables)
     hourly = run.hourly_predictions
+    if uid is not None and day is not None:
+        return recommend.station_day_series(hourly, uid, day)
     top = (
         run.daily_predictions.orderBy(F.desc("global_prediction"), "uid", "D")
         .select("uid", "D")
@@ -339,8 +358,8 @@ def ingest_archives(spark, tables):
 
 
 def ingest_pages(spark, tables):
-    """Unarchived pages into their month partitions (idempotent on rerun)."""
-    snaps, _ = ingest.ingest_pages(_pages(spark, tables), job_dir(spark, "ingest_pages", tables), mode="partitions")
+    """Unarchived pages into the snapshot table and error log (idempotent on rerun)."""
+    snaps, _ = ingest.ingest_pages(_pages(spark, tables), job_dir(spark, "ingest_pages", tables))
     return snaps
 
 
@@ -374,9 +393,17 @@ def archive_completeness(spark, tables):
 
 def load_csv_snapshots(spark, tables):
     """Legacy CSV lines as typed snapshots; malformed lines are written to a quarantine table."""
-    lines = _csv_lines(spark, tables)
-    stored(spark, job_dir(spark, "csv_quarantine", tables), lambda: legacy_csv.csv_quarantine(lines), recompute=True)
-    return legacy_csv.load_csv_snapshots(lines)
+    lines, out = _csv_lines(spark, tables), job_dir(spark, "load_csv_snapshots", tables)
+    parsed = stored(spark, f"{out}/parsed", lambda: legacy_csv.parse_csv_lines(lines), recompute=True)
+    stored(spark, f"{out}/quarantine", lambda: legacy_csv.csv_quarantine(parsed), recompute=True)
+    return legacy_csv.good_rows(parsed)
+
+
+def monthly_csv_export(spark, tables, month=None):
+    """Export the snapshots as gzip CSV by month and load them back."""
+    out = job_dir(spark, "monthly_csv_export", tables)
+    ingest.export_monthly_csv(_raw(spark, tables), out)
+    return ingest.read_monthly_csv(spark, out, month)
 
 
 def combined_snapshots(spark, tables):
@@ -390,15 +417,10 @@ PAGES_SCHEMA = "fname string, archive string, html string"
 
 
 def _halves(spark, tables):
-    """The export in file order, split at its middle row: an earlier load and
-    the rows that arrive after it."""
+    """An earlier load of the export and the rows that arrive after it."""
     configure(spark)
-    raw = spark.read.parquet(table(tables, "station_snapshots"))
-    middle = raw.count() // 2
-    pos = F.col("_metadata.row_index")
-    earlier = refresh.with_file_order(raw).filter(pos < middle).withColumn("dt", F.col("dt").cast("timestamp"))
-    later = refresh.with_file_order(raw).filter(pos >= middle).withColumn("dt", F.col("dt").cast("timestamp"))
-    return earlier, later
+    halves = refresh.split_in_file_order(spark.read.parquet(table(tables, "station_snapshots")))
+    return [rows.withColumn("dt", F.col("dt").cast("timestamp")) for rows in halves]
 
 
 def hourly_rentals_refresh(spark, tables):
@@ -422,7 +444,7 @@ def late_snapshot_merge(spark, tables):
 
 def _snapshot_stream(spark, tables):
     configure(spark)
-    return streaming.read_stream(spark, tables, RAW_STREAM_SCHEMA, "station_snapshots.parquet")
+    return streaming.read_stream(spark, table(tables, "station_snapshots"), RAW_STREAM_SCHEMA)
 
 
 def stream_hourly_rentals(spark, tables):
@@ -443,5 +465,5 @@ def current_station_status(spark, tables):
 def stream_ingest_pages(spark, tables):
     configure(spark)
     out = job_dir(spark, "stream_ingest_pages", tables)
-    stream = streaming.read_stream(spark, tables, PAGES_SCHEMA, "crawl_pages.parquet")
+    stream = streaming.read_stream(spark, table(tables, "crawl_pages"), PAGES_SCHEMA)
     return streaming.stream_ingest_pages(stream, out)

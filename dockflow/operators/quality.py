@@ -187,12 +187,12 @@ def hourly_availability(raw: DataFrame) -> DataFrame:
     """Per station and hour: the rack count at the hour's earliest crawl that
     reports one, and the mean reported bikes rounded half to even.
 
-    Exact repeated rows count once. Rows are shuffled once, by station and
-    hour, for both the de-duplication and the aggregation.
+    Exact repeated rows count once; they are found by the whole row, which
+    spreads a place with very many rows over all tasks. The rest is reduced
+    where it lies before station-hours are brought together.
     """
-    distinct = raw.withColumn("_h", hour_start("dt")).repartition("uid", "_h").dropDuplicates()
-    rows = distinct.select(
-        "uid", "_h", "dt", plain_double("bikes").alias("bikes"), plain_double("bike_racks").alias("bike_racks")
+    rows = raw.dropDuplicates().select(
+        "uid", hour_start("dt").alias("_h"), "dt", plain_double("bikes").alias("bikes"), plain_double("bike_racks").alias("bike_racks")
     )
     racks = F.min(F.when(F.col("bike_racks").isNotNull(), F.struct("dt", "bike_racks")))["bike_racks"]
     return rows.groupBy("uid", "_h").agg(racks.alias("bike_racks"), F.bround(F.avg("bikes"), 0).alias("bikes")).select(

@@ -110,14 +110,46 @@ def mean_absolute_error(scored: DataFrame) -> DataFrame:
     return _long(scored).groupBy("model").agg(F.avg(F.abs(F.col("y") - F.col("p"))).alias("value"))
 
 
-def quality_report(scored_train: DataFrame, scored_test: DataFrame) -> DataFrame:
-    """Explained variance per grain (hourly, daily), split and model: eight rows."""
-    parts = []
-    for split, scored in (("train", scored_train), ("test", scored_test)):
-        hourly = scored.select("uid", "D", "rent_count", *MODELS.values())
-        for grain, df in (("hourly", hourly), ("daily", daily_predictions(hourly))):
-            parts.append(_long(df).select(F.lit(grain).alias("grain"), F.lit(split).alias("split"), "model", "y", "p"))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    return stacked.groupBy("grain", "split", "model").agg(explained_variance_value().alias("value"))
+def mean_absolute_error_value(y: str = "y", p: str = "p") -> F.Column:
+    return F.avg(F.abs(F.col(y) - F.col(p)))
+
+
+#: Metrics that a quality report can show, by name.
+METRICS = {"explained_variance": explained_variance_value, "mean_absolute_error": mean_absolute_error_value}
+
+
+def _by_grain(scored_train: DataFrame, scored_test: DataFrame) -> DataFrame:
+    """Actual and predicted rentals per hour and per day: ``uid, grain, split,
+    model, y, p``."""
+    scored = scored_train.withColumn("split", F.lit("train")).unionByName(scored_test.withColumn("split", F.lit("test")))
+    hourly = scored.select("uid", "D", "split", "rent_count", *MODELS.values())
+    daily = hourly.groupBy("uid", "D", "split").agg(*(F.sum(c).alias(c) for c in ("rent_count", *MODELS.values())))
+    both = hourly.withColumn("grain", F.lit("hourly")).unionByName(daily.withColumn("grain", F.lit("daily")))
+    models = F.explode(F.array(*(F.struct(F.lit(m).alias("model"), F.col(c).cast("double").alias("p")) for m, c in MODELS.items())))
+    rows = both.select("uid", "grain", "split", F.col("rent_count").cast("double").alias("y"), models.alias("s"))
+    return rows.select("uid", "grain", "split", "s.model", "y", "s.p")
+
+
+def quality_report(scored_train: DataFrame, scored_test: DataFrame, metric: str = "explained_variance") -> DataFrame:
+    """A metric per grain (hourly, daily), split and model: eight rows."""
+    rows = _by_grain(scored_train, scored_test)
+    return rows.groupBy("grain", "split", "model").agg(METRICS[metric]().alias("value"))
+
+
+def station_model_quality(scored_train: DataFrame, scored_test: DataFrame) -> DataFrame:
+    """Both metrics per station, grain, split and model, with the number of
+    hours or days they rest on: at which stations the models can be trusted."""
+    spread, missed = F.var_pop("y"), F.var_pop(F.col("y") - F.col("p"))
+    explained = F.when(spread == 0, F.when(missed < 1e-9, 1.0).otherwise(0.0)).otherwise(1 - missed / spread)
+    return _by_grain(scored_train, scored_test).groupBy("uid", "grain", "split", "model").agg(
+        F.count("*").alias("rows"), explained.alias("explained_variance"), mean_absolute_error_value().alias("mean_absolute_error")
+    )
+
+
+def unmet_demand_by_hour(hourly: DataFrame) -> DataFrame:
+    """Mean signed unmet demand per station, weekday (0 Monday) and hour, over
+    all scored hours: when in the week the extra bikes are needed."""
+    unmet = F.col("global_prediction") - F.col("local_prediction")
+    return hourly.groupBy("uid", F.weekday("dt").alias("dayofweek"), F.hour("dt").alias("hour")).agg(
+        F.count("*").alias("hours"), F.avg(unmet).alias("unmet_demand")
+    )

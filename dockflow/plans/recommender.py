@@ -111,9 +111,16 @@ class Recommender:
     def daily_predictions(self) -> DataFrame:
         return recommend.daily_predictions(self.hourly_predictions)
 
+    def quality_by(self, metric: str) -> DataFrame:
+        """The quality report under a metric of ``recommend.METRICS``."""
+        return self._stored(
+            f"quality_report/{self._split_tag}/{metric}",
+            lambda: recommend.quality_report(self.scored("train"), self.scored("test"), metric),
+        )
+
     @property
     def quality_report(self) -> DataFrame:
-        return self._stored(f"quality_report/{self._split_tag}", lambda: recommend.quality_report(self.scored("train"), self.scored("test")))
+        return self.quality_by("explained_variance")
 
     def flagged_station_days(
         self,

@@ -14,8 +14,9 @@ are then refreshed only where the batch can change them:
 * the merged snapshot table is keyed by ``(uid, dt, name)``; the last row
   per key in arrival order wins.
 
-Every write is a partition overwrite of a month, staged by Spark's committer
-and moved into place when the job commits.
+Derived tables are versioned by month (:class:`dockflow.plans.store.VersionedTable`):
+the months of a refresh change together, and a refresh that stops halfway
+leaves the old ones, so replaying it finds all it needs.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ from dockflow.functions.columns import counts_for_clock, hour_start, lists_no_bi
 from dockflow.operators.positions import NOT_DOCKED, is_rental, listed_positions, materialized_clock
 from dockflow.operators.quality import hourly_availability
 from dockflow.operators.rentals import hourly_rentals
-from dockflow.plans.store import read_stored, write_table
-from dockflow.session import cut_lineage, path_exists, sized_broadcast
+from dockflow.plans.store import VersionedTable, read_stored, write_table
+from dockflow.session import cut_lineage, sized_broadcast
 from dockflow.sources.snapshots import SNAPSHOT_COLUMNS, typed_snapshots
 
 RAW_SCHEMA = (
@@ -38,8 +39,8 @@ RAW_SCHEMA = (
     "free_racks string, place_type string, bike_numbers string, dt timestamp"
 )
 STORE_SCHEMA = RAW_SCHEMA + ", ym string, batch string"
-HOURLY_SCHEMA = "dt timestamp, uid bigint, rent_count bigint, ym string"
-AVAILABILITY_SCHEMA = "uid bigint, dt timestamp, bike_racks double, bikes double, ym string"
+HOURLY_SCHEMA = "dt timestamp, uid bigint, rent_count bigint"
+AVAILABILITY_SCHEMA = "uid bigint, dt timestamp, bike_racks double, bikes double"
 MERGE_KEY = ("uid", "dt", "name")
 
 
@@ -83,12 +84,15 @@ def refresh_hourly_rentals(spark: SparkSession, store: str, months: Iterable[str
     if not months:
         return
     snap = typed_snapshots(stored_snapshots(spark, store, months).select(*SNAPSHOT_COLUMNS))
-    hourly = hourly_rentals(snap).withColumn("ym", month_key("dt"))
-    write_table(hourly, f"{store}/hourly_rentals", ["ym"], replace="partitions")
+    hourly_table(spark, store).replace(hourly_rentals(snap).withColumn("ym", month_key("dt")), months)
+
+
+def hourly_table(spark: SparkSession, store: str) -> VersionedTable:
+    return VersionedTable(spark, f"{store}/hourly_rentals", HOURLY_SCHEMA, "ym")
 
 
 def read_hourly_rentals(spark: SparkSession, store: str) -> DataFrame:
-    return read_stored(spark, f"{store}/hourly_rentals", ["dt", "uid", "rent_count"], HOURLY_SCHEMA)
+    return hourly_table(spark, store).read()
 
 
 def refresh_hourly_availability(spark: SparkSession, store: str, rows: DataFrame, months: Iterable[str]) -> None:
@@ -101,20 +105,17 @@ def refresh_hourly_availability(spark: SparkSession, store: str, rows: DataFrame
     raw = _within(stored_snapshots(spark, store, months), hours, "_h", 1).select(*SNAPSHOT_COLUMNS)
     touched = raw.join(hours, hour_start("dt") == F.col("_h"), "left_semi")
     fresh = hourly_availability(touched).withColumn("ym", month_key("dt"))
-    path = f"{store}/hourly_availability"
-    # Partition overwrites leave no _SUCCESS marker at the root; any written
-    # partition means the table exists.
-    if path_exists(spark, path):
-        old = read_stored(spark, path, schema=AVAILABILITY_SCHEMA).filter(F.col("ym").isin(months))
-        kept = old.join(hours, F.col("dt") == F.col("_h"), "left_anti")
-        fresh = fresh.unionByName(kept)
-    write_table(cut_lineage(fresh), path, ["ym"], replace="partitions")
+    table = availability_table(spark, store)
+    kept = table.read(months).join(hours, F.col("dt") == F.col("_h"), "left_anti")
+    table.replace(fresh.unionByName(kept.withColumn("ym", month_key("dt"))), months)
+
+
+def availability_table(spark: SparkSession, store: str) -> VersionedTable:
+    return VersionedTable(spark, f"{store}/hourly_availability", AVAILABILITY_SCHEMA, "ym")
 
 
 def read_hourly_availability(spark: SparkSession, store: str) -> DataFrame:
-    return read_stored(
-        spark, f"{store}/hourly_availability", ["uid", "dt", "bike_racks", "bikes"], AVAILABILITY_SCHEMA
-    )
+    return availability_table(spark, store).read()
 
 
 def merge_snapshots(spark: SparkSession, target: str, rows: DataFrame, order: str) -> None:
@@ -130,19 +131,21 @@ def merge_snapshots(spark: SparkSession, target: str, rows: DataFrame, order: st
     order_type = rows.schema[order].dataType
     incoming = rows.select(*SNAPSHOT_COLUMNS, F.struct(F.lit(1).alias("new"), F.col(order).alias("o")).alias("_rank"))
     incoming = incoming.withColumn("dt", F.col("dt").cast("timestamp"))
-    path = f"{target}/snapshots"
-    if path_exists(spark, path):
-        stored_rows = read_stored(spark, path, schema=RAW_SCHEMA + ", ym string").filter(F.col("ym").isin(months))
-        old_rank = F.struct(F.lit(0).alias("new"), F.lit(None).cast(order_type).alias("o"))
-        incoming = incoming.unionByName(stored_rows.select(*SNAPSHOT_COLUMNS, old_rank.alias("_rank")))
+    table = merged_table(spark, target)
+    old_rank = F.struct(F.lit(0).alias("new"), F.lit(None).cast(order_type).alias("o"))
+    incoming = incoming.unionByName(table.read(months).select(*SNAPSHOT_COLUMNS, old_rank.alias("_rank")))
     value = F.struct(*[c for c in SNAPSHOT_COLUMNS if c not in MERGE_KEY])
     latest = incoming.groupBy(*MERGE_KEY).agg(F.max_by(value, "_rank").alias("v"))
     merged = latest.select(*MERGE_KEY, "v.*").select(*SNAPSHOT_COLUMNS).withColumn("ym", month_key("dt"))
-    write_table(cut_lineage(merged), path, ["ym"], replace="partitions")
+    table.replace(merged, months)
+
+
+def merged_table(spark: SparkSession, target: str) -> VersionedTable:
+    return VersionedTable(spark, f"{target}/snapshots", RAW_SCHEMA, "ym")
 
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
-    return read_stored(spark, f"{target}/snapshots", SNAPSHOT_COLUMNS, RAW_SCHEMA + ", ym string")
+    return merged_table(spark, target).read().select(*SNAPSHOT_COLUMNS)
 
 
 def with_file_order(raw: DataFrame, name: str = "_order") -> DataFrame:
@@ -154,6 +157,22 @@ def with_file_order(raw: DataFrame, name: str = "_order") -> DataFrame:
     return raw.withColumn(name, F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
 
 
+def split_in_file_order(raw: DataFrame, order: str = "_order") -> tuple[DataFrame, DataFrame]:
+    """The first and the second half of a file scan, by position, with the
+    position as a column. Only the row count of each file is collected."""
+    counts = raw.groupBy(F.col("_metadata.file_path").alias("file")).count().orderBy("file").collect()
+    left = sum(r["count"] for r in counts) // 2
+    middle = ("", 0)
+    for r in counts:
+        middle = (r["file"], left)
+        if left < r["count"]:
+            break
+        left -= r["count"]
+    rows = with_file_order(raw, order)
+    split = F.struct(F.lit(middle[0]), F.lit(middle[1]).cast("long"))
+    return rows.filter(F.col(order) < split), rows.filter(F.col(order) >= split)
+
+
 def refresh_hourly_rentals_hours(spark: SparkSession, store: str, rows: DataFrame, months: Iterable[str]) -> None:
     """Recompute only the hours a batch can change and merge them into their
     month partitions.
@@ -196,8 +215,6 @@ def refresh_hourly_rentals_hours(spark: SparkSession, store: str, rows: DataFram
         .agg(F.sum("r").alias("rent_count"))
         .select("dt", "uid", "rent_count", month_key("dt").alias("ym"))
     )
-    path = f"{store}/hourly_rentals"
-    if path_exists(spark, path):
-        old = read_stored(spark, path, schema=HOURLY_SCHEMA).filter(F.col("ym").isin(months))
-        fresh = fresh.unionByName(old.join(hours, F.col("dt") == F.col("_h"), "left_anti"))
-    write_table(cut_lineage(fresh), path, ["ym"], replace="partitions")
+    table = hourly_table(spark, store)
+    kept = table.read(months).join(hours, F.col("dt") == F.col("_h"), "left_anti")
+    table.replace(fresh.unionByName(kept.withColumn("ym", month_key("dt"))), months)

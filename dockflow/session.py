@@ -23,9 +23,6 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # ZIP archives are whole rows; keep Arrow batches into Python small.
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Month partitions (`ym=202403`) are read back as text, as written.
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
 }
@@ -78,14 +75,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Stored tables, stream checkpoints and lineage cuts all live below it, so
-    they survive the loss of any executor. The setting is read from the
-    session; a job never invents a machine-local folder of its own.
+    they survive the loss of any executor. Where neither the setting nor the
+    context names one, a folder on Hadoop's default file system is used, which every
+    executor of a cluster can reach.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stored jobs")
+        fs, path = hadoop_path(spark, f"/tmp/dockflow/{spark.sparkContext.applicationId}", default_fs=True)
+        root = fs.makeQualified(path).toString()
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -123,9 +121,16 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
     return df
 
 
+def hadoop_path(spark: SparkSession, path: str, default_fs: bool = False):
+    """The Hadoop file system of ``path`` and the path on it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    if default_fs:
+        return spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.get(conf), found
+    return found.getFileSystem(conf), found
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system Hadoop resolves for it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    fs, found = hadoop_path(spark, path)
+    return fs.exists(found)

@@ -19,8 +19,9 @@ from dockflow.sources.snapshots import SNAPSHOT_COLUMNS
 
 # One field after its comma: a double-quoted field (quotes doubled inside)
 # or unquoted text. Lines get a leading comma, so every field has one and
-# every match consumes at least one character.
-FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
+# every match consumes at least one character. The possessive loops never
+# backtrack, so a field of any length takes constant stack.
+FIELD = r',("(?:[^"]++|"")*+"|[^,"]*)'
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -94,14 +95,19 @@ def _where(parsed: DataFrame, keep: Column, columns) -> DataFrame:
     return parsed.select(F.explode(F.when(keep, F.array(row))).alias("r")).select("r.*")
 
 
+def good_rows(parsed: DataFrame) -> DataFrame:
+    """Typed snapshots of the good lines of :func:`parse_csv_lines`."""
+    return _where(parsed, F.col("problem").isNull(), SNAPSHOT_COLUMNS)
+
+
 def load_csv_snapshots(lines: DataFrame) -> DataFrame:
     """Typed snapshots of the good lines."""
-    return _where(parse_csv_lines(lines), F.col("problem").isNull(), SNAPSHOT_COLUMNS)
+    return good_rows(parse_csv_lines(lines))
 
 
-def csv_quarantine(lines: DataFrame) -> DataFrame:
-    """Malformed lines: ``file, line_no, problem``."""
-    return _where(parse_csv_lines(lines), F.col("problem").isNotNull(), ["file", "line_no", "problem"])
+def csv_quarantine(parsed: DataFrame) -> DataFrame:
+    """The malformed lines of :func:`parse_csv_lines`: ``file, line_no, problem``."""
+    return _where(parsed, F.col("problem").isNotNull(), ["file", "line_no", "problem"])
 
 
 def combined_snapshots(export: DataFrame, legacy: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ values; every other job starts from its output.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +33,13 @@ def read_raw_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn("dt", F.col("dt").cast("timestamp"))
 
 
-def typed_snapshots(raw: DataFrame, month: str | None = None) -> DataFrame:
+def typed_snapshots(raw: DataFrame, month: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Type the raw export: counts to double (non-numbers null), lists to arrays.
 
     With ``month`` (``yyyyMM``) only the rows of that calendar month are kept;
     the bound is a plain range on ``dt``, so it reaches the Parquet scan as a
-    pushed filter. One output row per input row; repeats stay.
+    pushed filter. One output row per input row; repeats stay. ``keep`` names
+    further columns to carry along.
     """
     if month is not None:
         start = F.to_timestamp(F.lit(month + "01"), "yyyyMMdd")
@@ -53,6 +56,7 @@ def typed_snapshots(raw: DataFrame, month: str | None = None) -> DataFrame:
         "place_type",
         split_bikes("bike_numbers").alias("bike_numbers"),
         F.col("dt").cast("timestamp").alias("dt"),
+        *keep,
     )
 
 

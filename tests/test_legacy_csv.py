@@ -8,7 +8,7 @@ from dockflow.sources import legacy_csv
 def test_matches_python_csv(spark, data_dir):
     lines = spark.read.parquet(f"{data_dir}/sf0.01/snapshot_csv_lines.parquet")
     got = legacy_csv.load_csv_snapshots(lines).count()
-    bad = legacy_csv.csv_quarantine(lines).count()
+    bad = legacy_csv.csv_quarantine(legacy_csv.parse_csv_lines(lines)).count()
     pdf = lines.toPandas()
     good = 0
     for _, g in pdf.groupby("file"):
@@ -34,5 +34,5 @@ def test_binding_by_header_and_quarantine(spark):
     lines = spark.createDataFrame(rows, "file string, line_no bigint, line string")
     good = {(r.uid, r.name, r.bikes, tuple(r.bike_numbers)) for r in legacy_csv.load_csv_snapshots(lines).collect()}
     assert good == {(7, "Plac, Nowy", 3.0, ("1", "2", "3")), (8, 'Say "hi"', None, ())}
-    bad = {(r.file, r.line_no) for r in legacy_csv.csv_quarantine(lines).collect()}
+    bad = {(r.file, r.line_no) for r in legacy_csv.csv_quarantine(legacy_csv.parse_csv_lines(lines)).collect()}
     assert bad == {("a.csv", 2), ("b.csv", 3)}
