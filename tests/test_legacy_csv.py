@@ -36,3 +36,10 @@ def test_binding_by_header_and_quarantine(spark):
     assert good == {(7, "Plac, Nowy", 3.0, ("1", "2", "3")), (8, 'Say "hi"', None, ())}
     bad = {(r.file, r.line_no) for r in legacy_csv.csv_quarantine(legacy_csv.parse_csv_lines(lines)).collect()}
     assert bad == {("a.csv", 2), ("b.csv", 3)}
+
+
+def test_very_long_quoted_field(spark):
+    bikes = ",".join(str(10000 + i) for i in range(20_000))
+    lines = [("f", 1, "uid,dt,bike_numbers"), ("f", 2, f'5,2024-03-01 00:01:00,"{bikes}"')]
+    table = spark.createDataFrame(lines, "file string, line_no long, line string")
+    assert len(legacy_csv.load_csv_snapshots(table).first().bike_numbers) == 20_000

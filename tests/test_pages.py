@@ -185,3 +185,33 @@ def test_month_rerun_replaces_only_that_month(spark, tmp_path):
     again = spark.createDataFrame([archive("20240331", [9]), archive("20240401", [4, 5])], schema)
     snaps, _ = ingest.ingest_archives(again, out, month="202404")
     assert sorted(r.uid for r in snaps.collect()) == [1, 2, 4, 5]
+
+
+def test_each_source_is_replaced_as_a_whole(spark, tmp_path):
+    def archive(day, pages):
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as z:
+            for name, uid in pages:
+                good = '{"region_info":{"name":"CityBike Metro"},"places":[{"uid":' + str(uid) + "}]}"
+                z.writestr(name, _page(good) if uid else "maintenance")
+        return (f"d001/{day}.zip", buf.getvalue())
+
+    schema, out = "path string, content binary", str(tmp_path / "out")
+    march = archive("20240331", [("20240331_000100-d001.html", 1), ("20240331_001100-d001.html", 2)])
+    # This page of April's archive was crawled a minute before midnight in March.
+    edge, broken = ("20240331_235900-d001.html", 3), ("20240401_000900-d001.html", None)
+    ingest.ingest_archives(spark.createDataFrame([march, archive("20240401", [edge, broken])], schema), out)
+    april = spark.createDataFrame([archive("20240401", [edge, (broken[0], 4)])], schema)
+    for _ in range(2):
+        snaps, log = ingest.ingest_archives(april, out, month="202404")
+        assert sorted(r.uid for r in snaps.collect()) == [1, 2, 3, 4]
+        assert log.count() == 0
+
+
+def test_a_second_day_of_pages_keeps_the_first(spark, tmp_path):
+    good = '{"region_info":{"name":"CityBike Metro"},"places":[{"uid":7}]}'
+    schema, out = "archive string, fname string, html string", str(tmp_path / "out")
+    for day in ("20240401", "20240402", "20240402"):
+        page = (f"d001/{day}.zip", f"{day}_000100-d001.html", _page(good))
+        snaps, _ = ingest.ingest_pages(spark.createDataFrame([page], schema), out)
+    assert sorted(r.dt.day for r in snaps.collect()) == [1, 2]

@@ -2,6 +2,8 @@
 
 import math
 
+from pyspark.sql import functions as F
+
 from dockflow.operators import recommend
 
 
@@ -40,3 +42,21 @@ def test_quality_report_has_eight_rows(spark):
     assert len(rep) == 8
     daily = {(r.split, r.model): r.value for r in rep if r.grain == "daily"}
     assert daily[("train", "global")] == 1.0  # one day: var(y) = 0 and residual variance 0
+
+
+def test_station_quality_and_hour_profile_by_hand(spark):
+    from datetime import datetime
+
+    # uid 1: errors 1, 1, -2 over two days; uid 2: constant and always right.
+    rows = [(1, datetime(2024, 4, 8, 7), 3, 2.0, 3.0), (1, datetime(2024, 4, 8, 8), 5, 4.0, 5.0), (1, datetime(2024, 4, 15, 7), 1, 3.0, 1.0), (2, datetime(2024, 4, 9, 7), 2, 2.0, 2.5)]
+    test = spark.createDataFrame(rows, "uid long, dt timestamp, rent_count long, global_prediction double, local_prediction double").withColumn("D", F.to_date("dt"))
+    got = {(r.uid, r.grain, r.model): r for r in recommend.station_model_quality(test.limit(0), test).collect()}
+    one = got[1, "hourly", "global"]
+    assert (one.rows, round(one.mean_absolute_error, 9)) == (3, round(4 / 3, 9))
+    assert abs(one.explained_variance - (1 - 2 / (8 / 3))) < 1e-9
+    assert (got[1, "daily", "global"].rows, got[1, "daily", "global"].mean_absolute_error) == (2, 2.0)
+    assert got[2, "hourly", "global"].explained_variance == 1.0 and got[1, "daily", "local"].explained_variance == 1.0
+    profile = {(r.uid, r.dayofweek, r.hour): (r.hours, r.unmet_demand) for r in recommend.unmet_demand_by_hour(test).collect()}
+    assert profile == {(1, 0, 7): (2, 0.5), (1, 0, 8): (1, -1.0), (2, 1, 7): (1, -0.5)}
+    report = {(r.grain, r.model): r.value for r in recommend.quality_report(test.limit(0), test, "mean_absolute_error").collect()}
+    assert report["hourly", "global"] == 1.0 and report["hourly", "local"] == 0.125
