@@ -27,8 +27,8 @@ SESSION_CONF = {
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
 }
 
-# Largest row count a side may have to be broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Most bytes a side may have to be broadcast to every executor.
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -109,16 +109,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for a side whose row count is checked first.
+def sized_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast hint for a side whose size is measured first.
 
     ``df`` should be small and already materialised (a checkpointed clock or
-    model table), so counting it is cheap. Above ``max_rows`` the side is
-    returned unhinted and the join falls back to a shuffle.
+    model table), so reading it is cheap. The size is that of its rows as
+    JSON text. Above ``max_bytes`` the side is returned unhinted and the join
+    falls back to a shuffle.
     """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    size = df.agg(F.sum(F.length(F.to_json(F.struct(*df.columns))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def hadoop_path(spark: SparkSession, path: str, default_fs: bool = False):
