@@ -9,17 +9,20 @@ the input folder, so reruns reuse them.
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.operators import features as feat
 from dockflow.operators import models, positions, quality, recommend, rentals, trips
-from dockflow.plans import ingest, refresh
+from dockflow.plans import ingest, outlook, refresh
 from dockflow.plans.recommender import Recommender, SplitBounds
 from dockflow.plans.store import stored
 from dockflow.session import configure, job_dir
 from dockflow.sources import legacy_csv, pages
-from dockflow.sources.snapshots import load_snapshots, read_raw_snapshots
+from dockflow.sources.snapshots import SNAPSHOT_COLUMNS, load_snapshots, read_raw_snapshots
 from dockflow.streaming import jobs as streaming
 
 # Split bounds for the crawled span the tables cover: train before the first
@@ -315,6 +318,34 @@ def recommendation_summary(spark, tables):
     return recommend.recommendation_summary(recommender(spark, tables).flagged_station_days())
 
 
+def predictions_with_fallback(spark, tables):
+    """Every test hour predicted, also at stations without training rows."""
+    run = recommender(spark, tables)
+    folder = f"{run.out_dir}/fallback/{run._split_tag}"
+    tree = stored(spark, f"{folder}/tree", lambda: outlook.fit_fallback(run.rows("train"))[0])
+    linear = stored(spark, f"{folder}/linear", lambda: outlook.fit_fallback(run.rows("train"))[1])
+    return outlook.predictions_with_fallback(run.rows("test"), run.seasonal_tree, run.local_linear, (tree, linear))
+
+
+def next_day_supply(spark, tables, **thresholds):
+    """Tomorrow's supply plan, stored anew on every run."""
+    hourly, out = hourly_rentals(spark, tables), job_dir(spark, "next_day_supply", tables)
+    return stored(spark, out, lambda: outlook.next_day_supply(hourly, **thresholds), recompute=True)
+
+
+def rolling_backtest(spark, tables):
+    """Model quality week by week; each week's figures are stored, as later
+    rows never change them."""
+    run = recommender(spark, tables)
+    weeks = [
+        stored(spark, f"{run.out_dir}/backtest/{monday:%Y%m%d}", lambda monday=monday: outlook.backtest_week(run.features, monday), recompute=True)
+        for monday in outlook.backtest_weeks(run.features)
+    ]
+    if not weeks:
+        return outlook.backtest_week(run.features, datetime(1970, 1, 5))
+    return reduce(DataFrame.unionByName, weeks)
+
+
 def station_day_series(spark, tables, uid=None, day=None):
     """The plot data of a station's test day (``yyyy-MM-dd``); by default the
     one with the most predicted demand."""
@@ -406,6 +437,15 @@ def monthly_csv_export(spark, tables, month=None):
     return ingest.read_monthly_csv(spark, out, month)
 
 
+def rental_history(spark, tables):
+    """Hourly rentals from all that was ever crawled: archives, loose pages,
+    legacy exports and the current one. Failed pages and lines are logged by
+    the jobs that read them."""
+    sources = (ingest_archives, ingest_pages, load_csv_snapshots, load_snapshots_job)
+    union = reduce(DataFrame.unionByName, [job(spark, tables).select(*SNAPSHOT_COLUMNS) for job in sources])
+    return stored(spark, job_dir(spark, "rental_history", tables), lambda: rentals.hourly_rentals(union), recompute=True)
+
+
 def combined_snapshots(spark, tables):
     return legacy_csv.combined_snapshots(_snap(spark, tables), legacy_csv.load_csv_snapshots(_csv_lines(spark, tables)))
 

@@ -118,7 +118,7 @@ def mean_absolute_error_value(y: str = "y", p: str = "p") -> F.Column:
 METRICS = {"explained_variance": explained_variance_value, "mean_absolute_error": mean_absolute_error_value}
 
 
-def _by_grain(scored_train: DataFrame, scored_test: DataFrame) -> DataFrame:
+def by_grain(scored_train: DataFrame, scored_test: DataFrame) -> DataFrame:
     """Actual and predicted rentals per hour and per day: ``uid, grain, split,
     model, y, p``."""
     scored = scored_train.withColumn("split", F.lit("train")).unionByName(scored_test.withColumn("split", F.lit("test")))
@@ -132,7 +132,7 @@ def _by_grain(scored_train: DataFrame, scored_test: DataFrame) -> DataFrame:
 
 def quality_report(scored_train: DataFrame, scored_test: DataFrame, metric: str = "explained_variance") -> DataFrame:
     """A metric per grain (hourly, daily), split and model: eight rows."""
-    rows = _by_grain(scored_train, scored_test)
+    rows = by_grain(scored_train, scored_test)
     return rows.groupBy("grain", "split", "model").agg(METRICS[metric]().alias("value"))
 
 
@@ -141,7 +141,7 @@ def station_model_quality(scored_train: DataFrame, scored_test: DataFrame) -> Da
     hours or days they rest on: at which stations the models can be trusted."""
     spread, missed = F.var_pop("y"), F.var_pop(F.col("y") - F.col("p"))
     explained = F.when(spread == 0, F.when(missed < 1e-9, 1.0).otherwise(0.0)).otherwise(1 - missed / spread)
-    return _by_grain(scored_train, scored_test).groupBy("uid", "grain", "split", "model").agg(
+    return by_grain(scored_train, scored_test).groupBy("uid", "grain", "split", "model").agg(
         F.count("*").alias("rows"), explained.alias("explained_variance"), mean_absolute_error_value().alias("mean_absolute_error")
     )
 
