@@ -78,17 +78,20 @@ def links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Pairs ``a, b`` of nodes whose fingerprints differ in at most
     ``max_distance`` bits (under 8), from distinct ``fingerprint, node`` rows."""
     shared = 8 - max_distance
-    keys = []
+    lists = []
     for n, kept in enumerate(combinations(range(8), shared)):
         mask = int.from_bytes(bytes(255 * (i in kept) for i in range(8)), "little", signed=True)
-        keys.append(F.struct(F.lit(n).alias("positions"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bytes")))
-    index = distinct.select("fingerprint", "node", F.explode(F.array(*keys)).alias("key"))
-    index = index.select("fingerprint", "node", "key.positions", "key.bytes")
+        # The choice of positions is told by its number in a byte left out.
+        number = n << 8 * min(set(range(8)) - set(kept))
+        lists.append(F.col("fingerprint").bitwiseAND(F.lit(mask)).bitwiseOR(F.lit(number)))
+    index = distinct.select("fingerprint", F.explode(F.array(*lists)).alias("list"))
     x, y = index.alias("x"), index.alias("y")
     near = F.bit_count(F.col("x.fingerprint").bitwiseXOR(F.col("y.fingerprint"))) <= max_distance
-    same = (F.col("x.positions") == F.col("y.positions")) & (F.col("x.bytes") == F.col("y.bytes"))
-    pairs = x.join(y, same & (F.col("x.fingerprint") < F.col("y.fingerprint")) & near)
-    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    pairs = x.join(y, (F.col("x.list") == F.col("y.list")) & (F.col("x.fingerprint") < F.col("y.fingerprint")) & near)
+    pairs = pairs.select(F.col("x.fingerprint").alias("x"), F.col("y.fingerprint").alias("y")).distinct()
+    for side, name in (("x", "a"), ("y", "b")):
+        pairs = pairs.join(distinct.select(F.col("fingerprint").alias(side), F.col("node").alias(name)), side)
+    return pairs.select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", size: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
