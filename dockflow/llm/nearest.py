@@ -31,10 +31,12 @@ SCALE = 1024
 QUERY_EVERY = 100
 #: Rows per block, on average.
 CANDIDATE_BLOCK, QUERY_BLOCK = 4096, 4096
-#: Points in a leaf of either tree, at most. Few queries share a worst score.
+#: Nodes of either tree with more points are split, if that helps. Few queries share a worst score.
 LEAF, QUERY_LEAF = 64, 16
 #: Children of a tree node, at most.
 FANOUT = 16
+#: Children must bring the mean distance to a centre below this share.
+LEAST_GAIN = 0.75
 _NONE = np.iinfo(np.int64).min
 
 
@@ -51,19 +53,23 @@ class Node:
 def cover_tree(points: np.ndarray, leaf: int = LEAF) -> Node:
     """A tree over all points. A node's children are centred on points far
     from each other, chosen one by one until they cover the node at half its
-    radius or ``FANOUT`` are found; each point goes to its nearest centre."""
+    radius or ``FANOUT`` are found; each point goes to its nearest centre.
+    Where that brings points little nearer to a centre, as with vectors that
+    form no clusters, nothing could be pruned, and the node stays a leaf."""
 
     def build(centre: int, rows: np.ndarray) -> Node:
         far = np.linalg.norm(points[rows] - points[centre], axis=1)
         node = Node(centre, float(far.max(initial=0)), rows, [])
         if len(rows) <= leaf or node.radius == 0:
             return node
-        centres, nearest, owner = [centre], far, np.zeros(len(rows), int)
+        centres, nearest, owner, spread = [centre], far, np.zeros(len(rows), int), far.mean()
         while len(centres) < FANOUT and nearest.max() > node.radius / 2:
             centres.append(int(rows[nearest.argmax()]))
             far = np.linalg.norm(points[rows] - points[centres[-1]], axis=1)
             closer = far < nearest
             owner[closer], nearest = len(centres) - 1, np.minimum(far, nearest)
+        if nearest.mean() > LEAST_GAIN * spread:
+            return node
         node.children = [build(c, rows[owner == i]) for i, c in enumerate(centres) if (owner == i).any()]
         return node
 
@@ -108,8 +114,12 @@ class DualSearch:
     def compare(self, some: np.ndarray, rows: np.ndarray) -> None:
         """Score all pairs of two leaves and keep each query's best."""
         self.compared += len(some) * len(rows)
-        ids = np.broadcast_to(self.ids[rows], (len(some), len(rows)))
-        scores = (self.queries[some] @ self.points[rows].T).astype(np.int64)
+        scores = self.queries[some] @ self.points[rows].T
+        changed = np.flatnonzero(scores.max(axis=1) >= self.scores[some, -1])
+        if not len(changed):
+            return
+        some, scores = some[changed], scores[changed].astype(np.int64)
+        ids = np.broadcast_to(self.ids[rows], scores.shape)
         scores[ids == self.query_ids[some][:, None]] = _NONE
         scores, ids = np.hstack([self.scores[some], scores]), np.hstack([self.found[some], ids])
         best = np.lexsort((ids, -np.maximum(scores, _NONE + 1)), axis=1)[:, :self.k]
