@@ -30,8 +30,6 @@ MOST_REPEATED_PERCENT = 50
 
 #: Hash buckets of n-grams, a power of two.
 BUCKETS = 1 << 16
-#: Documents that the trusted counts are taken from, at most.
-TRUSTED_ROWS = 20_000
 #: Least mean log-likelihood ratio of a kept document.
 LEAST_RATIO = -0.1
 #: Added to a bucket's count in the trusted part and to the count expected
@@ -102,10 +100,11 @@ def base_failed() -> Column:
 def bucket_weights(docs: DataFrame, trusted_ids: DataFrame, text: str = "text", buckets: int = BUCKETS) -> list[float]:
     """Log-likelihood ratio of each bucket, trusted part against all documents.
 
-    ``trusted_ids`` (one ``doc_id`` column, at most ``TRUSTED_ROWS`` rows) is
-    broadcast. The trusted counts are smoothed towards those of the corpus.
+    ``trusted_ids`` has one ``doc_id`` column and may be as long as ``docs``,
+    so both are shuffled; the hash join spares sorting the texts. The trusted
+    counts are smoothed towards those of the corpus.
     """
-    trusted = F.broadcast(trusted_ids.select(F.col("doc_id").alias("_trusted")).distinct())
+    trusted = trusted_ids.select(F.col("doc_id").alias("_trusted")).distinct().hint("shuffle_hash")
     marked = docs.join(trusted, F.col("doc_id") == F.col("_trusted"), "left")
     grams = with_ngrams(marked, text).select("_trusted", F.explode(F.concat("unigrams", "bigrams")).alias("hash"))
     counts = grams.groupBy(F.col("hash").bitwiseAND(buckets - 1).cast("int").alias("bucket")).agg(F.count("*").alias("raw"), F.count("_trusted").alias("good"))
@@ -133,8 +132,7 @@ def apply_rules(docs: DataFrame, weights: list[float], text: str = "text") -> Da
 
 
 def document_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the rules to all documents; documents labelled good are trusted."""
+    """Apply the rules to all documents; all those labelled good are trusted."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    trusted = labels.filter("quality = 1").orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id").limit(TRUSTED_ROWS)
-    return apply_rules(docs, bucket_weights(docs, trusted)).drop("text")
+    return apply_rules(docs, bucket_weights(docs, labels.filter("quality = 1").select("doc_id"))).drop("text")

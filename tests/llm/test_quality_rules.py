@@ -42,3 +42,12 @@ def test_empty_table(documents):
     docs = documents([])
     weights = quality_rules.bucket_weights(docs, docs.select("doc_id"))
     assert quality_rules.apply_rules(docs, weights).count() == 0
+
+
+def test_every_good_document_is_trusted(spark, tmp_path):
+    """If all are labelled good, the trusted part is the corpus and no n-gram
+    is commoner in either."""
+    docs = spark.range(21_000).selectExpr("id AS doc_id", "concat('w', id % 40, ' v', id % 7) AS text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    assert quality_rules.document_rules(spark, str(tmp_path)).filter("ratio != 0").count() == 0
