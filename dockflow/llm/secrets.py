@@ -17,7 +17,7 @@ are kept.
 
 from __future__ import annotations
 
-from math import log2
+from math import comb, log2
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +31,24 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
-#: Least entropy in bits of a window, for hexadecimal digits and all others.
-HEX_BITS, TEXT_BITS = 3.0, 3.85
+#: Character classes, narrowest first: form, size of the alphabet, and how many
+#: bits a window may stay below what random characters have on average. The
+#: last class also holds words joined by marks, so it leaves less room.
+CLASSES = (
+    (r"^([0-9a-f]+|[0-9A-F]+)$", 16, 0.4),
+    (r"^([a-z2-7]+|[A-Z2-7]+)$", 32, 0.4),
+    (r"^([a-z0-9]+|[A-Z0-9]+)$", 36, 0.4),
+    (r"", 64, 0.2),
+)
 #: Forms of strings that look random but are none: plain numbers, UUIDs,
-#: words joined by marks with a number at most at the end.
-ALLOWED = (r"^[0-9_/+-]+$", r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$", r"^[A-Za-z]+([-_/+][A-Za-z]+)*[-_/+]?[0-9]{0,4}$")
+#: words joined by marks with a number at most at the end, lower-case words
+#: with one number between them.
+ALLOWED = (
+    r"^[0-9_/+-]+$",
+    r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
+    r"^[A-Za-z]+([-_/+][A-Za-z]+)*[-_/+]?[0-9]{0,4}$",
+    r"^[a-z]{4,}[0-9]{1,4}[a-z]{4,}$",
+)
 _ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_-"
 _NO_SPANS = "cast(array() as array<struct<start:int,kind:int,stop:int>>)"
 
@@ -64,6 +77,19 @@ def _where(spans: str, good: Column) -> Column:
     return F.transform(F.filter(both, lambda x: x["good"]), lambda x: x["span"])
 
 
+def random_entropy(size: int, window: int = WINDOW) -> float:
+    """The mean Shannon entropy, in bits, of ``window`` characters drawn evenly
+    from an alphabet of ``size``."""
+    repeated = sum(comb(window, n) * (size - 1) ** (window - n) * n * log2(n) for n in range(2, window + 1))
+    return log2(window) - repeated / size ** (window - 1) / window
+
+
+def least_entropy(string: Column) -> Column:
+    """The entropy from which a string of its character class is a secret."""
+    limits = [(form, random_entropy(size) - room) for form, size, room in CLASSES]
+    return F.coalesce(*(F.when(string.rlike(form), limit) for form, limit in limits))
+
+
 def greatest_entropy(string: Column, window: int = WINDOW) -> Column:
     """The largest Shannon entropy, in bits, of ``window`` characters in a row.
 
@@ -109,12 +135,11 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
     df = _spans(df, "_t", CANDIDATE, "entropy", "_random")
 
     def random(string: Column) -> Column:
-        limit = F.when(string.rlike("^[0-9a-f]+$"), HEX_BITS).otherwise(TEXT_BITS)
         harmless = [string.rlike(form) for form in ALLOWED]
         plain = ~string.rlike("[0-9]")
         for form in harmless:
             plain = plain | form
-        return F.when(plain, False).otherwise(greatest_entropy(string) >= limit)
+        return F.when(plain, False).otherwise(greatest_entropy(string) >= least_entropy(string))
 
     df = df.withColumn("_random", _where("_random", F.transform("_random_found", random)))
     new = F.filter("_random", lambda r: ~F.exists("_known", lambda k: (k["start"] < r["stop"]) & (k["stop"] > r["start"])))
