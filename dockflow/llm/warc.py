@@ -7,7 +7,9 @@ when its task commits and any file system that Spark knows will do.
 Reading never gives up on a file. A record is checked (gzip checksum, version
 line, declared lengths, payload digest); where a check fails, the reader looks
 for the next gzip member or version line that starts a valid record, goes on
-from there, and reports the bytes between as a gap with the reason.
+from there, and reports the bytes between as a gap with the reason. The same
+search runs over the content of a member, also over what a damaged one yields
+before the damage.
 
 Defined results: null html is an empty payload. Payloads of at least
 ``LEAST_REVISIT_BYTES`` that repeat are stored once, by the page with the
@@ -108,38 +110,70 @@ def parse_record(data: bytes, at: int = 0) -> tuple[dict, int]:
     return fields | {"payload_digest": digest, "payload_bytes": size, "payload": payload}, stop + 4
 
 
-def _member(data: bytes, at: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``at`` and where it ends."""
+def _member(data: bytes, at: int) -> tuple[bytes, int, str]:
+    """The content of the gzip member at ``at``, where it ends, and what is
+    wrong with it, if anything; the content then ends at the damage."""
     reader, out = zlib.decompressobj(31), []
-    try:
-        while not reader.eof:
-            chunk = data[at:at + 65536]
-            if not chunk:
-                raise ValueError("gzip member is cut off")
+    while not reader.eof:
+        chunk = data[at:at + 65536]
+        if not chunk:
+            return b"".join(out), at, "gzip member is cut off"
+        before = reader.copy()
+        try:
             out.append(reader.decompress(chunk))
-            at += len(chunk)
-    except zlib.error as error:
-        raise ValueError("gzip member is damaged") from error
-    return b"".join(out), at - len(reader.unused_data)
-
-
-def salvage(data: bytes) -> Iterator[dict]:
+        except zlib.error:
+            try:  # byte by byte, as a failing call returns nothing
+                for at in range(at, at + len(chunk)):
+                    out.append(before.decompress(data[at:at + 1]))
+            except zlib.error:
+                pass
+            return b"".join(out), at, "gzip member is damaged"
+        at += len(chunk)
+    return b"".join(out), at - len(reader.unused_data), ""
+
+
+def _unpacked(content: bytes) -> tuple[list[dict], str]:
+    """Records and gaps in a member's content, and the first gap's problem.
+    Gaps say where they lie in the content."""
+    found, first = [], ""
+    for one in salvage(content, packed=False):
+        start, stop = one.pop("start"), one.pop("stop")
+        if "problem" in one:
+            first = first or one["problem"]
+            one["problem"] += f" (unpacked bytes {start} to {stop})"
+        found.append(one)
+    return found, first
+
+
+def salvage(data: bytes, packed: bool = True) -> Iterator[dict]:
     """All valid records of an archive file, in order, and the gaps between
-    them. Each has ``start`` and ``stop`` in bytes; gaps have a ``problem``."""
+    them. Each has ``start`` and ``stop`` in bytes; gaps have a ``problem``.
+    What comes from a gzip member has the member's place. After the records of
+    a damaged member follows a gap from its start to the next valid record.
+    Without ``packed``, gzip members are not looked for."""
     at, gap, why = 0, None, ""
-    following = {_MEMBER: -1, _LINE: -1}
+    following = {_MEMBER: -1, _LINE: -1} if packed else {_LINE: -1}
+    rescued: list[dict] = []
     while at < len(data):
         try:
-            if data.startswith(_MEMBER, at):
-                content, stop = _member(data, at)
-                found, inside = [], 0
-                while inside < len(content):
-                    one, inside = parse_record(content, inside)
-                    found.append(one)
+            if packed and data.startswith(_MEMBER, at):
+                content, stop, damage = _member(data, at)
+                found, problem = _unpacked(content)
+                if (damage or problem) and all("problem" in one for one in found):
+                    raise ValueError(damage or problem)
+                if damage:
+                    if gap is not None:
+                        yield {"start": gap, "stop": at, "problem": why}
+                    for one in found:
+                        yield one | {"start": at, "stop": stop}
+                    gap, why, rescued = at, damage, found
+                    raise ValueError(damage)
             elif data[at:at + 1] in (b"\r", b"\n") and gap is None:
                 found, stop = [], at + 1
             else:
                 one, stop = parse_record(data, at)
+                if one in rescued:  # a damaged member that stores its content as it is
+                    raise ValueError("read already")
                 found = [one]
         except ValueError as problem:
             if gap is None:
@@ -152,7 +186,7 @@ def salvage(data: bytes) -> Iterator[dict]:
             continue
         if gap is not None:
             yield {"start": gap, "stop": at, "problem": why}
-            gap = None
+            gap, rescued = None, []
         for one in found:
             yield one | {"start": at, "stop": stop}
         at = stop

@@ -47,6 +47,26 @@ def test_damage_costs_only_the_damaged_records(records, packed):
     assert gaps == [(starts[1], starts[2]), (starts[3], starts[3] + 35), (starts[5] - len(parts[4]) + 35 + len(parts[4]) - len(parts[4]), starts[5] + 35 - 30)]
 
 
+def test_damage_inside_a_member_costs_only_the_damaged_record(records):
+    bad = records[1].replace(b"page 1", b"page X", 1)
+    whole = gzip.compress(records[0] + bad + records[2])
+    found = list(warc.salvage(whole + gzip.compress(records[3])))
+    assert [f.get("record_id") for f in found] == ["<urn:page:0>", None, "<urn:page:2>", "<urn:page:3>"]
+    inside = f"(unpacked bytes {len(records[0])} to {len(records[0]) + len(bad)})"
+    assert found[1]["problem"] == f"payload digest differs {inside}"
+    assert {(f["start"], f["stop"]) for f in found[:3]} == {(0, len(whole))}
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("cut", [True, False])
+def test_a_damaged_member_yields_what_comes_before_the_damage(records, level, cut):
+    member = gzip.compress(b"".join(records[:3]), level)
+    member = member[:-8] if cut else member[:-8] + b"\0" * 8
+    found = list(warc.salvage(member + gzip.compress(records[3])))
+    assert [f["record_id"] for f in found if "record_id" in f] == [f"<urn:page:{i}>" for i in range(4)]
+    assert [(f["start"], f["stop"]) for f in found if "problem" in f][-1] == (0, len(member))
+
+
 def test_nothing_but_noise_is_one_gap():
     assert [(f["start"], f["stop"]) for f in warc.salvage(b"\x1f\x8b\x08 WARC/1. nothing")] == [(0, 19)]
     assert list(warc.salvage(b"")) == []
