@@ -79,7 +79,7 @@ def backtest_weeks(features: DataFrame) -> list[datetime]:
     first, last = map(datetime.fromisoformat, ends)
     monday = datetime(first.year, first.month, first.day) - timedelta(days=first.weekday())
     weeks = []
-    while monday < last:
+    while monday <= last:
         if monday > first:
             weeks.append(monday)
         monday += timedelta(days=7)
@@ -91,7 +91,7 @@ def backtest_week(features: DataFrame, monday: datetime) -> DataFrame:
     hours before it."""
     start, end = (F.to_timestamp(F.lit(f"{day:%Y-%m-%d}")) for day in (monday, monday + timedelta(days=7)))
     train = features.filter(F.col("dt") < start)
-    test = features.filter((F.col("dt") > start) & (F.col("dt") < end))
+    test = features.filter((F.col("dt") >= start) & (F.col("dt") < end))
     scored = models.score_with_models(test, models.fit_seasonal_tree(train), models.fit_local_linear(train))
     found = recommend.by_grain(scored.limit(0), scored).groupBy("grain", "model")
     measures = [F.count("*").alias("rows"), *(metric().alias(name) for name, metric in recommend.METRICS.items())]

@@ -55,3 +55,9 @@ def test_later_rows_do_not_change_a_week(spark):
     short = feat.station_features(hourly.filter(F.col("dt") < "2024-04-15"))
     one, other = (sorted(map(str, outlook.backtest_week(x, weeks[0]).collect())) for x in (whole, short))
     assert one == other and len(one) == 4
+
+
+def test_a_week_has_all_its_hours(spark):
+    whole = feat.station_features(_features(spark, [1], range(21 * 24)))
+    rows = outlook.backtest_week(whole, outlook.backtest_weeks(whole)[0]).collect()
+    assert max(r.rows for r in rows) == 7 * 24
