@@ -147,6 +147,11 @@ def next_station(spark, tables):
     return positions.next_station(_snap(spark, tables))
 
 
+def ordered_trajectories(spark, tables):
+    """Every bike's places in order of time, for export or inspection."""
+    return positions.ordered_trajectories(positions.bike_station_pairs(_snap(spark, tables)))
+
+
 def rental_events(spark, tables):
     return positions.rental_events(_snap(spark, tables))
 
@@ -327,23 +332,31 @@ def predictions_with_fallback(spark, tables):
     return outlook.predictions_with_fallback(run.rows("test"), run.seasonal_tree, run.local_linear, (tree, linear))
 
 
+def _fitted(spark, folder, train, recompute=False):
+    """Both station models learnt from ``train``, stored below ``folder``."""
+    tree = stored(spark, f"{folder}/seasonal_tree", lambda: models.fit_seasonal_tree(train), recompute)
+    return tree, stored(spark, f"{folder}/local_linear", lambda: models.fit_local_linear(train), recompute)
+
+
 def next_day_supply(spark, tables, **thresholds):
     """Tomorrow's supply plan, stored anew on every run."""
-    hourly, out = hourly_rentals(spark, tables), job_dir(spark, "next_day_supply", tables)
-    return stored(spark, out, lambda: outlook.next_day_supply(hourly, **thresholds), recompute=True)
+    run, out = recommender(spark, tables), job_dir(spark, "next_day_supply", tables)
+    fitted = _fitted(spark, out, run.features, recompute=True)
+    return stored(spark, f"{out}/plan", lambda: outlook.next_day_supply(run.hourly_rentals, *fitted, **thresholds), recompute=True)
 
 
 def rolling_backtest(spark, tables):
-    """Model quality week by week; each week's figures are stored, as later
-    rows never change them."""
+    """Model quality week by week, each week learnt only from earlier rows."""
     run = recommender(spark, tables)
-    weeks = [
-        stored(spark, f"{run.out_dir}/backtest/{monday:%Y%m%d}", lambda monday=monday: outlook.backtest_week(run.features, monday), recompute=True)
-        for monday in outlook.backtest_weeks(run.features)
-    ]
-    if not weeks:
-        return outlook.backtest_week(run.features, datetime(1970, 1, 5))
-    return reduce(DataFrame.unionByName, weeks)
+
+    def week(monday):
+        train, test = outlook.week_rows(run.features, monday)
+        folder = f"{run.out_dir}/backtest/{monday:%Y%m%d}"
+        fitted = _fitted(spark, folder, train, recompute=True)
+        return stored(spark, f"{folder}/quality", lambda: outlook.week_quality(test, *fitted, monday), recompute=True)
+
+    # Without a week to test, any Monday before the table gives no rows.
+    return reduce(DataFrame.unionByName, map(week, outlook.backtest_weeks(run.features) or [datetime(1970, 1, 5)]))
 
 
 def station_day_series(spark, tables, uid=None, day=None):

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.columns import signed_ratio
@@ -43,14 +43,16 @@ def predictions_with_fallback(test: DataFrame, tree: DataFrame, linear: DataFram
 
 def next_day_supply(
     hourly: DataFrame,
+    tree: DataFrame,
+    linear: DataFrame,
     count_threshold: float = recommend.DEFAULT_COUNT_THRESHOLD,
     pct_threshold: float = recommend.DEFAULT_PCT_THRESHOLD,
 ) -> DataFrame:
     """Bikes to add tomorrow at every station seen on the last day.
 
-    Both models learn from all history. The coming day's features only look
-    back a day or more, so they are known; its rows are added to the history
-    without rentals.
+    ``tree`` and ``linear`` are the stored models learnt from all history. The
+    coming day's features only look back a day or more, so they are known; its
+    rows are added to the history without rentals.
     """
     last = hourly.agg(F.max(F.to_date("dt"))).first()[0]
     if last is None:
@@ -60,8 +62,7 @@ def next_day_supply(
     seen = hourly.filter(F.to_date("dt") == F.lit(last)).select("uid").distinct()
     coming = seen.select(F.explode(hours).alias("dt"), "uid", F.lit(0).cast("long").alias("rent_count"))
     rows = feat.station_features(hourly.select("dt", "uid", "rent_count").unionByName(coming))
-    history = feat.station_features(hourly)
-    scored = models.score_with_models(rows.filter(F.col("D") == day), models.fit_seasonal_tree(history), models.fit_local_linear(history))
+    scored = models.score_with_models(rows.filter(F.col("D") == day), tree, linear)
     sums = [F.round(F.sum(c), 6).alias(c) for c in ("global_prediction", "local_prediction")]
     unmet = F.round(F.sum(F.col("global_prediction") - F.col("local_prediction")), 6)
     daily = scored.groupBy("uid", "D").agg(*sums, unmet.alias("unmet_demand"))
@@ -72,27 +73,25 @@ def next_day_supply(
 
 
 def backtest_weeks(features: DataFrame) -> list[datetime]:
-    """Every Monday that has feature rows before it and in the week after."""
-    ends = features.agg(*(F.date_format(f("dt"), "yyyy-MM-dd HH:mm:ss") for f in (F.min, F.max))).first()
-    if ends[0] is None:
-        return []
-    first, last = map(datetime.fromisoformat, ends)
-    monday = datetime(first.year, first.month, first.day) - timedelta(days=first.weekday())
-    weeks = []
-    while monday <= last:
-        if monday > first:
-            weeks.append(monday)
-        monday += timedelta(days=7)
-    return weeks
-
-
-def backtest_week(features: DataFrame, monday: datetime) -> DataFrame:
-    """Both models' quality in the week after ``monday``, learnt from all
-    hours before it."""
+    """Every Monday that has feature rows before it and rows after 00:00 in
+    its week. The result has one entry per week of the table."""
+    monday = F.to_date(F.date_trunc("week", "dt"))
+    weeks = features.groupBy(monday.alias("monday")).agg(F.min("dt").alias("first"), F.max(F.col("dt") > F.date_trunc("week", "dt")).alias("tested"))
+    rows = weeks.select("monday", "tested", (F.min("first").over(Window.orderBy("monday")) < F.col("monday").cast("timestamp")).alias("known"))
+    found = rows.filter("tested AND known").select(F.date_format("monday", "yyyy-MM-dd")).orderBy("monday").collect()
+    return [datetime.fromisoformat(r[0]) for r in found]
+
+
+def week_rows(features: DataFrame, monday: datetime) -> tuple[DataFrame, DataFrame]:
+    """Rows to learn from, before ``monday`` 00:00, and rows of the week after
+    it. As in every time split, the row at the bound itself is in neither."""
     start, end = (F.to_timestamp(F.lit(f"{day:%Y-%m-%d}")) for day in (monday, monday + timedelta(days=7)))
-    train = features.filter(F.col("dt") < start)
-    test = features.filter((F.col("dt") >= start) & (F.col("dt") < end))
-    scored = models.score_with_models(test, models.fit_seasonal_tree(train), models.fit_local_linear(train))
+    return features.filter(F.col("dt") < start), features.filter((F.col("dt") > start) & (F.col("dt") < end))
+
+
+def week_quality(test: DataFrame, tree: DataFrame, linear: DataFrame, monday: datetime) -> DataFrame:
+    """Both stored models' quality on the rows of one week."""
+    scored = models.score_with_models(test, tree, linear)
     found = recommend.by_grain(scored.limit(0), scored).groupBy("grain", "model")
     measures = [F.count("*").alias("rows"), *(metric().alias(name) for name, metric in recommend.METRICS.items())]
-    return found.agg(*measures).select(F.to_date(start).alias("week_start"), "*")
+    return found.agg(*measures).select(F.to_date(F.lit(f"{monday:%Y-%m-%d}")).alias("week_start"), "*")

@@ -131,18 +131,3 @@ class Recommender:
             f"flagged_station_days/{self._split_tag}/count={count_threshold}_pct={pct_threshold}",
             lambda: recommend.flagged_station_days(self.daily_predictions, count_threshold, pct_threshold),
         )
-
-
-def run_recommender(
-    spark: SparkSession,
-    snapshots: str,
-    out_dir: str,
-    bounds: SplitBounds,
-    count_threshold: float = recommend.DEFAULT_COUNT_THRESHOLD,
-    pct_threshold: float = recommend.DEFAULT_PCT_THRESHOLD,
-    recompute: bool = False,
-) -> DataFrame:
-    """Run every step; store the quality report and return the stored flagged station-days."""
-    run = Recommender(spark, snapshots, out_dir, bounds, recompute)
-    run.quality_report
-    return run.flagged_station_days(count_threshold, pct_threshold)

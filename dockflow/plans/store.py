@@ -15,7 +15,6 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dockflow.session import checkpoint_root, hadoop_path, path_exists
 
@@ -72,11 +71,6 @@ def stored(
     return out
 
 
-def month_partitioned(df: DataFrame, dt: str = "dt") -> DataFrame:
-    """Add the ``ym`` (``yyyyMM``) partition column of ``dt``."""
-    return df.withColumn("ym", F.date_format(dt, "yyyyMM"))
-
-
 @contextmanager
 def staged(df: DataFrame) -> Iterator[DataFrame]:
     """``df`` written to the shared checkpoint folder while the block runs, so

@@ -1,7 +1,6 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -30,12 +29,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     configure(session)
     yield session
-
-
-def duck(tables_dir: str):
-    con = duckdb.connect()
-    for t in ("station_snapshots", "crawl_pages", "day_archives", "snapshot_csv_lines"):
-        p = f"{tables_dir}/{t}.parquet"
-        if os.path.exists(p):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{p}'")
-    return con

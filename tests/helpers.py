@@ -1,8 +1,10 @@
 """Small helpers for building snapshot rows and comparing results."""
 
 import math
+import os
 from datetime import datetime
 
+import duckdb
 import numpy as np
 import pandas as pd
 
@@ -55,3 +57,13 @@ def same_rows(got, expected):
     assert len(a) == len(b)
     for x, y in zip(a, b):
         assert x == y
+
+
+def duck(tables_dir: str):
+    """A DuckDB connection with the project's tables as views."""
+    con = duckdb.connect()
+    for t in ("station_snapshots", "crawl_pages", "day_archives", "snapshot_csv_lines"):
+        p = f"{tables_dir}/{t}.parquet"
+        if os.path.exists(p):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{p}'")
+    return con

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from dockflow import jobs
 from dockflow.operators import positions, rentals
 from dockflow.sources.snapshots import typed_snapshots
 
@@ -158,3 +159,9 @@ def test_property_sparse_equals_dense_and_sums_agree(spark, rows):
     total = hourly.agg(F.sum("rent_count")).first()[0] or 0
     assert total == len(sparse)
     assert (rentals.daily_rentals(hourly).agg(F.sum("rent_count")).first()[0] or 0) == total
+
+
+def test_trajectories_are_in_order(spark, data_dir):
+    rows = [(r.bike, r.dt, r.uid) for r in jobs.ordered_trajectories(spark, f"{data_dir}/sf0.001").collect()]
+    assert rows == sorted(rows)
+    assert len(rows) == jobs.bike_station_pairs(spark, f"{data_dir}/sf0.001").count()
