@@ -33,7 +33,7 @@ def ngram_buckets(texts: list[bytes], buckets: int = BUCKETS) -> tuple[np.ndarra
     A bigram is hashed from the difference of its words' codes, so a word
     said twice in a row lands in one bucket, whichever word it is.
     """
-    words = read_words(texts)
+    words = read_words(texts, cut=True)
     codes = words.codes()
     size = np.diff(words.begin)
     begin = np.concatenate(([0], np.cumsum(size + np.maximum(size - 1, 0))))

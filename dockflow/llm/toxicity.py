@@ -48,7 +48,7 @@ def word_slots(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hash slots of every word, ``(inputs, words)``, and where each text's
     words begin: one slot for the whole word, one for each prefix and whether
     the word goes on after it, and one for the ending."""
-    words = read_words(texts, lower=True, letters=True)
+    words = read_words(texts, lower=True, letters=True, cut=True)
     found = [words.codes()]
     for k in PREFIXES:
         lead = words.first & np.uint64((1 << 8 * k) - 1)
@@ -170,7 +170,7 @@ def first_copies(texts: list[str | None]) -> np.ndarray:
     near copies nearly always share it, and would pass for evidence."""
     keys = np.arange(len(texts)).astype(np.uint64)
     for start, part in blocks(texts):
-        words = read_words(part, lower=True, letters=True)
+        words = read_words(part, lower=True, letters=True, cut=True)
         pairs = mix(words.codes()[:-1] * np.uint64(3) + words.codes()[1:])
         for i in np.flatnonzero(np.diff(words.begin) > 1):
             keys[start + i] = pairs[words.begin[i]:words.begin[i + 1] - 1].min()

@@ -15,6 +15,9 @@ import numpy as np
 #: Texts are taken together until a block holds this many characters; one
 #: longer text forms a block of its own.
 BLOCK_CHARS = 1_000_000
+#: Runs without a space of more bytes may be cut into groups of so many
+#: characters, as in scripts that write no spaces.
+LONG_RUN, GROUP_CHARS = 32, 3
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -31,18 +34,20 @@ class Words:
     """Words of a block of texts, in order.
 
     ``first`` and ``last`` hold a word's first and last eight bytes (fewer for
-    shorter words), ``length`` its bytes, ``begin[i]:begin[i + 1]`` the words
-    of text ``i``.
+    shorter words), ``length`` its bytes, ``whole`` a hash of all bytes of
+    words that these don't cover, ``begin[i]:begin[i + 1]`` the words of text
+    ``i``.
     """
 
     first: np.ndarray
     last: np.ndarray
     length: np.ndarray
+    whole: np.ndarray
     begin: np.ndarray
 
     def codes(self) -> np.ndarray:
-        """A 64-bit hash per word, from its ends and length."""
-        return mix(self.first + mix(self.last) * np.uint64(3) + self.length.astype(np.uint64))
+        """A 64-bit hash of each word."""
+        return mix(self.first + mix(self.last + self.whole) * np.uint64(3) + self.length.astype(np.uint64))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -69,20 +74,49 @@ def blocks(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield start, held
 
 
-def read_words(texts: list[bytes], lower: bool = False, letters: bool = False) -> Words:
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All whole numbers from each start on, ``sizes`` of them, joined."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.concatenate(([0], np.cumsum(sizes)[:-1])), sizes)
+
+
+def _cut_long(buf: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut runs of over ``LONG_RUN`` bytes into groups of characters."""
+    long = np.flatnonzero(ends - starts > LONG_RUN)
+    if not len(long):
+        return starts, ends
+    sizes = (ends - starts)[long]
+    at = _ranges(starts[long], sizes)
+    chars = np.cumsum((buf[at] & 0xC0) != 0x80)
+    nth = chars - np.repeat(chars[np.cumsum(sizes) - sizes], sizes)
+    new = at[(nth % GROUP_CHARS == 0) & ((buf[at] & 0xC0) != 0x80)]
+    cut = np.union1d(starts, new)
+    run_ends = ends[np.searchsorted(starts, cut, "right") - 1]
+    return cut, np.minimum(run_ends, np.append(cut[1:], len(buf)))
+
+
+def read_words(texts: list[bytes], lower: bool = False, letters: bool = False, cut: bool = False) -> Words:
     """Find the words of a block of texts. ``letters``: words also end at
-    ASCII punctuation."""
+    ASCII punctuation. ``cut``: long runs are cut into character groups."""
     buf = np.frombuffer(b"\n" * 8 + b"\n".join(texts) + b"\n" * 9, np.uint8)
     if lower:
         buf = _LOWER[buf]
     space = (_NO_LETTER if letters else _SPACE)[buf]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = edges[0::2], edges[1::2]
+    if cut:
+        starts, ends = _cut_long(buf, starts, ends)
     length = ends - starts
     eight = np.lib.stride_tricks.as_strided(buf[:8].view("<u8"), (len(buf) - 7,), (1,))
     short = (np.clip(8 - length, 0, 7) * 8).astype(np.uint64)
     first = (eight[starts] << short) >> short
     last = eight[ends - 8] >> short
+    whole = np.zeros(len(starts), np.uint64)
+    long = np.flatnonzero(length > 16)
+    if len(long):  # eight bytes at a time; the last ones are in ``last``
+        parts = (length[long] - 1) // 8
+        nth = _ranges(np.zeros(len(long), np.int64), parts)
+        chunks = mix(eight[np.repeat(starts[long], parts) + 8 * nth] + nth.astype(np.uint64) * _MIX2)
+        whole[long] = np.add.reduceat(chunks, np.cumsum(parts) - parts)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     offsets = 8 + np.concatenate(([0], np.cumsum(sizes + 1)))
-    return Words(first, last, length, np.searchsorted(starts, offsets))
+    return Words(first, last, length, whole, np.searchsorted(starts, offsets))
