@@ -12,10 +12,13 @@ estimates the similarity; candidates far below the limit are dropped. What is
 left is confirmed on the documents' full shingle sets.
 
 Groups are connected components, so not every pair has to be confirmed.
-Documents with equal sets are one node. First every node is compared with the
-leading node of its bands, then only with nodes that it isn't connected to
-yet: with the likeliest one of each other group, and at last with all. A group
-of many copies thus costs a few confirmations per copy.
+Documents with equal sets are one node. In a few rounds, every band has up
+to 16 leaders, others each time, and every node is confirmed with the likeliest
+leader that it isn't connected to yet. Only nodes that are still apart are then
+compared with all others of their bands. For these, a set also has 2,048 bits,
+each the parity of its hashes there: two sets differ in at least as many
+shingles as in bits, so a pair with too many different bits can't be linked.
+A group of many copies thus costs a few confirmations per copy.
 
 Defined results: a text with fewer words than a shingle is one shingle of all
 its words; one without words has an empty set and is linked with nothing.
@@ -46,9 +49,11 @@ BANDS, BAND_ROWS = 32, 5
 MINIMA = BANDS * BAND_ROWS
 #: Two bits of each minimum are kept, 32 minima to a long.
 BITS = 2
+PARITY_BITS = 2048
 _SEEDS = mix(np.arange(1, 2 * MINIMA + 1, dtype=np.uint64))
 #: How far an estimate may lie below the limit, in standard deviations.
-DEVIATIONS = 6
+DEVIATIONS = 5
+LEADERS, LEADER_ROUNDS = 16, 3
 
 
 def shingle_sets(texts: list[bytes], size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -69,6 +74,8 @@ def shingle_sets(texts: list[bytes], size: int = SHINGLE_WORDS) -> list[np.ndarr
 
 def minima(sets: list[np.ndarray]) -> np.ndarray:
     """The smallest hash of each non-empty set under every hash function."""
+    if not sets:
+        return np.zeros((0, MINIMA), np.uint64)
     starts = np.cumsum([0, *map(len, sets[:-1])])
     hashes, out = np.concatenate(sets), np.empty((len(sets), MINIMA), np.uint64)
     for k in range(MINIMA):
@@ -89,6 +96,12 @@ def packed_bits(least: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(low << np.arange(0, 64, BITS, dtype=np.uint64), axis=2)
 
 
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the hashes falls on each of the bits."""
+    odd = np.bincount((hashes % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def with_signatures(docs: DataFrame, text: str = "text", size: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id, n_shingles, node, bits, bands`` for every row. ``node`` names
     the shingle set; it is null, as are bits and bands, for an empty one."""
@@ -100,7 +113,7 @@ def with_signatures(docs: DataFrame, text: str = "text", size: int = SHINGLE_WOR
                 sets = shingle_sets(part, size)
                 some = [i for i, s in enumerate(sets) if len(s)]
                 out = pd.DataFrame({"doc_id": batch["doc_id"].iloc[start:start + len(part)].array, "n_shingles": [len(s) for s in sets]})
-                least = minima([sets[i] for i in some]) if some else np.zeros((0, MINIMA), np.uint64)
+                least = minima([sets[i] for i in some])
                 columns = {"node": [xxhash.xxh3_128_digest(sets[i].tobytes()) for i in some], "bits": packed_bits(least).view(np.int64), "bands": band_keys(least).view(np.int64)}
                 for name, values in columns.items():
                     column = np.full(len(part), None, object)
@@ -113,19 +126,19 @@ def with_signatures(docs: DataFrame, text: str = "text", size: int = SHINGLE_WOR
 
 
 def full_sets(docs: DataFrame, nodes: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """``node, hashes``: the whole shingle sets of ``nodes (node, doc)``, read
-    from the document ``doc`` of each."""
+    """``node, hashes, odd``: the whole shingle sets of ``nodes (node, doc)``
+    and their parities, read from the document ``doc`` of each."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, part in blocks(batch["text"].tolist()):
                 sets = [s for s in shingle_sets(part, size) if len(s)]
-                yield pd.DataFrame({"node": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets], "hashes": [s.view(np.int64) for s in sets]})
+                yield pd.DataFrame({"node": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets], "hashes": [s.view(np.int64) for s in sets], "odd": [parities(s) for s in sets]})
 
     ids = sized_broadcast(nodes.select(F.col("doc").alias("_doc")).distinct())
     texts = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_doc")), "left_semi").select("text")
     # Rows that repeat an id may bring sets that nobody asked for, or one twice.
-    return texts.mapInPandas(read, "node binary, hashes array<long>").dropDuplicates(["node"])
+    return texts.mapInPandas(read, "node binary, hashes array<long>, odd array<long>").dropDuplicates(["node"])
 
 
 def estimate(a: Column, b: Column) -> Column:
@@ -138,7 +151,7 @@ def estimate(a: Column, b: Column) -> Column:
     return 1 - apart / (MINIMA * (1 - 0.5**BITS))
 
 
-def least_estimate(similar: int = SIMILAR) -> float:
+def least_estimate(similar: int) -> float:
     """Estimates of pairs at the limit practically never lie below this."""
     chance = 0.5**BITS
     equal = similar / 100 * (1 - chance) + chance
@@ -161,23 +174,18 @@ def near_duplicate_groups(docs: DataFrame, similar: int = SIMILAR, size: int = S
     nodes = written(nodes)
 
     index = nodes.select("node", F.explode("bands").alias("band"))
-    shared = index.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high").drop("high")
+    shared = index.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high").select("band")
     meeting = written(index.join(shared, "band"))  # most bands have one node and are gone
     some = written(meeting.select("node").distinct().join(nodes.drop("bands"), "node"))
     sets = written(full_sets(docs.select("doc_id", "text"), some, size))
 
-    bits = some.select(F.col("node").alias("b"), F.col("bits").alias("_other"))
-    near = F.col("estimate") >= least_estimate(similar)
-    leading = meeting.filter("node > low").select("node", F.col("low").alias("b")).distinct().join(some.drop("doc"), "node").join(bits, "b")
-    leading = leading.select(F.col("node").alias("a"), "b", estimate(F.col("bits"), F.col("_other")).alias("estimate")).filter(near)
-    tried = confirmed(leading.groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b")), sets, similar)
-    for all_pairs in (False, True):
-        group = components(tried.filter("linked"))
-        apart = unconnected(meeting, some, group, least_estimate(similar))
-        if not all_pairs:
-            apart = apart.groupBy("a", "group").agg(F.max_by("b", F.struct("estimate", "b")).alias("b"))
-        new = apart.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
-        tried = tried.unionByName(confirmed(new, sets, similar))
+    tried = sets.select(F.col("node").alias("a"), F.col("node").alias("b"), F.lit(True).alias("linked")).limit(0)
+    for turn in range(LEADER_ROUNDS):
+        rows = grouped(meeting, some.select("node", "bits"), components(tried.filter("linked")))
+        tried = tried.unionByName(confirmed(with_leaders(rows, tried, turn, similar), sets, similar))
+    details = sets.select("node", "odd", F.size("hashes").alias("size")).join(nodes.drop("doc"), "node")
+    rows = grouped(meeting, details, components(tried.filter("linked")))
+    tried = tried.unionByName(confirmed(still_apart(rows, tried, similar), sets, similar))
 
     group = nodes.select("node", "doc").join(components(tried.filter("linked")), "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = group.groupBy("component").agg(F.min("doc").alias("component_id"))
@@ -186,17 +194,39 @@ def near_duplicate_groups(docs: DataFrame, similar: int = SIMILAR, size: int = S
     return found.select("doc_id", "n_shingles", alone.alias("component_id"))
 
 
-def unconnected(meeting: DataFrame, nodes: DataFrame, groups: DataFrame, least: float) -> DataFrame:
-    """``a, b, group, estimate`` for nodes that share a band and may be
-    similar, but are in different groups; ``group`` is that of ``b``."""
-    known = written(nodes.drop("doc").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component"))
-    rows = meeting.select("node", "band").join(known.select("node", "group"), "node")
+def grouped(meeting: DataFrame, bits: DataFrame, groups: DataFrame) -> DataFrame:
+    """``band, node, group`` and the columns of ``bits`` in all bands where
+    several groups meet."""
+    known = bits.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+    rows = meeting.join(known.select("node", "group"), "node")
     mixed = rows.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("band")
-    rows = written(rows.join(mixed, "band", "left_semi").select("band", "node").join(known, "node"))
+    return written(rows.join(mixed, "band", "left_semi").select("band", "node").join(known, "node"))
+
+
+def with_leaders(rows: DataFrame, tried: DataFrame, turn: int, similar: int) -> DataFrame:
+    """``a, b``: for each node the likeliest leader of its bands that is in
+    another group. ``turn`` decides who leads."""
+    order = F.xxhash64("node", F.lit(turn))
+    leaders = rows.groupBy(F.col("band").alias("_band"), F.pmod(order, F.lit(LEADERS))).agg(F.min_by(F.struct("node", "group", "bits"), order).alias("leader"))
+    likeness = estimate(F.col("bits"), F.col("leader.bits"))
+    led = rows.join(leaders, (F.col("band") == F.col("_band")) & (F.col("group") != F.col("leader.group")) & (likeness >= least_estimate(similar)))
+    likely = led.select(F.col("node").alias("a"), F.col("leader.node").alias("b"), likeness.alias("estimate")).join(tried, ["a", "b"], "left_anti")
+    return likely.groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b"))
+
+
+def still_apart(rows: DataFrame, tried: DataFrame, similar: int) -> DataFrame:
+    """``a, b``: all nodes that share a band, may be similar and are in
+    different groups."""
     a, b = rows.alias("a"), rows.alias("b")
-    similar = estimate(F.col("a.bits"), F.col("b.bits"))
-    pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.node") > F.col("b.node")) & (F.col("a.group") != F.col("b.group")) & (similar >= least))
-    return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("b.group").alias("group"), similar.alias("estimate"))
+    apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.node") > F.col("b.node")) & (F.col("a.group") != F.col("b.group"))
+    likely = estimate(F.col("a.bits"), F.col("b.bits")) >= least_estimate(similar)
+    different = sum((F.bit_count(F.col("a.odd")[i].bitwiseXOR(F.col("b.odd")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    possible = (100 + similar) * different <= (100 - similar) * (F.col("a.size") + F.col("b.size"))
+    # Pairs that share several bands are told by the smallest.
+    once = F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.band")
+    pairs = a.join(b, apart & likely & possible & once).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    known = tried.select("a", "b").unionByName(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return pairs.join(known, ["a", "b"], "left_anti")
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

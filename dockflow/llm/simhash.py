@@ -7,11 +7,13 @@ differ in at most three bits, and groups are the connected components.
 Links are found with an inverted index over bytes at fixed positions. Three
 differing bits touch at most three of the eight bytes, so linked fingerprints
 share at least five positional bytes. A posting list per single byte would
-hold 1/256 of the corpus, so the index is kept for every choice of five
-positions: two fingerprints meet in a list only if they already share the
-least number of bytes, and are then verified bit by bit. No list holds more
-than 2**24 distinct fingerprints, whatever the corpus, and equal fingerprints
-enter the index once.
+hold 1/256 of the corpus, so the index is kept for sets of four positions. There
+are 14 such sets whose position numbers (0 to 7) have an exclusive or of 0. Any
+three positions lie in one of them, and the positions it leaves out are another
+one, so linked fingerprints meet in at least one list. For each pair that meets,
+the shared bytes are counted; pairs that reach the guaranteed five are verified
+bit by bit. A list holds fingerprints with the same four bytes, and equal
+fingerprints enter the index once.
 
 Defined results: null and empty texts, and texts without words, have
 fingerprint zero and are linked like any other. Rows that repeat have equal
@@ -21,12 +23,14 @@ input are ignored.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
+from operator import xor
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.llm.components import components
@@ -36,6 +40,8 @@ from dockflow.session import ship_package
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 SEED = 42
+#: Byte positions that a posting list fixes, one set for each kind of list.
+POSITIONS = [p for p in combinations(range(8), 4) if not reduce(xor, p)]
 #: The bits of each byte value, as eight counters of one byte.
 _BITS = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.uint8).view("<u8").ravel()
 
@@ -74,34 +80,54 @@ def with_fingerprint(docs: DataFrame, text: str = "text", into: str = "fingerpri
     return docs.withColumn(into, of(F.col(text)))
 
 
+def _mask(positions: tuple[int, ...]) -> Column:
+    return F.lit(int.from_bytes(bytes(255 * (i in positions) for i in range(8)), "little", signed=True))
+
+
 def links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Pairs ``a, b`` of nodes whose fingerprints differ in at most
-    ``max_distance`` bits (under 8), from distinct ``fingerprint, node`` rows."""
-    shared = 8 - max_distance
-    lists = []
-    for n, kept in enumerate(combinations(range(8), shared)):
-        mask = int.from_bytes(bytes(255 * (i in kept) for i in range(8)), "little", signed=True)
-        # The choice of positions is told by its number in a byte left out.
-        number = n << 8 * min(set(range(8)) - set(kept))
-        lists.append(F.col("fingerprint").bitwiseAND(F.lit(mask)).bitwiseOR(F.lit(number)))
-    index = distinct.select("fingerprint", F.explode(F.array(*lists)).alias("list"))
+    """Pairs ``a, b`` of distinct ``fingerprint`` rows that differ in at most
+    ``max_distance`` bits (3 or fewer)."""
+    lists = F.array(*(F.col("fingerprint").bitwiseAND(_mask(kept)) for kept in POSITIONS))
+    index = distinct.select("fingerprint", F.posexplode(lists).alias("kind", "list"))
     x, y = index.alias("x"), index.alias("y")
-    near = F.bit_count(F.col("x.fingerprint").bitwiseXOR(F.col("y.fingerprint"))) <= max_distance
-    pairs = x.join(y, (F.col("x.list") == F.col("y.list")) & (F.col("x.fingerprint") < F.col("y.fingerprint")) & near)
-    pairs = pairs.select(F.col("x.fingerprint").alias("x"), F.col("y.fingerprint").alias("y")).distinct()
-    for side, name in (("x", "a"), ("y", "b")):
-        pairs = pairs.join(distinct.select(F.col("fingerprint").alias(side), F.col("node").alias(name)), side)
-    return pairs.select("a", "b")
+    differing = F.col("x.fingerprint").bitwiseXOR(F.col("y.fingerprint"))
+    shared = sum(((differing.bitwiseAND(_mask((i,))) == 0).cast("int") for i in range(8)), F.lit(0))
+    near = (shared >= 8 - max_distance) & (F.bit_count(differing) <= max_distance)
+    # Pairs that meet in several lists are told by the first.
+    first = F.coalesce(*(F.when(differing.bitwiseAND(_mask(kept)) == 0, n) for n, kept in enumerate(POSITIONS)))
+    meet = (F.col("x.list") == F.col("y.list")) & (F.col("x.kind") == F.col("y.kind")) & (F.col("x.fingerprint") < F.col("y.fingerprint"))
+    return x.join(y, meet & near & (first == F.col("x.kind"))).select(F.col("x.fingerprint").alias("a"), F.col("y.fingerprint").alias("b"))
+
+
+def led_groups(prints: DataFrame, lead: Column, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """``fingerprint, component, first`` for every distinct fingerprint of a
+    stored table; ``first`` is the smallest ``lead`` among its rows."""
+    distinct = written(prints.groupBy("fingerprint").agg(F.min(lead).alias("first")))
+    groups = components(links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+    return distinct.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", size: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs``;
     ``component_id`` is the smallest doc_id that can be reached over links."""
     prints = written(with_fingerprint(docs.select("doc_id", F.col(text).alias("text")), size=size).select("doc_id", "fingerprint"))
-    distinct = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    groups = components(links(distinct.filter("node IS NOT NULL"), max_distance))
-    of_print = distinct.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = led_groups(prints, F.col("doc_id"), max_distance)
+    first = groups.groupBy("component").agg(F.min("first").alias("component_id"))
+    return prints.join(groups.join(first, "component").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def without_near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """One row of each group of near copies: the one with the smallest doc_id,
+    among several that with the smallest hash of all its columns, null ids
+    last. Rows are told by id and hash; whole ones are moved once, at the end."""
+    hashed = F.xxhash64(*docs.columns)
+    prints = written(with_fingerprint(docs.select("doc_id", "text", hashed.alias("row")), size=size).select("doc_id", "row", "fingerprint"))
+    lead = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    kept = led_groups(prints, lead, max_distance).groupBy("component").agg(F.min("first").alias("first"))
+    kept = kept.select(F.col("first.doc_id").alias("_id"), F.col("first.row").alias("_hash"))
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col("doc_id").alias("_own"), hashed.alias("_hash"))
+    rows = rows.join(kept.withColumnRenamed("_hash", "_kept"), (F.col("_hash") == F.col("_kept")) & F.col("_own").eqNullSafe(F.col("_id")))
+    return rows.dropDuplicates(["_hash", "_own"]).select("_row.*")
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -54,3 +54,12 @@ def test_estimates_come_close(spark):
         bits = minhash.packed_bits(minhash.minima(sets)).view(np.int64).tolist()
         row = spark.createDataFrame([tuple(bits)], "a array<long>, b array<long>")
         assert abs(row.select(minhash.estimate(row.a, row.b)).first()[0] - share) < 0.16
+
+
+def test_parities_never_exceed_the_difference():
+    rng = np.random.default_rng(2)
+    for size in (1, 50, 5000):
+        a = rng.integers(0, 2**63, size).astype(np.uint64)
+        b = np.concatenate([a[size // 10:], rng.integers(0, 2**63, size // 5).astype(np.uint64)])
+        bits = sum(int(x).bit_count() for x in (minhash.parities(a) ^ minhash.parities(b)).view(np.uint64))
+        assert bits <= len(np.setxor1d(a, b))

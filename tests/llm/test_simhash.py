@@ -48,9 +48,9 @@ def test_every_link_of_up_to_three_bits_is_found(spark):
         values.add(start ^ sum(1 << int(b) for b in flips))
     values = sorted(values)
     signed = [v - 2**64 if v >= 2**63 else v for v in values]
-    found = simhash.links(spark.createDataFrame(list(zip(signed, range(len(values)))), "fingerprint long, node long")).collect()
-    expected = {(a, b) for a in range(len(values)) for b in range(a) if (values[a] ^ values[b]).bit_count() <= 3}
-    assert {(max(r), min(r)) for r in found} == expected
+    found = simhash.links(spark.createDataFrame([(v,) for v in signed], "fingerprint long")).collect()
+    expected = sorted(tuple(sorted((signed[a], signed[b]))) for a in range(len(values)) for b in range(a) if (values[a] ^ values[b]).bit_count() <= 3)
+    assert sorted(map(tuple, found)) == expected
 
 
 def test_components_of_chains_and_stars(spark):
@@ -61,3 +61,15 @@ def test_components_of_chains_and_stars(spark):
 
 def test_empty_table(documents):
     assert simhash.near_duplicate_groups(documents([])).count() == 0
+
+
+def test_one_row_of_each_group_stays(documents, odd_texts):
+    rows = [(i, t, "s") for i, t in enumerate(odd_texts)]
+    # An id that two texts share, equal rows, and rows without an id.
+    rows += [(3, "quite another text here", "s"), rows[4], rows[4], (None, "no id at all", "s"), (None, "no id at all", "s"), (None, odd_texts[6], "s")]
+    kept = simhash.without_near_copies(documents(rows))
+    assert kept.columns == documents(rows).columns
+    groups = {plain_fingerprint(t) for _, t, _ in rows}
+    got = kept.collect()
+    assert {plain_fingerprint(r.text) for r in got} == groups and len(got) == len(groups)
+    assert sum(r.doc_id is None for r in got) == 1 and {r.text for r in got if r.doc_id == 3} == {"word", "quite another text here"}
