@@ -29,13 +29,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
-    Of rows that repeat an id one stays; rows without an id all stay."""
+    """Keep one document of each group of near copies, that with the smallest
+    id. Different documents that share an id are told apart."""
     ship_package(spark)
-    groups = simhash.near_duplicate_groups(docs, size=simhash.SHINGLE_WORDS, max_distance=simhash.MAX_DISTANCE)
-    first = groups.filter("doc_id = component_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.filter("doc_id IS NULL")).select(*docs.columns)
+    return simhash.without_near_copies(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
