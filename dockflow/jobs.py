@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.operators import features as feat
-from dockflow.operators import models, positions, quality, recommend, rentals, trips
+from dockflow.operators import boosting, clusters, history, models, network, positions, quality, recommend, rentals, supply, trips
 from dockflow.plans import ingest, outlook, refresh
 from dockflow.plans.recommender import Recommender, SplitBounds
 from dockflow.plans.store import stored
@@ -207,6 +207,45 @@ def station_flows(spark, tables):
     return trips.station_flows(_snap(spark, tables))
 
 
+def station_usage_clusters(spark, tables, k=4):
+    """Groups of stations whose bikes are rented at the same times of the week."""
+    return clusters.usage_clusters(hourly_rentals(spark, tables), k)
+
+
+def station_centrality(spark, tables, damping=network.DAMPING):
+    """How much the network of rides depends on each place."""
+    return network.station_centrality(station_flows(spark, tables), damping)
+
+
+def stock_at_rental(spark, tables):
+    """Every rental with the bikes and free racks last known at its place."""
+    return supply.stock_at_rental(_raw(spark, tables), rental_events(spark, tables))
+
+
+def time_to_empty(spark, tables):
+    """How long each station's stock lasts from a given hour of day."""
+    return supply.time_to_empty(_raw(spark, tables))
+
+
+def nearby_stations(spark, tables, metres=1000.0):
+    """Stations within walking distance, and how often these could help out."""
+    return supply.nearby_stations(_raw(spark, tables), metres)
+
+
+def station_versions(spark, tables):
+    """Dated names and rack counts of every station, stored, with the rentals under each."""
+    out = job_dir(spark, "station_versions", tables)
+    versions = stored(spark, out, lambda: history.station_versions(_raw(spark, tables)), recompute=True)
+    return history.rentals_by_version(versions, rental_events(spark, tables))
+
+
+def distinct_bikes_by_period(spark, tables):
+    """Distinct bikes per place and in all by week and month, from daily summaries."""
+    out = job_dir(spark, "daily_bikes", tables)
+    history.store_daily_bikes(_snap(spark, tables), out)
+    return history.distinct_bikes_by_period(spark, out)
+
+
 # Features --------------------------------------------------------------------
 
 
@@ -332,6 +371,12 @@ def predictions_with_fallback(spark, tables):
     return outlook.predictions_with_fallback(run.rows("test"), run.seasonal_tree, run.local_linear, (tree, linear))
 
 
+def boosted_demand(spark, tables):
+    """Hourly rentals of the test period, forecast by trees that all stations share."""
+    run = recommender(spark, tables)
+    return boosting.boosted_demand(run.rows("train"), run.rows("test"))
+
+
 def _fitted(spark, folder, train, recompute=False):
     """Both station models learnt from ``train``, stored below ``folder``."""
     tree = stored(spark, f"{folder}/seasonal_tree", lambda: models.fit_seasonal_tree(train), recompute)
