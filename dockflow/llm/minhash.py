@@ -53,7 +53,7 @@ PARITY_BITS = 2048
 _SEEDS = mix(np.arange(1, 2 * MINIMA + 1, dtype=np.uint64))
 #: How far an estimate may lie below the limit, in standard deviations.
 DEVIATIONS = 5
-LEADERS, LEADER_ROUNDS = 16, 3
+LEADERS, LEADER_ROUNDS = 16, 2
 
 
 def shingle_sets(texts: list[bytes], size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -180,11 +180,13 @@ def near_duplicate_groups(docs: DataFrame, similar: int = SIMILAR, size: int = S
     sets = written(full_sets(docs.select("doc_id", "text"), some, size))
 
     tried = sets.select(F.col("node").alias("a"), F.col("node").alias("b"), F.lit(True).alias("linked")).limit(0)
+    groups = tried.select(F.col("a").alias("node"), F.col("b").alias("component"))
     for turn in range(LEADER_ROUNDS):
-        rows = grouped(meeting, some.select("node", "bits"), components(tried.filter("linked")))
+        rows = grouped(meeting, some.select("node", "bits"), groups)
         tried = tried.unionByName(confirmed(with_leaders(rows, tried, turn, similar), sets, similar))
+        groups = components(tried.filter("linked"))
     details = sets.select("node", "odd", F.size("hashes").alias("size")).join(nodes.drop("doc"), "node")
-    rows = grouped(meeting, details, components(tried.filter("linked")))
+    rows = grouped(meeting, details, groups)
     tried = tried.unionByName(confirmed(still_apart(rows, tried, similar), sets, similar))
 
     group = nodes.select("node", "doc").join(components(tried.filter("linked")), "node", "left").withColumn("component", F.coalesce("component", "node"))
