@@ -23,7 +23,7 @@ NO_SOURCE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def snapshot_table(spark: SparkSession, out_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out_dir}/snapshots", TYPED_SCHEMA, "src")
+    return VersionedTable(spark, f"{out_dir}/snapshots", TYPED_SCHEMA, "src", ["ym"])
 
 
 def error_table(spark: SparkSession, out_dir: str) -> VersionedTable:
@@ -59,7 +59,8 @@ def _write_outputs(parsed: DataFrame, out_dir: str, source: Column, sources: Dat
     snapshots, errors = snapshot_table(spark, out_dir), error_table(spark, out_dir)
     with staged(parsed) as pages:
         places = P.typed_places(pages, source)
-        snapshots.replace(places.withColumn("ym", F.date_format("dt", "yyyyMM")).repartition("src", "ym"), names)
+        # Unlike a repartition, a rebalance may split a month that is too large for one task.
+        snapshots.replace(places.withColumn("ym", F.date_format("dt", "yyyyMM")).hint("rebalance", "src", "ym"), names)
         log = P.error_log(pages).select(F.coalesce("fname", "source").alias("fname"), "stage", "error", source.alias("src"))
         errors.replace(log, names)
     return snapshots.read(), errors.read()

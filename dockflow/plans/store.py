@@ -98,10 +98,11 @@ class VersionedTable:
 
     _made: dict[str, list[str]] = {}
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, part: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, part: str, within: Sequence[str] = ()):
         """``part`` names the column (text, not in ``schema``) that rows are
-        divided by when they are written."""
-        self.spark, self.path, self.schema, self.part = spark, path.rstrip("/"), schema, part
+        divided by when they are written; ``within`` names further ones, for
+        folders inside a part."""
+        self.spark, self.path, self.schema, self.part, self.within = spark, path.rstrip("/"), schema, part, within
 
     def _manifests(self) -> list[str]:
         fs, folder = hadoop_path(self.spark, f"{self.path}/_parts")
@@ -127,12 +128,13 @@ class VersionedTable:
         folders = [f"{self.path}/{there[p]}" for p in (there if parts is None else parts) if p in there]
         if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        # Parts lie in folders of different versions, which have no common root to find partitions from.
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*folders)
 
     def replace(self, rows: DataFrame, parts: Iterable[str]) -> None:
         """Replace ``parts`` by ``rows``; a part without rows is removed."""
         version = uuid4().hex
-        rows.write.partitionBy(self.part).parquet(f"{self.path}/{version}")
+        rows.write.partitionBy(self.part, *self.within).parquet(f"{self.path}/{version}")
         fs, folder = hadoop_path(self.spark, f"{self.path}/{version}")
         names = [f.getPath().getName() for f in fs.listStatus(folder) if f.isDirectory()]
         state = {p: f for p, f in self.parts().items() if p not in set(parts)}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dockflow import jobs
 from dockflow.operators import quality
-from dockflow.plans import refresh
+from dockflow.plans import ingest, refresh
 from dockflow.plans.store import VersionedTable
 
 from helpers import raw_rows
@@ -121,3 +121,12 @@ def test_hard_text_survives_the_csv_export(spark, tmp_path):
     assert {u: r.lat for u, r in back.items()} == {r.uid: r.lat for r in raw.collect()}
     assert back[1].dt == datetime(2024, 3, 1, 0, 1, 0, 123456) and back[1].bikes is None and back[1].bike_numbers == ["1", "2"]
     assert (back[0].month, back[1].month) == ("202404", "202403")
+
+
+def test_snapshots_lie_in_folders_by_month(spark, data_dir, tmp_path):
+    archives = spark.read.parquet(f"{data_dir}/sf0.001/day_archives.parquet")
+    rows, _ = ingest.ingest_archives(archives, str(tmp_path))
+    months = {r[0] for r in rows.select(F.date_format("dt", "yyyyMM")).distinct().collect()}
+    folders = {p.parent.name for p in tmp_path.glob("snapshots/*/src=*/ym=*/*.parquet")}
+    assert folders == {f"ym={m}" for m in months}
+    assert not list(tmp_path.glob("snapshots/*/src=*/*.parquet"))
