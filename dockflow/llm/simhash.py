@@ -119,15 +119,15 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", size: int = SHING
 def without_near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """One row of each group of near copies: the one with the smallest doc_id,
     among several that with the smallest hash of all its columns, null ids
-    last. Rows are told by id and hash; whole ones are moved once, at the end."""
-    hashed = F.xxhash64(*docs.columns)
-    prints = written(with_fingerprint(docs.select("doc_id", "text", hashed.alias("row")), size=size).select("doc_id", "row", "fingerprint"))
-    lead = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    last. Rows are told by 128 bits of hash; whole ones are moved once, as
+    the join and the search for equal rows deal them out by the same columns."""
+    keys = {"_key": F.xxhash64(*docs.columns), "_key2": F.xxhash64(F.lit(SEED), *docs.columns)}
+    hashed = docs.select("doc_id", "text", *(k.alias(n) for n, k in keys.items()))
+    prints = written(with_fingerprint(hashed, size=size).drop("text"))
+    lead = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *keys)
     kept = led_groups(prints, lead, max_distance).groupBy("component").agg(F.min("first").alias("first"))
-    kept = kept.select(F.col("first.doc_id").alias("_id"), F.col("first.row").alias("_hash"))
-    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col("doc_id").alias("_own"), hashed.alias("_hash"))
-    rows = rows.join(kept.withColumnRenamed("_hash", "_kept"), (F.col("_hash") == F.col("_kept")) & F.col("_own").eqNullSafe(F.col("_id")))
-    return rows.dropDuplicates(["_hash", "_own"]).select("_row.*")
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), *(k.alias(n) for n, k in keys.items()))
+    return rows.join(kept.select(*(f"first.{k}" for k in keys)), [*keys]).dropDuplicates([*keys]).select("_row.*")
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
