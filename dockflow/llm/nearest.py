@@ -1,10 +1,13 @@
 """Exact top-k search by inner product with two cover trees.
 
-Queries and candidates are dealt into blocks of bounded size. A task indexes
-its block of each in a cover tree and walks both trees together. The product
-of any two vectors below a pair of nodes is bounded by the nodes' centres and
-covering radii; a pair whose bound lies below the worst k-th score of its
-queries is skipped. Blocks are then merged by score.
+Vectors are dealt to the nearest of some centres, queries to fewer and larger
+cells than candidates. The product of any two vectors in a pair of cells is
+bounded by the cells' centres and covering radii. A pair of cells that can't
+reach the k-th score which another cell assures its queries is skipped before
+any vector is moved. The others meet in blocks of bounded size. A task indexes its block of each side in
+a cover tree and walks both trees together, skipping pairs of nodes by the same
+bounds and the worst k-th score of the node's queries so far. Blocks are then
+merged by score.
 
 Components are scaled to integers, so scores are exact and ties are real;
 they go to the smaller id.
@@ -24,19 +27,20 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dockflow.llm.stored import written
 from dockflow.session import ship_package
 
 NEIGHBOURS = 10
 SCALE = 1024
 QUERY_EVERY = 100
-#: Rows per block, on average.
+#: Rows per block, on average. Cells with more are dealt into several blocks.
 CANDIDATE_BLOCK, QUERY_BLOCK = 4096, 4096
-#: Nodes of either tree with more points are split, if that helps. Few queries share a worst score.
-LEAF, QUERY_LEAF = 64, 16
+#: Centres that vectors are dealt to, at most.
+CENTRES = 1024
+#: Nodes of either tree with more points are split. Few queries share a worst score.
+LEAF, QUERY_LEAF = 256, 16
 #: Children of a tree node, at most.
 FANOUT = 16
-#: Children must bring the mean distance to a centre below this share.
-LEAST_GAIN = 0.75
 _NONE = np.iinfo(np.int64).min
 
 
@@ -51,25 +55,22 @@ class Node:
 
 
 def cover_tree(points: np.ndarray, leaf: int = LEAF) -> Node:
-    """A tree over all points. A node's children are centred on points far
-    from each other, chosen one by one until they cover the node at half its
-    radius or ``FANOUT`` are found; each point goes to its nearest centre.
-    Where that brings points little nearer to a centre, as with vectors that
-    form no clusters, nothing could be pruned, and the node stays a leaf."""
+    """A tree over all points. A node's children are centred on points that
+    earlier ones don't cover at half the node's radius, until all are covered or
+    there are enough for leaves half full; each point goes to its nearest centre."""
 
     def build(centre: int, rows: np.ndarray) -> Node:
         far = np.linalg.norm(points[rows] - points[centre], axis=1)
         node = Node(centre, float(far.max(initial=0)), rows, [])
         if len(rows) <= leaf or node.radius == 0:
             return node
-        centres, nearest, owner, spread = [centre], far, np.zeros(len(rows), int), far.mean()
-        while len(centres) < FANOUT and nearest.max() > node.radius / 2:
-            centres.append(int(rows[nearest.argmax()]))
+        centres, nearest, owner = [centre], far, np.zeros(len(rows), int)
+        most = min(FANOUT, 2 * -(-len(rows) // leaf))
+        while len(centres) < most and nearest.max() > node.radius / 2:
+            centres.append(int(rows[(nearest > node.radius / 2).argmax()]))
             far = np.linalg.norm(points[rows] - points[centres[-1]], axis=1)
             closer = far < nearest
             owner[closer], nearest = len(centres) - 1, np.minimum(far, nearest)
-        if nearest.mean() > LEAST_GAIN * spread:
-            return node
         node.children = [build(c, rows[owner == i]) for i, c in enumerate(centres) if (owner == i).any()]
         return node
 
@@ -90,40 +91,56 @@ class DualSearch:
         self.compared = 0
         if len(queries) and len(points):
             top, other = cover_tree(queries.astype(float), QUERY_LEAF), cover_tree(points.astype(float))
-            self.visit(top, other, self.bound(top, other))
-
-    def bound(self, q: Node, p: Node) -> float:
-        """No product of a query below ``q`` and a point below ``p`` is larger."""
-        centres = float(self.queries[q.centre] @ self.points[p.centre])
-        bound = centres + q.radius * self.norms[1][p.centre] + p.radius * self.norms[0][q.centre] + q.radius * p.radius
-        return bound + 1e-9 * abs(bound) + 1e-6
-
-    def visit(self, q: Node, p: Node, bound: float) -> None:
-        if bound < self.scores[q.rows, -1].min():
-            return
-        if not q.children and not p.children:
-            self.compare(q.rows, p.rows)
-            return
-        if q.children and (not p.children or q.radius > p.radius):
+            self.visit(top, [other])
+
+    def within_reach(self, q: Node, nodes: list[Node]) -> list[Node]:
+        """The nodes, likeliest first, that may hold a product as large as the
+        worst k-th score below ``q``."""
+        centres, radii = [n.centre for n in nodes], np.array([n.radius for n in nodes])
+        bounds = (self.points[centres] @ self.queries[q.centre]).astype(float)
+        bounds += q.radius * self.norms[1][centres] + radii * self.norms[0][q.centre] + q.radius * radii
+        bounds += 1e-9 * np.abs(bounds) + 1e-6
+        worst = self.scores[q.rows, -1].min()
+        return [nodes[i] for i in np.argsort(-bounds, kind="stable") if bounds[i] >= worst]
+
+    def visit(self, q: Node, nodes: list[Node]) -> None:
+        """Search ``nodes`` for the queries below ``q``. Wide nodes are opened on
+        the way down; a leaf of queries takes the likeliest nodes first, and
+        twice as many each time, as its worst score settles early."""
+        if q.children:
+            nodes = self.within_reach(q, nodes)
+            nodes = [c for n in nodes for c in (n.children if n.radius > q.radius and n.children else [n])]
             for child in q.children:
-                self.visit(child, p, self.bound(child, p))
-        else:
-            for value, _, child in sorted(((self.bound(q, c), -i, c) for i, c in enumerate(p.children)), reverse=True, key=lambda x: x[:2]):
-                self.visit(q, child, value)
+                self.visit(child, nodes)
+            return
+        step = 1
+        while nodes := self.within_reach(q, nodes):
+            near, nodes = nodes[:step], nodes[step:]
+            leaves = [n.rows for n in near if not n.children]
+            nodes += [c for n in near for c in n.children]
+            if leaves:
+                self.compare(q.rows, np.concatenate(leaves))
+            step *= 2
 
     def compare(self, some: np.ndarray, rows: np.ndarray) -> None:
-        """Score all pairs of two leaves and keep each query's best."""
+        """Score all pairs of two groups and keep each query's best."""
         self.compared += len(some) * len(rows)
-        scores = self.queries[some] @ self.points[rows].T
-        changed = np.flatnonzero(scores.max(axis=1) >= self.scores[some, -1])
-        if not len(changed):
+        scores = (self.queries[some] @ self.points[rows].T).astype(np.int64)
+        scores[self.ids[rows] == self.query_ids[some][:, None]] = _NONE
+        least = np.maximum(self.scores[some, -1], _NONE + 1)
+        if len(rows) > self.k:
+            least = np.maximum(least, np.partition(scores, -self.k, axis=1)[:, -self.k])
+        query, other = np.nonzero(scores >= least[:, None])
+        if not len(query):
             return
-        some, scores = some[changed], scores[changed].astype(np.int64)
-        ids = np.broadcast_to(self.ids[rows], scores.shape)
-        scores[ids == self.query_ids[some][:, None]] = _NONE
-        scores, ids = np.hstack([self.scores[some], scores]), np.hstack([self.found[some], ids])
-        best = np.lexsort((ids, -np.maximum(scores, _NONE + 1)), axis=1)[:, :self.k]
-        self.scores[some], self.found[some] = np.take_along_axis(scores, best, 1), np.take_along_axis(ids, best, 1)
+        # The best so far and the new ones in one order; each query has k or more.
+        owner = np.concatenate([np.repeat(np.arange(len(some)), self.k), query])
+        ids = np.concatenate([self.found[some].ravel(), self.ids[rows][other]])
+        found = np.concatenate([self.scores[some].ravel(), scores[query, other]])
+        order = np.lexsort((ids, -np.maximum(found, _NONE + 1), owner))
+        starts = np.searchsorted(owner[order], np.arange(len(some)))
+        best = order[starts[:, None] + np.arange(self.k)]
+        self.scores[some], self.found[some] = found[best], ids[best]
 
 
 def scaled(vector: str, scale: int = SCALE) -> Column:
@@ -133,21 +150,83 @@ def scaled(vector: str, scale: int = SCALE) -> Column:
     return F.when(~F.coalesce(odd, F.lit(True)), F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long")))
 
 
+class Cells:
+    """Centres for vectors of each length; a length without any has the origin."""
+
+    def __init__(self, centres: list[list[int]], cells: int, query_cells: int):
+        self.shares = cells, query_cells
+        self.by_width: dict[int, np.ndarray] = {}
+        for width in {len(c) for c in centres}:
+            self.by_width[width] = np.unique(np.array([c for c in centres if len(c) == width], float).reshape(-1, width), axis=0)
+
+    def centres(self, width: int, side: int) -> np.ndarray:
+        """Centres for candidates (side 0) or queries (side 1)."""
+        return self.by_width.get(width, np.zeros((1, width)))[:self.shares[side]]
+
+    def nearest(self, vectors: pd.Series, side: int) -> pd.DataFrame:
+        """Each vector's cell and its distance from the centre."""
+        widths = vectors.map(len).to_numpy()
+        cell, far = np.zeros(len(vectors), np.int32), np.zeros(len(vectors))
+        for width in np.unique(widths):
+            own, centres = widths == width, self.centres(width, side)
+            points = np.array(vectors[own].tolist(), float).reshape(-1, width)
+            cell[own] = best = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+            far[own] = np.linalg.norm(points - centres[best], axis=1)
+        return pd.DataFrame({"cell": cell, "far": far})
+
+    def meeting(self, candidates: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
+        """``width, cell, parts, query_cell, query_parts`` of all pairs of cells
+        that may hold one of the ``k`` best, given each cell's ``width, cell,
+        count, radius``."""
+        found = []
+        for width, asked in queries.groupby("width"):
+            others = candidates[candidates["width"] == width]
+            p, q = (self.centres(width, side)[x["cell"]] for side, x in enumerate((others, asked)))
+            reach, other_reach = asked["radius"].to_numpy()[:, None], others["radius"].to_numpy()
+            middle = q @ p.T
+            slack = reach * np.linalg.norm(p, axis=1) + other_reach * np.linalg.norm(q, axis=1)[:, None] + reach * other_reach
+            slack += 1e-9 * (np.abs(middle) + slack) + 1e-6
+            full = others["count"].to_numpy() > k  # a query isn't its own neighbour
+            assured = np.where(full, middle - slack, -np.inf).max(axis=1)
+            at, other = np.nonzero(middle + slack >= assured[:, None])
+            parts = (1 + (x["count"].to_numpy() - 1) // size for x, size in ((others, CANDIDATE_BLOCK), (asked, QUERY_BLOCK)))
+            own_parts, query_parts = parts
+            found.append(pd.DataFrame({
+                "width": width, "cell": others["cell"].to_numpy()[other], "parts": own_parts[other],
+                "query_cell": asked["cell"].to_numpy()[at], "query_parts": query_parts[at],
+            }))
+        return pd.concat(found)
+
+
 def top_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` best candidates of every
     query. ``vectors`` has ``vec_id`` and ``embedding``; all its rows are
     candidates."""
-    rows = vectors.select("vec_id", scaled("embedding").alias("v"), is_query.alias("_query")).filter("v IS NOT NULL AND vec_id IS NOT NULL")
-    count = rows.agg(F.count("*").alias("rows"), F.count_if("_query").alias("queries")).first()
-    blocks, query_blocks = 1 + count["rows"] // CANDIDATE_BLOCK, 1 + count["queries"] // QUERY_BLOCK
-
-    def dealt(df: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int, queries: bool) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other)
-        place = F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int").alias(own)
-        return df.select("vec_id", "v", F.lit(queries).alias("asks"), F.size("v").alias("width"), place, every)
-
-    points = dealt(rows, "block", blocks, "query_block", query_blocks, False)
-    asked = dealt(rows.filter("_query"), "query_block", query_blocks, "block", blocks, True)
+    rows = vectors.select("vec_id", scaled("embedding").alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks")).filter("v IS NOT NULL AND vec_id IS NOT NULL")
+    count = rows.agg(F.count("*").alias("rows"), F.count_if("asks").alias("queries")).first()
+    if not count["queries"]:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    cells, query_cells = (min(CENTRES, 1 + n // size) for n, size in ((count["rows"], CANDIDATE_BLOCK), (count["queries"], QUERY_BLOCK)))
+    layout = Cells([r.v for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").select("v").limit(cells).collect()], cells, query_cells)
+
+    def dealt(df: DataFrame, side: int) -> DataFrame:
+        @F.pandas_udf("cell int, far double")
+        def nearest(v: pd.Series) -> pd.DataFrame:
+            return layout.nearest(v, side)
+
+        return written(df.select("vec_id", "v", F.size("v").alias("width"), nearest("v").alias("_at")).select("vec_id", "v", "width", "_at.*"))
+
+    points, asked = dealt(rows, 0), dealt(rows.filter("asks"), 1)
+    # At most one row per centre and vector length each.
+    sizes = [x.groupBy("width", "cell").agg(F.count("*").alias("count"), F.max("far").alias("radius")).toPandas() for x in (points, asked)]
+    pairs = vectors.sparkSession.createDataFrame(layout.meeting(*sizes, k), "width int, cell int, parts int, query_cell int, query_parts int")
+
+    def blocks(df: DataFrame, own: str, parts: str, other: str, other_parts: str, queries: bool) -> DataFrame:
+        """Copies of each vector for all blocks of the cells that its own meets."""
+        df = df.withColumnRenamed("cell", own).join(F.broadcast(pairs), ["width", own])
+        every = F.explode(F.sequence(F.lit(0), F.col(other_parts) - 1)).alias(f"{other}_part")
+        place = F.pmod(F.xxhash64("vec_id"), F.col(parts)).cast("int").alias(f"{own}_part")
+        return df.select("vec_id", "v", F.lit(queries).alias("asks"), "width", own, other, place, every)
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         sides = []
@@ -159,8 +238,8 @@ def top_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) ->
         good = found.scores > _NONE
         return pd.DataFrame({"query_id": np.repeat(sides[0], good.sum(axis=1)), "vec_id": found.found[good], "score": found.scores[good]})
 
-    groups = points.unionByName(asked).groupBy("block", "query_block", "width")
-    best = groups.applyInPandas(search, "query_id long, vec_id long, score long")
+    meet = blocks(points, "cell", "parts", "query_cell", "query_parts", False).unionByName(blocks(asked, "query_cell", "query_parts", "cell", "parts", True))
+    best = meet.groupBy("width", "cell", "cell_part", "query_cell", "query_cell_part").applyInPandas(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from dockflow.llm import nearest
@@ -41,6 +42,19 @@ def test_tree_covers_its_points_and_prunes():
     assert search.compared < 200 * 4000 / 4
 
 
+def test_cells_out_of_reach_never_meet():
+    rng = np.random.default_rng(6)
+    groups = np.eye(4) * 1000
+    points = np.concatenate([g + rng.normal(size=(50, 4)) for g in groups]).round()
+    layout = nearest.Cells([g.tolist() for g in groups], 4, 4)
+    at = layout.nearest(pd.Series(list(points)), 0)
+    sizes = at.groupby("cell")["far"].agg(["count", "max"]).reset_index().set_axis(["cell", "count", "radius"], axis=1).assign(width=4)
+    pairs = layout.meeting(sizes, sizes, 10)
+    assert sorted(zip(pairs["cell"], pairs["query_cell"])) == [(i, i) for i in range(4)]
+    # With fewer than k others in its own cell, a query must look everywhere.
+    assert len(layout.meeting(sizes.assign(count=10), sizes, 10)) == 16
+
+
 def test_large_components_stay_exact():
     points = np.array([[2**29 + 1, 3], [2**29, 5], [7, 2**29]])
     search = nearest.DualSearch(np.array([0]), points[:1], np.arange(3), points, k=2)
