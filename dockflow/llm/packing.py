@@ -32,7 +32,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from dockflow.llm.running import hash_part, running_total
 from dockflow.llm.stored import written
-from dockflow.session import ship_package
+from dockflow.session import ship_package, sized_broadcast
 
 SEQUENCE = 4096
 END_ID = 1
@@ -236,23 +236,39 @@ def plan_sequences(histogram: np.ndarray) -> Plan:
     return plan
 
 
+def runs_by_stretch(plan: Plan) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The plan's runs, found by length and stretch of ranks, and the ``wide``
+    of a length's stretches. Stretches are as wide as the length's runs on
+    average, so that all lie in at most twice as many rows as there are runs."""
+    runs = pd.DataFrame(plan.runs, columns=["length", "first", "count", "sequence", "offset"], dtype="int64")
+    wide = runs.groupby("length")["count"].mean().apply(np.ceil).astype("int64").rename("wide").reset_index()
+    runs = runs[runs["count"] > 0].merge(wide, on="length")
+    begin = runs["first"] // runs["wide"]
+    parts = (runs["first"] + runs["count"] - 1) // runs["wide"] - begin + 1
+    spread = runs.loc[runs.index.repeat(parts)]
+    stretch = begin.loc[spread.index] + spread.groupby(level=0).cumcount()
+    return spread.assign(stretch=stretch)[["length", "stretch", "first", "count", "sequence", "offset"]], wide
+
+
 def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of a given ``length``.
 
     Ranks within a length are counted in parts, so a length that very many
-    pieces share is spread over tasks. ``pieces`` is read twice and should be
-    a stored table.
+    pieces share is spread over tasks. A piece is compared only with the runs in
+    its stretch of ranks. ``pieces`` is read twice and should be a stored table.
     """
     spark = pieces.sparkSession
     histogram = np.zeros(size + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():  # at most ``size`` rows
         histogram[length] = count
-    runs = pd.DataFrame(plan_sequences(histogram).runs, columns=["_length", "_rank", "_count", "_sequence", "offset"], dtype="int64")
-    table = F.broadcast(spark.createDataFrame(runs, "_length long, _rank long, _count long, _sequence long, offset long"))
+    runs, wide = runs_by_stretch(plan_sequences(histogram))
+    table = sized_broadcast(spark.createDataFrame(runs, "_length long, _stretch long, _first long, _count long, _sequence long, offset long"))
+    widths = F.broadcast(spark.createDataFrame(wide, "_of long, _wide long"))  # a row per length
     dealt = pieces.withColumns({"_hash": F.xxhash64("doc_id", "piece"), "_one": F.lit(1)}).withColumn("_part", hash_part(F.col("_hash")))
     ranked = running_total(dealt, "_one", ["_hash", "doc_id", "piece"], "_part", ["length"], "_nth")
-    nth = F.col("_nth") - 1 - F.col("_rank")
-    placed = ranked.join(table, (F.col("length") == F.col("_length")) & (nth >= 0) & (nth < F.col("_count")))
+    ranked = ranked.join(widths, F.col("length") == F.col("_of")).withColumn("_at", F.expr("(_nth - 1) div _wide"))
+    nth = F.col("_nth") - 1 - F.col("_first")
+    placed = ranked.join(table, (F.col("length") == F.col("_length")) & (F.col("_at") == F.col("_stretch")) & (nth >= 0) & (nth < F.col("_count")))
     return placed.select(*pieces.columns, (F.col("_sequence") + nth).alias("sequence_id"), "offset")
 
 

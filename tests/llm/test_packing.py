@@ -53,6 +53,19 @@ def test_few_sequences_are_used(spark, kind):
     assert check_packing(rows, 4096) <= alone.sequences * 1.005 + 1
 
 
+def test_every_rank_lies_in_one_run_of_its_stretch():
+    plan = packing.plan_sequences(np.bincount(np.minimum(4096, np.random.default_rng(8).lognormal(6, 1.2, 50_000).astype(int) + 1), minlength=4097))
+    runs, wide = packing.runs_by_stretch(plan)
+    assert len(runs) <= 2 * len(plan.runs)
+    wide = dict(zip(wide["length"], wide["wide"]))
+    listed = {key: own for key, own in runs.groupby(["length", "stretch"])}
+    for length, first, count, sequence, offset in plan.runs[::50]:
+        for rank in {first, first + count // 2, first + count - 1}:
+            own = listed[length, rank // wide[length]]
+            own = own[(own["first"] <= rank) & (rank < own["first"] + own["count"])]
+            assert own[["first", "count", "sequence", "offset"]].to_numpy().tolist() == [[first, count, sequence, offset]]
+
+
 def test_repeats_fit_the_histogram():
     parts = packing.patterns(12)
     assert (parts.sum(axis=1) == 12).all() and len({tuple(p) for p in parts}) == len(parts) == 19
