@@ -53,7 +53,7 @@ def field_paths(record: Column) -> Column:
 
 def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
     """Add ``fingerprint`` and ``turns``, an array of ``role, text``."""
-    df = records.withColumn("v", F.try_parse_json(record))
+    df = records.select(F.struct("*").alias("_row"), F.try_parse_json(record).alias("v"))
     df = df.withColumn("fingerprint", F.xxhash64(field_paths(F.col("v"))))
     turns = F.lit(None).cast(_TURNS)
     for paths, sql in LAYOUTS.items():
@@ -66,7 +66,41 @@ def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
         role = F.coalesce(F.element_at(known, turn["role"]), turn["role"], F.lit(""))
         return F.struct(role.alias("role"), F.coalesce(turn["text"], F.lit("")).alias("text"))
 
-    return df.withColumn("turns", F.transform(turns, clean)).drop("v")
+    kept = (F.col("_row")[c].alias(c) for c in records.columns if c not in ("fingerprint", "turns"))
+    return df.withColumn("turns", F.transform(turns, clean)).select(*kept, "fingerprint", "turns")
+
+
+def conversation_records(rows: DataFrame) -> DataFrame:
+    """``conv_id, record``: a JSON record for each conversation of a table with
+    one row per turn (``conv_id, turn, role, text``).
+
+    Turns are in order, those without a number last, ties by role and text. A
+    null role or text is empty. A conversation gets the simplest layout that
+    holds its turns; where two do, the parity of its id decides, so that tables
+    mix layouts as collected data sets do."""
+    empty = F.lit("")
+    turn = F.struct(F.col("turn").isNull().alias("last"), "turn", F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text"))
+    talks = rows.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("t"))
+    roles = F.array_join(F.transform("t", lambda x: x["role"]), ",")
+
+    def record(**fields: Column) -> Column:
+        return F.to_json(F.struct(*(v.alias(k) for k, v in fields.items())))
+
+    def said(i: int) -> Column:
+        return F.get("t", F.lit(i))["text"]
+
+    other_names = F.create_map(*map(F.lit, ("user", "human", "assistant", "gpt")))
+    messages = F.transform("t", lambda x: F.struct(x["role"].alias("role"), x["text"].alias("content")))
+    renamed = F.transform("t", lambda x: F.struct(F.coalesce(F.element_at(other_names, x["role"]), x["role"]).alias("from"), x["text"].alias("value")))
+    even = F.col("conv_id") % 2 == 0
+    json = (
+        F.when((roles == "user,assistant") & even, record(instruction=said(0), output=said(1)))
+        .when(roles == "user,assistant", record(prompt=said(0), completion=said(1)))
+        .when(roles == "system,user,assistant", record(system=said(0), prompt=said(1), completion=said(2)))
+        .when(even, record(messages=messages))
+        .otherwise(record(conversations=renamed))
+    )
+    return talks.select("conv_id", json.alias("record"))
 
 
 def escape(text: Column) -> Column:
@@ -130,3 +164,8 @@ def conversation_digests(records: DataFrame) -> DataFrame:
         F.sha2(F.col("_learnt").cast("binary"), 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def formatted_conversations(rows: DataFrame) -> DataFrame:
+    """Format the conversations of a table with one row per turn."""
+    return conversation_digests(conversation_records(rows))

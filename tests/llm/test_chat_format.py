@@ -1,5 +1,7 @@
 import hashlib
 import json
+import os
+from collections import defaultdict
 
 import pytest
 
@@ -35,6 +37,7 @@ def test_layouts_are_recognised_and_read_back(spark, cases):
     done = chat_format.format_turns(chat_format.canonical_turns(table))
     back = done.select("conv_id", "formatted", chat_format.read_turns("formatted").alias("t"), chat_format.learnt_text("formatted", "loss_mask").alias("learnt")).collect()
     assert len(back) == len(rows) + 2
+    assert {r.v for r in done.select("v").collect()} == {"extra"}
     for r in back:
         expected = cases[r.conv_id][1] if r.conv_id in cases else None
         assert (r.t and [tuple(x) for x in r.t]) == expected
@@ -49,3 +52,41 @@ def test_digests(spark, cases):
     assert (row.n_turns, row.turns_sha256) == (3, hashlib.sha256(said.encode()).hexdigest())
     assert (row.loss_chars, row.loss_sha256) == (len(HARD[0]), hashlib.sha256(HARD[0].encode()).hexdigest())
     assert chat_format.conversation_digests(table.limit(0)).count() == 0
+
+
+def digests_in_python(talks):
+    """The expected digests of ``{conv_id: [(turn, role, text)]}``."""
+    out = {}
+    for conv, rows in talks.items():
+        done = [(r or "", t or "") for _, r, t in sorted(rows, key=lambda x: (x[0] is None, x[0] or 0, x[1] or "", x[2] or ""))]
+        said, learnt = "".join(f"{r}\n{t}\n" for r, t in done), "".join(t for r, t in done if r == "assistant")
+        out[conv] = (len(done), hashlib.sha256(said.encode()).hexdigest(), len(learnt), hashlib.sha256(learnt.encode()).hexdigest())
+    return out
+
+
+def check_tables(table):
+    talks = defaultdict(list)
+    for r in table.collect():
+        talks[r.conv_id].append((r.turn, r.role, r.text))
+    rows = chat_format.formatted_conversations(table).collect()
+    assert len(rows) == len(talks)
+    assert {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for r in rows} == digests_in_python(talks)
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_stored_conversations_match_plain_python(spark, size):
+    path = f"{os.environ['TEST_DATA_DIR']}/{size}/conversations.parquet"
+    if not os.path.exists(path):
+        pytest.skip("no such table")
+    check_tables(spark.read.parquet(path))
+
+
+def test_turns_with_gaps_match_plain_python(spark):
+    rows = [
+        (1, 1, "assistant", HARD[0]), (1, 0, "user", HARD[1]),
+        (2, 0, "user", None), (2, 1, "assistant", None), (2, 1, "assistant", None),
+        (3, None, "user", "last"), (3, 5, None, "no role"), (3, 5, "assistant", HARD[5]),
+        (4, 0, "system", "s"), (4, 1, "user", ""), (4, 2, "assistant", HARD[6]),
+        (None, 0, "user", "no id"), (None, 1, "assistant", "same"),
+    ]
+    check_tables(spark.createDataFrame([(*r, "x") for r in rows], "conv_id long, turn int, role string, text string, record string"))
