@@ -177,6 +177,11 @@ def rental_quantiles(spark, tables):
     return rentals.rental_quantiles(hourly_rentals(spark, tables))
 
 
+def lost_rentals(spark, tables):
+    """Rentals missed while places stood empty, by weekday and hour."""
+    return rentals.lost_rentals(_snap(spark, tables))
+
+
 def hourly_availability(spark, tables, recompute=False):
     """Hourly availability, stored and reused."""
     raw = _raw(spark, tables)
@@ -362,6 +367,13 @@ def recommendation_summary(spark, tables):
     return recommend.recommendation_summary(recommender(spark, tables).flagged_station_days())
 
 
+def recommendation_check(spark, tables, **thresholds):
+    """Whether station-days picked for more bikes really ran empty more often.
+    Thresholds: ``count_thresholds``, ``pct_threshold``."""
+    flagged = recommender(spark, tables).flagged_station_days()
+    return recommend.recommendation_check(flagged, empty_station_crawls(spark, tables), **thresholds)
+
+
 def predictions_with_fallback(spark, tables):
     """Every test hour predicted, also at stations without training rows."""
     run = recommender(spark, tables)
@@ -560,6 +572,12 @@ def current_station_status(spark, tables):
     return streaming.current_station_status(_snapshot_stream(spark, tables), out)
 
 
+def empty_station_alerts(spark, tables, minutes=30):
+    """Alerts for stations that stand empty, kept up to date as rows arrive."""
+    out = job_dir(spark, "empty_station_alerts", tables, str(minutes))
+    return streaming.empty_station_alerts(_snapshot_stream(spark, tables), out, minutes)
+
+
 def stream_ingest_pages(spark, tables):
     configure(spark)
     out = job_dir(spark, "stream_ingest_pages", tables)

@@ -12,6 +12,8 @@ from dockflow.functions.columns import signed_ratio
 PREDICTION_COLUMNS = ("rent_count", "global_prediction", "local_prediction")
 DEFAULT_COUNT_THRESHOLD = 25.0
 DEFAULT_PCT_THRESHOLD = 0.3
+#: Numbers of missing bikes at which recommendations are checked.
+CHECKED_THRESHOLDS = (0, 5, 10, 15, 20, 25)
 
 
 def daily_predictions(hourly: DataFrame, columns: Sequence[str] = PREDICTION_COLUMNS) -> DataFrame:
@@ -71,6 +73,32 @@ def recommendation_summary(flagged: DataFrame) -> DataFrame:
     )
 
 
+def recommendation_check(
+    flagged: DataFrame,
+    stock: DataFrame,
+    count_thresholds: Sequence[int] = CHECKED_THRESHOLDS,
+    pct_threshold: float = DEFAULT_PCT_THRESHOLD,
+) -> DataFrame:
+    """Whether station-days picked for more bikes ran empty more often than the
+    others, at several thresholds of missing bikes.
+
+    ``stock`` has ``crawls`` and ``empty_crawls`` per station and day; days
+    that it lacks are left out. Every threshold gives two rows, also where
+    nothing is picked. All are counted in one aggregation.
+    """
+    days = flagged.join(stock.select("uid", "D", "crawls", "empty_crawls"), ["uid", "D"])
+    missing = F.round("unmet_demand", 6)
+    groups = []
+    for threshold in count_thresholds:
+        picked = F.coalesce((missing > threshold) & (F.col("pct") > pct_threshold), F.lit(False))
+        for value, inside in ((True, picked), (False, ~picked)):
+            share = F.try_divide(F.sum(F.when(inside, F.col("empty_crawls"))), F.sum(F.when(inside, F.col("crawls"))))
+            groups.append(F.struct(
+                F.lit(threshold).alias("threshold"), F.lit(value).alias("picked"), F.count_if(inside).alias("station_days"), share.alias("empty_share")
+            ))
+    return days.agg(F.array(*groups).alias("groups")).select(F.inline("groups"))
+
+
 def station_day_series(hourly: DataFrame, uid: int, day: str) -> DataFrame:
     """One station's hourly actual and predicted rentals for one day, by hour."""
     return (

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockflow.functions.columns import hour_start, lists_no_bikes
-from dockflow.operators.positions import NOT_DOCKED, is_rental, listed_positions
+from dockflow.functions.columns import hour_start, lists_no_bikes, lists_valid_bike
+from dockflow.operators.positions import NOT_DOCKED, is_rental, listed_positions, materialized_clock
 
 
 def hourly_rentals(snap: DataFrame, scope: str = "month") -> DataFrame:
@@ -66,3 +66,29 @@ def daily_top_stations(hourly: DataFrame, k: int = 5) -> DataFrame:
     return daily.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
         "D", "rank", "uid", "rent_count"
     )
+
+
+def lost_rentals(snap: DataFrame) -> DataFrame:
+    """Rentals that each place missed while it stood empty, by weekday (Monday
+    0) and hour: its rentals per hour with bikes, times its hours without.
+
+    A crawl's state lasts until the next crawl of the month. A place that
+    lists only junk tokens is neither stocked nor empty. Times are summed as
+    whole microseconds, so the result doesn't depend on the order of rows.
+    """
+    clock = materialized_clock(snap)
+    crawls = snap.groupBy("uid", "dt").agg(
+        F.bool_or(lists_valid_bike("bike_numbers")).alias("stocked"), F.bool_or(lists_no_bikes("bike_numbers")).alias("none")
+    )
+    lasts = F.coalesce(F.unix_micros(F.col("next_dt").cast("timestamp")) - F.unix_micros(F.col("dt").cast("timestamp")), F.lit(0))
+    when = ["uid", F.weekday("dt").alias("dayofweek"), F.hour("dt").alias("hour")]
+    zero, one = (F.lit(n).cast("bigint") for n in (0, 1))
+    states = crawls.filter("stocked OR none").join(clock, "dt").select(
+        *when, F.when(F.col("stocked"), lasts).otherwise(zero).alias("with"), F.when(F.col("stocked"), zero).otherwise(lasts).alias("without"), zero.alias("rented")
+    )
+    rented = listed_positions(snap, clock=clock).filter(is_rental()).select(*when, zero.alias("with"), zero.alias("without"), one.alias("rented"))
+    sums = states.unionByName(rented).groupBy("uid", "dayofweek", "hour").agg(
+        (F.sum("with") / 3.6e9).alias("stocked_hours"), (F.sum("without") / 3.6e9).alias("empty_hours"), F.sum("rented").alias("rentals")
+    )
+    lost = F.when(F.col("stocked_hours") > 0, F.col("rentals") / F.col("stocked_hours") * F.col("empty_hours"))
+    return sums.withColumn("lost_rentals", lost)

@@ -8,6 +8,7 @@ missing text.
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,6 +54,25 @@ def station_stock(raw: DataFrame) -> DataFrame:
     return raw.filter(F.col("place_type") == STATION).groupBy("uid", "dt").agg(F.min(none).alias("empty"))
 
 
+def state_changes(stock: DataFrame, *within: str) -> DataFrame:
+    """The crawls of :func:`station_stock` at which a station ran empty or had
+    bikes again, and its first one (of each value of ``within``)."""
+    before = F.lag("empty").over(Window.partitionBy("uid", *within).orderBy("dt"))
+    return stock.withColumn("_before", before).filter(~F.col("empty").eqNullSafe(F.col("_before"))).drop("_before")
+
+
+def empty_spells(stock: DataFrame, latest: datetime, minutes: float = 30) -> DataFrame:
+    """``uid, empty_since, bikes_back`` of every spell without bikes that
+    lasted so long. One that has not ended lasts until ``latest``.
+
+    ``stock`` may leave out crawls at which nothing changed.
+    """
+    back = F.lead("dt").over(Window.partitionBy("uid").orderBy("dt"))
+    spells = state_changes(stock).withColumn("bikes_back", back).filter("empty")
+    until, since = (F.unix_micros(c.cast("timestamp")) for c in (F.coalesce("bikes_back", F.lit(latest)), F.col("dt")))
+    return spells.filter(until - since >= minutes * 60e6).select("uid", F.col("dt").alias("empty_since"), "bikes_back")
+
+
 def time_to_empty(raw: DataFrame) -> DataFrame:
     """How long a station's stock lasts from each hour of day: Kaplan-Meier
     estimates per ``uid, hour``.

@@ -76,12 +76,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Stored tables, stream checkpoints and lineage cuts all live below it, so
     they survive the loss of any executor. Where neither the setting nor the
-    context names one, a folder on Hadoop's default file system is used, which every
-    executor of a cluster can reach.
+    context names one, a folder on Hadoop's default file system is used; if
+    that is the local disk, only a local session may go on.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         fs, path = hadoop_path(spark, f"/tmp/dockflow/{spark.sparkContext.applicationId}", default_fs=True)
+        if fs.getUri().getScheme() == "file" and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that every executor can reach")
         root = fs.makeQualified(path).toString()
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from dockflow import jobs
 from dockflow.operators import recommend
 
 
@@ -60,3 +61,34 @@ def test_station_quality_and_hour_profile_by_hand(spark):
     assert profile == {(1, 0, 7): (2, 0.5), (1, 0, 8): (1, -1.0), (2, 1, 7): (1, -0.5)}
     report = {(r.grain, r.model): r.value for r in recommend.quality_report(test.limit(0), test, "mean_absolute_error").collect()}
     assert report["hourly", "global"] == 1.0 and report["hourly", "local"] == 0.125
+
+
+def _checked(flagged, stock):
+    """The check in plain Python."""
+    crawls = {(r.uid, r.D): r for r in stock}
+    out = {}
+    for threshold in recommend.CHECKED_THRESHOLDS:
+        for picked in (True, False):
+            days = [crawls[r.uid, r.D] for r in flagged if (r.uid, r.D) in crawls
+                    and (round(r.unmet_demand, 6) > threshold and r.pct is not None and r.pct > 0.3) == picked]
+            share = sum(d.empty_crawls for d in days) / sum(d.crawls for d in days) if days else None
+            out[threshold, picked] = (len(days), share)
+    return out
+
+
+def test_recommendations_are_checked_against_stock(spark):
+    inf = float("inf")
+    days = [(1, 30.0, 0.5), (2, 25.0, 0.5), (3, 25.0000000001, 0.5), (4, 12.0, inf), (5, 40.0, 0.3), (6, 3.0, None), (7, 99.0, 0.9)]
+    flagged = spark.createDataFrame([(u, "2024-04-10", m, p) for u, m, p in days], "uid long, D string, unmet_demand double, pct double")
+    stock = spark.createDataFrame([(u, "2024-04-10", 144, 10 * u) for u in range(1, 7)], "uid long, D string, crawls long, empty_crawls long")
+    got = {(r.threshold, r.picked): (r.station_days, r.empty_share) for r in recommend.recommendation_check(flagged, stock).collect()}
+    assert got == _checked(flagged.collect(), stock.collect())
+    assert got[25, True] == (1, 10 / 144) and got[10, True] == (4, 100 / 576)
+    none = recommend.recommendation_check(flagged.limit(0), stock).collect()
+    assert len(none) == 12 and {(r.station_days, r.empty_share) for r in none} == {(0, None)}
+
+
+def test_check_over_the_tables(spark, data_dir):
+    tables = f"{data_dir}/sf0.01"
+    got = {(r.threshold, r.picked): (r.station_days, r.empty_share) for r in jobs.recommendation_check(spark, tables).collect()}
+    assert got == _checked(jobs.flagged_station_days(spark, tables).collect(), jobs.empty_station_crawls(spark, tables).collect())

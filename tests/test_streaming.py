@@ -4,11 +4,13 @@ import tempfile
 from datetime import datetime, timedelta
 
 from dockflow.operators import quality, rentals
+from dockflow.operators.oracles import oracle_queries
 from dockflow.plans import refresh
 from dockflow.sources.snapshots import typed_snapshots
+from dockflow.streaming import alerts
 from dockflow.streaming import jobs as streaming
 
-from helpers import RAW_SCHEMA, multiset, raw_rows
+from helpers import RAW_SCHEMA, duck, multiset, raw_rows, same_rows
 
 
 def _rows():
@@ -113,3 +115,49 @@ def test_hourly_rentals_stream_of_shuffled_export(spark, data_dir):
     got = streaming.stream_hourly_rentals(stream, tempfile.mkdtemp(prefix="shuffled-out-")).toPandas()
     want = rentals.hourly_rentals(typed_snapshots(raw)).toPandas()
     assert multiset(got[want.columns]) == multiset(want)
+
+
+def test_alerts_are_raised_ended_and_corrected(spark):
+    """Made-up crawls of two stations, in four arrivals."""
+    def at(minute):
+        return str(datetime(2024, 4, 1, 23) + timedelta(minutes=minute))
+
+    def rows(uid, bikes):
+        return [(uid, at(m), b) for m, b in bikes]
+
+    arrivals = [
+        rows(1, [(0, "5"), (10, None), (30, ""), (40, None)]) + rows(2, [(0, None)]),  # 1 is empty for 30 minutes, 2 for 40
+        rows(1, [(70, "5"), (80, None)]),  # 1 has bikes again, after midnight
+        rows(1, [(20, "7")]) + rows(2, [(0, "8")]),  # late: 1 had a bike in between, and 2 was never empty
+        rows(1, [(10, None), (20, "7")]),  # repeated
+    ]
+    out = tempfile.mkdtemp(prefix="alerts-")
+    log = []
+    for i, rows_now in enumerate(arrivals):
+        batch = raw_rows(spark, rows_now)
+        for _ in range(2):  # run again, as after a failure
+            alerts.update_alerts(batch, i, out)
+        found = alerts.alert_log(spark, out).filter(f"batch = {i}").collect()
+        log.append(sorted((r.uid, str(r.empty_since), r.bikes_back and str(r.bikes_back), r.status) for r in found))
+    assert log == [
+        [(1, at(10), None, "open"), (2, at(0), None, "open")],
+        [(1, at(10), at(70), "over")],
+        [(1, at(10), None, "withdrawn"), (1, at(30), at(70), "over"), (2, at(0), None, "withdrawn")],
+        [],
+    ]
+    standing = alerts.standing_alerts(alerts.alert_log(spark, out)).collect()
+    assert [(r.uid, str(r.empty_since), str(r.bikes_back)) for r in standing] == [(1, at(30), at(70))]
+
+
+def test_alerts_of_a_shuffled_export_in_two_runs(spark, data_dir):
+    from dockflow.sources.snapshots import read_raw_snapshots
+
+    tables = f"{data_dir}/sf0.001"
+    raw = read_raw_snapshots(spark, f"{tables}/station_snapshots.parquet")
+    src, out = tempfile.mkdtemp(prefix="alert-rows-"), tempfile.mkdtemp(prefix="alerts-")
+    for i, part in enumerate(raw.randomSplit([1.0, 1.0, 1.0], seed=5)):
+        part.coalesce(1).write.parquet(f"{src}/part{i:03d}")
+        if i != 1:  # the second run finds two new files
+            stream = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+            got = streaming.empty_station_alerts(stream, out).toPandas()
+    same_rows(got, duck(tables).execute(oracle_queries()["empty_station_alerts"]).df())
