@@ -59,9 +59,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = MOST_REPEATS) -> DataFrame:
-    """``doc_id, source, size, source_size, target, copies`` for every row:
-    how often the mix takes each document."""
-    sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", F.lit(SEED)).alias("_hash")))
+    """``doc_id, source, size, source_size, target, text_hash, copies`` for
+    every row: how often the mix takes each document."""
+    sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash"), F.xxhash64("doc_id", F.lit(SEED)).alias("_hash")))
     targets = written(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, repeats))
     rows = sized.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     rows = rows.withColumn("_part", hash_part(F.col("_hash")))
@@ -79,7 +79,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = MOST
     finishes = [_finish(F.lit(i)) for i in range(repeats)]
     due = [(_begins_in_time(f) & (F.struct(f, F.col("_hash")) <= end)).cast("int") for f in finishes]
     copies = F.when(F.col("size") > 0, sum(due[1:], due[0])).otherwise(1)
-    return rows.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
+    return rows.select("doc_id", "source", "size", "source_size", "target", "text_hash", copies.alias("copies"))
 
 
 def _finish(copy: Column) -> Column:
@@ -93,9 +93,15 @@ def _begins_in_time(finish: Column) -> Column:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it."""
-    copies = mix(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).filter("_copies > 0")
-    taken = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id").join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
+    """The rows of ``docs``, each as often as the mix takes it. Rows that agree
+    in id, source and text are taken equally often, the least that is due."""
+    key = {"_id": F.col("doc_id"), "_source": F.col("source")}
+    copies = mix(docs).groupBy(*(c.alias(k) for k, c in key.items()), F.col("text_hash").alias("_text")).agg(F.min("copies").alias("_copies"))
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "source", F.xxhash64("text").alias("_hash"))
+    same = F.col("_hash") == F.col("_text")
+    for k, c in key.items():
+        same &= c.eqNullSafe(F.col(k))
+    taken = rows.join(copies.filter("_copies > 0"), same)
     return taken.select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_row.*")
 
 

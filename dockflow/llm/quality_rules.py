@@ -12,7 +12,8 @@ table of bucket weights, whose size is fixed, passes through the driver.
 
 Defined results: a null or empty text has no words and fails the base rules;
 its ratio is 0. Repeated rows get equal results. An empty table gives an
-empty result.
+empty result. Other columns are kept, unless they have the name of a result or
+begin with an underscore.
 """
 
 from __future__ import annotations
@@ -42,10 +43,10 @@ def _without(text: Column, characters: str) -> Column:
 
 
 def with_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``words`` and the 64-bit hashes of its unigrams and bigrams."""
-    df = docs.withColumn("words", F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(WORD), F.lit(0)))
-    df = df.withColumn("unigrams", F.transform("words", lambda w: F.xxhash64(w)))
-    return df.withColumn("bigrams", _joined("unigrams", "unigrams", 1))
+    """Add ``_words`` and the 64-bit hashes of its ``_unigrams`` and ``_bigrams``."""
+    df = docs.withColumn("_words", F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(WORD), F.lit(0)))
+    df = df.withColumn("_unigrams", F.transform("_words", lambda w: F.xxhash64(w)))
+    return df.withColumn("_bigrams", _joined("_unigrams", "_unigrams", 1))
 
 
 def _joined(left: str, right: str, offset: int) -> Column:
@@ -64,7 +65,7 @@ def _with_repeated_words(df: DataFrame) -> DataFrame:
     are before the next one. Every step is a column of its own, so that none
     is computed twice.
     """
-    df = df.withColumn("_hashes", _joined("bigrams", "unigrams", 2))
+    df = df.withColumn("_hashes", _joined("_bigrams", "_unigrams", 2))
     repeats = F.size(F.array_distinct("_hashes")) < F.size("_hashes")
     df = df.withColumn("_sorted", F.when(repeats, F.sort_array(F.transform("_hashes", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
     beside = F.arrays_zip(F.col("_sorted").alias("own"), F.concat(F.array(F.lit(None)), "_sorted").alias("left"), F.slice("_sorted", F.lit(2), F.size("_hashes")).alias("right"))
@@ -80,11 +81,11 @@ def _with_repeated_words(df: DataFrame) -> DataFrame:
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the counts that the base rules use, ``words`` and its n-grams."""
+    """Add the counts that the base rules use, the words and their n-grams."""
     whole = F.coalesce(F.col(text), F.lit(""))
     df = with_ngrams(docs, text).withColumn("_lines", F.filter(F.split(whole, "\n", -1), lambda x: F.length(_without(x, SPACE)) > 0))
     counts = {
-        "n_words": F.size("words"),
+        "n_words": F.size("_words"),
         "word_chars": F.length(_without(whole, SPACE)),
         "n_symbols": F.length(whole) - F.length(_without(whole, SYMBOLS)),
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
@@ -106,7 +107,7 @@ def bucket_weights(docs: DataFrame, trusted_ids: DataFrame, text: str = "text",
     """
     trusted = trusted_ids.select(F.col("doc_id").alias("_trusted")).distinct().hint("shuffle_hash")
     marked = docs.join(trusted, F.col("doc_id") == F.col("_trusted"), "left")
-    grams = with_ngrams(marked, text).select("_trusted", F.explode(F.concat("unigrams", "bigrams")).alias("hash"))
+    grams = with_ngrams(marked, text).select("_trusted", F.explode(F.concat("_unigrams", "_bigrams")).alias("hash"))
     counts = grams.groupBy(F.col("hash").bitwiseAND(buckets - 1).cast("int").alias("bucket")).agg(F.count("*").alias("raw"), F.count("_trusted").alias("good"))
     rows = counts.collect()  # at most ``buckets`` rows
     all_raw, all_good = sum(r.raw for r in rows), sum(r.good for r in rows)
@@ -120,14 +121,14 @@ def likelihood_ratio(weights: list[float]) -> Column:
     """Mean weight of a text's n-grams (see :func:`with_ngrams`); 0 for a text
     without words."""
     table = F.split(F.lit(",".join(f"{w:.4f}" for w in weights)), ",").cast("array<double>")
-    grams = F.concat("unigrams", "bigrams")
+    grams = F.concat("_unigrams", "_bigrams")
     total = F.aggregate(grams, F.lit(0.0), lambda s, h: s + F.get(table, h.bitwiseAND(len(weights) - 1).cast("int")))
-    return F.when(F.size("unigrams") > 0, total / (F.size("unigrams") + F.size("bigrams"))).otherwise(0.0)
+    return F.when(F.size("_unigrams") > 0, total / (F.size("_unigrams") + F.size("_bigrams"))).otherwise(0.0)
 
 
 def apply_rules(docs: DataFrame, weights: list[float], text: str = "text") -> DataFrame:
     """Add the counts, ``ratio``, ``base_failed`` and ``kept`` to ``docs``."""
-    df = text_statistics(docs, text).withColumn("ratio", likelihood_ratio(weights)).drop("words", "unigrams", "bigrams")
+    df = text_statistics(docs, text).withColumn("ratio", likelihood_ratio(weights)).drop("_words", "_unigrams", "_bigrams")
     return df.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= LEAST_RATIO))
 
 

@@ -34,8 +34,9 @@ from dockflow.llm.stored import new_folder, written
 from dockflow.session import ship_package
 
 LEAST_REVISIT_BYTES = 100
-#: Records per archive file, so that one file fits in a task's memory.
-RECORDS_PER_FILE = 5000
+#: An archive file holds so many groups of records, and a group so many packed
+#: bytes or a single larger record, so that one file fits in a task's memory.
+GROUPS_PER_FILE, GROUP_BYTES = 8, 8 << 20
 VERSION = b"WARC/1.1\r\n"
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _MEMBER, _LINE = b"\x1f\x8b\x08", b"WARC/1."
@@ -59,7 +60,7 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, si
     return VERSION + "\r\n".join(headers).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def write_archive(pages: DataFrame, path: str) -> None:
+def write_archive(pages: DataFrame, path: str, group_bytes: int = GROUP_BYTES) -> None:
     """Write ``page_id, url, html`` rows as archive files below ``path``."""
     payload = F.encode(F.coalesce(F.col("html"), F.lit("")), "UTF-8")
     rows = pages.select("page_id", "url", payload.alias("payload"))
@@ -71,14 +72,23 @@ def write_archive(pages: DataFrame, path: str) -> None:
     rows = rows.select("page_id", "url", "payload", "digest", "size", refers_to.alias("refers_to"))
 
     def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
         for batch in batches:
             ids = [[None if pd.isna(x) else int(x) for x in batch[c]] for c in ("page_id", "refers_to")]
             parts = zip(ids[0], batch["url"], batch["payload"], batch["digest"], batch["size"], ids[1], strict=True)
-            yield pd.DataFrame({"member": [gzip.compress(record(*x), 6, mtime=0) for x in parts]})
-
-    text = rows.mapInPandas(members, "member binary").select(F.col("member").cast("string"))
+            for x in parts:
+                member = gzip.compress(record(*x), 6, mtime=0)
+                if held and size + len(member) > group_bytes:
+                    yield pd.DataFrame({"members": [b"".join(held)]})
+                    held, size = [], 0
+                held.append(member)
+                size += len(member)
+        if held:
+            yield pd.DataFrame({"members": [b"".join(held)]})
+
+    text = rows.mapInPandas(members, "members binary").select(F.col("members").cast("string"))
     writer = text.write.option("lineSep", _EMPTY_MEMBER.decode("latin-1")).option("encoding", "ISO-8859-1")
-    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    writer.option("maxRecordsPerFile", GROUPS_PER_FILE).text(path)
 
 
 def parse_record(data: bytes, at: int = 0) -> tuple[dict, int]:
@@ -220,12 +230,20 @@ def read_archive(spark: SparkSession, path: str, payloads: bool = True) -> DataF
     return files.mapInPandas(read, schema)
 
 
+def log_gaps(found: DataFrame, path: str) -> None:
+    """Store which bytes of which files were passed over, and why."""
+    found.filter("problem IS NOT NULL").select("file", "start", "stop", "problem").write.parquet(path)
+
+
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Archive all pages and report what the archives say about each."""
+    """Archive all pages and report what the archives say about each. Gaps are
+    logged in the folder ``quarantine`` beside the ``archives``."""
     ship_package(spark)
     path = new_folder(spark)
-    write_archive(spark.read.parquet(f"{sf_dir}/pages.parquet"), path)
-    records = read_archive(spark, path, payloads=False).filter("problem IS NULL")
+    write_archive(spark.read.parquet(f"{sf_dir}/pages.parquet"), f"{path}/archives")
+    found = written(read_archive(spark, f"{path}/archives", payloads=False).drop("payload", "url"))
+    log_gaps(found, f"{path}/quarantine")
+    records = found.filter("problem IS NULL")
 
     def page(column: str):
         return F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).try_cast("long")

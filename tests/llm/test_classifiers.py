@@ -78,3 +78,61 @@ def test_gradients_match_differences():
         below = net.gradients(x, y)[2]
         value[at] += 1e-4
         assert (above - below) / 2e-4 == pytest.approx(grads[name][at], rel=1e-3, abs=1e-6)
+
+
+def plain_features(text):
+    """Bucket counts of a text, from single words and pairs of words."""
+    words, counts = text.split(), {}
+    for one in words:
+        b = int(quality_classifier.ngram_buckets([one.encode()])[0][0])
+        counts[b] = counts.get(b, 0) + 1
+    for pair in zip(words, words[1:]):
+        b = int(quality_classifier.ngram_buckets([" ".join(pair).encode()])[0][2])
+        counts[b] = counts.get(b, 0) + 1
+    return {b: 10 * n / (2 * len(words) - 1) for b, n in counts.items()} | {quality_classifier.BUCKETS: 1.0}
+
+
+def test_regression_matches_plain_updates():
+    texts = ["a fine day by the sea", "buy buy now now now", "the sea is calm", "now buy the sea"]
+    labels, z, n = [1, 0, 1, 0], {}, {}
+    model = quality_classifier.FtrlLogistic()
+
+    def weight(b):
+        if abs(z.get(b, 0)) <= model.l1:
+            return 0.0
+        return -(z[b] - np.sign(z[b]) * model.l1) / ((model.beta + n[b] ** 0.5) / model.alpha + model.l2)
+
+    def probability(text):
+        return 1 / (1 + np.exp(-sum(weight(b) * x for b, x in plain_features(text).items())))
+
+    for k in range(30):
+        for y in (0, 1):
+            text = [t for t, label in zip(texts, labels, strict=True) if label == y][k % 2]
+            error = probability(text) - y
+            for b, x in plain_features(text).items():
+                w, g, old = weight(b), error * x, n.get(b, 0.0)
+                n[b] = old + g * g
+                z[b] = z.get(b, 0.0) + g - (n[b] ** 0.5 - old ** 0.5) / model.alpha * w
+    weights = quality_classifier.train(pd.DataFrame({"text": texts, "y": labels}), steps=30)
+    asked = [*texts, "calm day", "now"]
+    assert quality_classifier.score_texts(asked, weights) == pytest.approx([probability(t) for t in asked], abs=1e-5)
+
+
+def test_a_document_scores_as_its_worst_window():
+    # Made-up texts: toxic ones hold the word "vile" somewhere.
+    rng = np.random.default_rng(3)
+
+    def text(toxic, size=70):
+        words = [f"w{i}" for i in rng.integers(0, 400, size)]
+        if toxic:
+            words[int(rng.integers(size))] = "vile"
+        return " ".join(words)
+
+    y = np.arange(120) % 2
+    net = toxicity.train(pd.DataFrame({"text": [text(t) for t in y], "y": y}), rounds=2, steps=40)
+    for size in (5, 32, 33, 56, 57, 400):
+        words = text(True, size).split()
+        starts = range(0, max(size - toxicity.WINDOW, 0) + toxicity.STRIDE, toxicity.STRIDE)
+        windows = [" ".join(words[i:i + toxicity.WINDOW]) for i in starts if i == 0 or i + toxicity.WINDOW - toxicity.STRIDE < size]
+        whole = toxicity.score_texts([" ".join(words)], net)[0]
+        assert whole == pytest.approx(toxicity.score_texts(windows, net).max(), abs=1e-6) and whole > 0.5

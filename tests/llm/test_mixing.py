@@ -1,6 +1,8 @@
+import struct
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
 from dockflow.llm import mixing
 
@@ -54,3 +56,43 @@ def test_reruns_agree_and_documents_repeat(mixed):
 def test_empty_table_and_texts(documents):
     assert mixing.mix(documents([])).count() == 0
     assert [r.copies for r in mixing.mix(documents([(1, None, "a"), (2, "", None)])).collect()] == [1, 1]
+
+
+def test_copies_match_a_plain_queue(mixed):
+    """Every document's finish times, sorted in one list and cut at the budget."""
+    _, rows = mixed
+
+    def order(i):
+        h = xxhash.xxh64_intdigest(struct.pack("<i", mixing.SEED), xxhash.xxh64_intdigest(struct.pack("<q", i), 42))
+        return h - (1 << 64) * (h >> 63)
+
+    queue, words = [], defaultdict(int)
+    for r in sorted(rows, key=lambda r: (order(r.doc_id), r.doc_id)):
+        words[r.source] += r.size
+        for turn in range(3):
+            finish = (turn * r.source_size + words[r.source]) / r.target if r.size else 0
+            if r.size and finish - r.size / r.target < 1:
+                queue.append((finish, order(r.doc_id), r.doc_id, r.size))
+    budget, taken = sum(r.size for r in rows), Counter()
+    for _, _, i, size in sorted(queue):
+        if size > budget:
+            break
+        budget -= size
+        taken[i] += 1
+    assert taken == Counter({i: n for i, n in _total((r.doc_id, r.copies) for r in rows if r.size).items() if n})
+
+
+def _total(pairs):
+    out = Counter()
+    for i, n in pairs:
+        out[i] += n
+    return out
+
+
+def test_documents_that_share_an_id_are_taken_by_themselves(documents):
+    rows = [(i, "w " * (1 + i % 50), "ab"[i % 2]) for i in range(400)]
+    rows += [(i, "other " * 60, "c") for i in range(0, 400, 9)]  # the same ids again
+    docs = documents(rows)
+    out, copies = mixing.mixed_documents(docs).collect(), mixing.mix(docs).collect()
+    assert Counter((r.doc_id, r.source) for r in out) == Counter({(r.doc_id, r.source): r.copies for r in copies if r.copies})
+    assert sum(len(r.text.split()) for r in out) <= sum(len(t.split()) for _, t, _ in rows)

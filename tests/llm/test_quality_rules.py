@@ -1,5 +1,10 @@
 import re
+import struct
 from collections import Counter
+from math import log
+
+import pytest
+import xxhash
 
 from dockflow.llm import quality_rules
 
@@ -51,3 +56,29 @@ def test_every_good_document_is_trusted(spark, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     docs.selectExpr("doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
     assert quality_rules.document_rules(spark, str(tmp_path)).filter("ratio != 0").count() == 0
+
+
+def ngrams(text, buckets):
+    """Buckets of all unigrams and bigrams, hashed word by word."""
+    codes = [xxhash.xxh64_intdigest(w.encode(), 42) for w in WORD.findall(text or "")]
+    packed = [struct.pack("<Q", c) for c in codes]
+    pairs = [xxhash.xxh64_intdigest(b, xxhash.xxh64_intdigest(a, 42)) for a, b in zip(packed, packed[1:])]
+    return [c % buckets for c in codes + pairs]
+
+
+def test_ratio_matches_a_plain_count(documents, odd_texts):
+    texts = [*odd_texts, *(" ".join(f"w{(i * k) % 11}" for k in range(40 + 7 * i)) for i in range(8))]
+    docs, trusted, buckets = documents([(i, t, "s") for i, t in enumerate(texts)]), {3, 12, 14, 17}, 64
+    raw = Counter(b for t in texts for b in ngrams(t, buckets))
+    good = Counter(b for i in trusted for b in ngrams(texts[i], buckets))
+    share = sum(good.values()) / sum(raw.values())
+    weight = {b: log((good[b] + quality_rules.SMOOTHING) / (n * share + quality_rules.SMOOTHING)) for b, n in raw.items()}
+    ids = docs.filter(docs.doc_id.isin(*trusted)).select("doc_id")
+    rows = quality_rules.apply_rules(docs, quality_rules.bucket_weights(docs, ids, buckets=buckets))
+    assert rows.columns[:len(docs.columns)] == docs.columns
+    for r in rows.collect():
+        own = [weight[b] for b in ngrams(texts[r.doc_id], buckets)]
+        ratio = sum(own) / len(own) if own else 0.0
+        assert r.ratio == pytest.approx(ratio, abs=1e-4)
+        assert r.kept == (not r.base_failed and r.ratio >= quality_rules.LEAST_RATIO)
+        assert r.words == "w"  # a caller's column

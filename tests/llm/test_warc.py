@@ -72,6 +72,24 @@ def test_nothing_but_noise_is_one_gap():
     assert list(warc.salvage(b"")) == []
 
 
+def test_files_are_bounded_by_bytes(spark):
+    html = [(i, "u", f"{i} " + "".join(chr(33 + (i * j * j) % 90) for j in range(500))) for i in range(300)]
+    path = new_folder(spark)
+    warc.write_archive(spark.createDataFrame(html, "page_id long, url string, html string").coalesce(1), path, group_bytes=4000)
+    files = spark.read.format("binaryFile").load(path).select("length").collect()
+    assert len(files) > 2 and max(f.length for f in files) <= warc.GROUPS_PER_FILE * 4100
+    found = warc.read_archive(spark, path).collect()
+    assert {r.record_id: bytes(r.payload).decode() for r in found} == {f"<urn:page:{i}>": h for i, _, h in html}
+
+
+def test_gaps_are_logged(spark, records):
+    folder = new_folder(spark)
+    data = records[0] + b"noise" + records[1]  # made-up damage
+    rows = [("f", g["start"], g["stop"], g.get("problem")) for g in warc.salvage(data)]
+    warc.log_gaps(spark.createDataFrame(rows, "file string, start long, stop long, problem string"), f"{folder}/gaps")
+    assert [(r.start, r.stop) for r in spark.read.parquet(f"{folder}/gaps").collect()] == [(len(records[0]), len(records[0]) + 5)]
+
+
 def test_empty_table(spark):
     path = new_folder(spark)
     warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), path)
