@@ -25,6 +25,11 @@ def raw_rows(spark, rows):
     return spark.createDataFrame(data, RAW_SCHEMA)
 
 
+def plan(df):
+    """The physical plan, outermost step first."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None

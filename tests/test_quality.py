@@ -9,6 +9,8 @@ from dockflow import jobs
 from dockflow.operators import quality
 from dockflow.sources.snapshots import load_snapshots
 
+from helpers import plan, raw_rows
+
 RAW = (
     "uid bigint, lat double, lng double, name string, number string, bikes string, bike_racks string, "
     "free_racks string, place_type string, bike_numbers string, dt timestamp"
@@ -28,6 +30,18 @@ def test_availability_cases(spark):
     assert out == {1: (2.0, 15.0), 2: (4.0, 10.0), 3: (1.0, 10.0), 4: (None, None)}
 
 
+def test_availability_moves_each_row_once_without_its_text(spark):
+    steps = plan(quality.hourly_availability(raw_rows(spark, [(1, "2024-03-01 08:01:00", "1,2")])))
+    assert steps.count("Exchange") == 1
+
+
+def test_rows_that_differ_in_where_a_value_is_missing_all_count(spark):
+    # Made up for the test: the first two rows have the same texts in other columns.
+    when = datetime(2024, 3, 1, 8, 1)
+    rows = [(1, 1.0, 1.0, *names, bikes, "10", None, "0", None, when) for names, bikes in ((("s", None), "2"), ((None, "s"), "2"), (("s", "1"), "5"))]
+    assert quality.hourly_availability(spark.createDataFrame(rows, RAW)).first().bikes == 3.0
+
+
 def test_approx_distinct_bikes_within_five_percent(spark, data_dir):
     tables = f"{data_dir}/sf0.1"
     approx = {(r.uid, r.D): (r.bikes_approx, r.rows) for r in jobs.approx_distinct_bikes(spark, tables).collect()}
