@@ -1,14 +1,16 @@
 """Rental inference: worked cases and the sparse form against the dense grid."""
 
 import random
+from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from dockflow import jobs
 from dockflow.operators import positions, rentals
 from dockflow.sources.snapshots import typed_snapshots
 
-from helpers import raw_rows
+from helpers import plan, raw_rows
 
 # Made up for the test: four places over four crawls around a month end; uid 4 lists only junk.
 CASE = [
@@ -74,6 +76,26 @@ def test_sparse_rentals_equal_dense_grid(spark):
         assert sorted(map(tuple, sparse[key].astype(str).values)) == sorted(map(tuple, dense[key].astype(str).values))
 
 
+@pytest.mark.parametrize("scope", positions.SCOPES)
+def test_departures_equal_events_over_many_crawls(spark, scope):
+    # Made up for the test: bikes that mostly stand still, over a month end and several blocks of crawls.
+    rng, rows, at = random.Random(11), [], {b: {1 + b % 3} for b in range(1, 8)}
+    for i in range(260):
+        for bike in at:
+            if rng.random() < 0.08:
+                at[bike] = set(rng.sample(range(1, 5), rng.choice((0, 1, 1, 2))))
+        when = datetime(2024, 3, 31) + timedelta(minutes=10 * i)
+        rows += [(uid, str(when), ",".join(str(b) for b in at if uid in at[b]) or None) for uid in range(1, 5)]
+    snap = typed_snapshots(raw_rows(spark, rows))
+    found, events = (sorted((r.dt, r.bike, r.uid) for r in df.collect()) for df in (positions.departures(snap, scope), positions.rental_events(snap, scope)))
+    assert found == events and len(found) > 100
+
+
+def test_sightings_are_gathered_before_the_shuffle(spark):
+    steps = plan(rentals.hourly_rentals(typed_snapshots(raw_rows(spark, CASE))))
+    assert "partial_bit_or" in steps.partition("Exchange hashpartitioning(bike")[2]
+
+
 def test_sum_of_hourly_equals_events_and_daily(spark):
     snap = typed_snapshots(raw_rows(spark, _random_rows(7)))
     hourly = rentals.hourly_rentals(snap)
