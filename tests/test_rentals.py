@@ -96,6 +96,12 @@ def test_sightings_are_gathered_before_the_shuffle(spark):
     assert "partial_bit_or" in steps.partition("Exchange hashpartitioning(bike")[2]
 
 
+def test_dense_positions_sort_the_bikes_once(spark):
+    snap = typed_snapshots(raw_rows(spark, CASE))
+    for job in (positions.next_station, positions.padded_positions):
+        assert plan(job(snap)).count("Exchange hashpartitioning(bike") == 1
+
+
 def test_sum_of_hourly_equals_events_and_daily(spark):
     snap = typed_snapshots(raw_rows(spark, _random_rows(7)))
     hourly = rentals.hourly_rentals(snap)
