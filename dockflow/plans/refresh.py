@@ -26,8 +26,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.functions.columns import counts_for_clock, hour_start, lists_no_bikes, month_key
-from dockflow.operators.positions import NOT_DOCKED, is_rental, listed_positions, materialized_clock
+from dockflow.functions.columns import counts_for_clock, hour_start, month_key
+from dockflow.operators.positions import materialized_clock
 from dockflow.operators.quality import hourly_availability
 from dockflow.operators.rentals import hourly_rentals
 from dockflow.plans.store import VersionedTable, read_stored, write_table
@@ -204,17 +204,8 @@ def refresh_hourly_rentals_hours(spark: SparkSession, store: str, rows: DataFram
         )
     )
     subset = _within(month_rows, needed, "dt", 1).join(needed, "dt", "left_semi")
-    pos = listed_positions(subset, "month", clock).join(hours, hour_start("dt") == F.col("_h"), "left_semi")
-    flags = pos.select("uid", hour_start("dt").alias("dt"), is_rental().cast("bigint").alias("r"))
-    empty = subset.filter(lists_no_bikes("bike_numbers")).join(hours, hour_start("dt") == F.col("_h"), "left_semi")
-    empty = empty.select("uid", hour_start("dt").alias("dt"), F.lit(0).cast("bigint").alias("r"))
-    fresh = (
-        flags.unionByName(empty)
-        .filter(F.col("uid") != NOT_DOCKED)
-        .groupBy("uid", "dt")
-        .agg(F.sum("r").alias("rent_count"))
-        .select("dt", "uid", "rent_count", month_key("dt").alias("ym"))
-    )
+    found = hourly_rentals(subset, clock=clock).join(hours, F.col("dt") == F.col("_h"), "left_semi")
+    fresh = found.withColumn("ym", month_key("dt"))
     table = hourly_table(spark, store)
     kept = table.read(months).join(hours, F.col("dt") == F.col("_h"), "left_anti")
     table.replace(fresh.unionByName(kept.withColumn("ym", month_key("dt"))), months)
