@@ -42,6 +42,13 @@ def test_rows_that_differ_in_where_a_value_is_missing_all_count(spark):
     assert quality.hourly_availability(spark.createDataFrame(rows, RAW)).first().bikes == 3.0
 
 
+def test_copies_are_looked_for_after_the_shuffle_only(spark):
+    raw = raw_rows(spark, [(1, "2024-03-01 08:01:00", "1,2")] * 3 + [(1, "2024-03-01 08:11:00", None)])
+    found = quality.dedupe_snapshots(raw)
+    assert sorted(r.copies for r in found.collect()) == [1, 3]
+    assert "Aggregate" not in plan(quality.dedupe_snapshots(raw)).partition("Exchange")[2]
+
+
 def test_approx_distinct_bikes_within_five_percent(spark, data_dir):
     tables = f"{data_dir}/sf0.1"
     approx = {(r.uid, r.D): (r.bikes_approx, r.rows) for r in jobs.approx_distinct_bikes(spark, tables).collect()}
