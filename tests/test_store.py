@@ -9,6 +9,7 @@ from dockflow import jobs
 from dockflow.operators import quality
 from dockflow.plans import ingest, refresh
 from dockflow.plans.store import VersionedTable
+from dockflow.session import configure
 
 from helpers import raw_rows
 
@@ -130,3 +131,8 @@ def test_snapshots_lie_in_folders_by_month(spark, data_dir, tmp_path):
     folders = {p.parent.name for p in tmp_path.glob("snapshots/*/src=*/ym=*/*.parquet")}
     assert folders == {f"ym={m}" for m in months}
     assert not list(tmp_path.glob("snapshots/*/src=*/*.parquet"))
+
+
+def test_a_task_reads_little_of_a_file(spark):
+    """Snapshots grow fiftyfold when they are read, and a monthly export sorts what a task has read."""
+    assert configure(spark).conf.get("spark.sql.files.maxPartitionBytes") == "16m"
