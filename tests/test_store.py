@@ -96,7 +96,7 @@ def test_availability_never_gathers_raw_rows_by_station_hour(spark):
     plan = quality.hourly_availability(raw_rows(spark, CRAWLS))._jdf.queryExecution().executedPlan().toString()
     exchanges = [line for line in plan.splitlines() if "hashpartitioning(" in line]
     assert len(exchanges) == 2
-    assert "bike_numbers" in exchanges[1]  # repeats are found by the whole row
+    assert "hashpartitioning(_a#" in exchanges[1] and ", _b#" in exchanges[1]  # repeats are found by the whole row's digest
     assert "partial_avg" in plan
 
 
