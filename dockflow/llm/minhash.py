@@ -12,9 +12,9 @@ estimates the similarity; candidates far below the limit are dropped. What is
 left is confirmed on the documents' full shingle sets.
 
 Groups are connected components, so not every pair has to be confirmed.
-Documents with equal sets are one node. In a few rounds, every band has up
-to 16 leaders, others each time, and every node is confirmed with the likeliest
-leader that it isn't connected to yet. Only nodes that are still apart are then
+Documents with equal sets are one node. In a few rounds, every band draws a
+leader, another each time, and every node is confirmed with the likeliest
+leader of its bands that it isn't connected to yet. Only nodes that are still apart are then
 compared with all others of their bands. For these, a set also has 2,048 bits,
 each the parity of its hashes there: two sets differ in at least as many
 shingles as in bits, so a pair with too many different bits can't be linked.
@@ -53,7 +53,7 @@ PARITY_BITS = 2048
 _SEEDS = mix(np.arange(1, 2 * MINIMA + 1, dtype=np.uint64))
 #: How far an estimate may lie below the limit, in standard deviations.
 DEVIATIONS = 5
-LEADERS, LEADER_ROUNDS = 16, 2
+LEADER_ROUNDS = 2
 
 
 def shingle_sets(texts: list[bytes], size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -205,14 +205,24 @@ def grouped(meeting: DataFrame, bits: DataFrame, groups: DataFrame) -> DataFrame
     return written(rows.join(mixed, "band", "left_semi").select("band", "node").join(known, "node"))
 
 
-def with_leaders(rows: DataFrame, tried: DataFrame, turn: int, similar: int) -> DataFrame:
-    """``a, b``: for each node the likeliest leader of its bands that is in
-    another group. ``turn`` decides who leads."""
-    order = F.xxhash64("node", F.lit(turn))
-    leaders = rows.groupBy(F.col("band").alias("_band"), F.pmod(order, F.lit(LEADERS))).agg(F.min_by(F.struct("node", "group", "bits"), order).alias("leader"))
+def led(rows: DataFrame, turn: int, similar: int) -> DataFrame:
+    """``a, b, estimate``: nodes and leaders of their bands that may be similar and
+    are in another group. ``turn`` decides who leads.
+
+    A band has one leader, so that a node meets no more of them than it has bands,
+    however many nodes share these. Bands draw apart, so that the nodes of a large
+    group meet many.
+    """
+    order = F.xxhash64("node", "band", F.lit(turn))
+    leaders = rows.groupBy(F.col("band").alias("_band")).agg(F.min_by(F.struct("node", "group", "bits"), order).alias("leader"))
     likeness = estimate(F.col("bits"), F.col("leader.bits"))
-    led = rows.join(leaders, (F.col("band") == F.col("_band")) & (F.col("group") != F.col("leader.group")) & (likeness >= least_estimate(similar)))
-    likely = led.select(F.col("node").alias("a"), F.col("leader.node").alias("b"), likeness.alias("estimate")).join(tried, ["a", "b"], "left_anti")
+    met = rows.join(leaders, (F.col("band") == F.col("_band")) & (F.col("group") != F.col("leader.group")) & (likeness >= least_estimate(similar)))
+    return met.select(F.col("node").alias("a"), F.col("leader.node").alias("b"), likeness.alias("estimate"))
+
+
+def with_leaders(rows: DataFrame, tried: DataFrame, turn: int, similar: int) -> DataFrame:
+    """``a, b``: for each node the likeliest leader it meets and wasn't compared with."""
+    likely = led(rows, turn, similar).join(tried, ["a", "b"], "left_anti")
     return likely.groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b"))
 
 

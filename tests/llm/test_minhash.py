@@ -63,3 +63,11 @@ def test_parities_never_exceed_the_difference():
         b = np.concatenate([a[size // 10:], rng.integers(0, 2**63, size // 5).astype(np.uint64)])
         bits = sum(int(x).bit_count() for x in (minhash.parities(a) ^ minhash.parities(b)).view(np.uint64))
         assert bits <= len(np.setxor1d(a, b))
+
+
+def test_a_node_meets_one_leader_in_a_band(spark):
+    nodes, bands = 60, 3
+    rows = [(band, str(n).encode(), str(n).encode(), [7] * 5) for band in range(bands) for n in range(nodes)]
+    met = minhash.led(spark.createDataFrame(rows, "band long, node binary, group binary, bits array<long>"), 0, 80).collect()
+    assert len(met) == bands * (nodes - 1)
+    assert len({bytes(r.b) for r in met}) <= bands
