@@ -1,5 +1,6 @@
 """Stored tables change as a whole, whatever stops a job halfway."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -11,7 +12,7 @@ from dockflow.plans import ingest, refresh
 from dockflow.plans.store import VersionedTable
 from dockflow.session import configure
 
-from helpers import raw_rows
+from helpers import plan, raw_rows
 
 
 def rows(spark, values):
@@ -136,3 +137,9 @@ def test_snapshots_lie_in_folders_by_month(spark, data_dir, tmp_path):
 def test_a_task_reads_little_of_a_file(spark):
     """Snapshots grow fiftyfold when they are read, and a monthly export sorts what a task has read."""
     assert configure(spark).conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+
+
+def test_large_shuffles_start_from_many_partitions(spark):
+    """Spark merges small partitions, but never splits what a task sorts or gathers."""
+    rows = configure(spark).range(10).selectExpr("id % 3 AS n").groupBy("n").count()
+    assert re.search(r"hashpartitioning\(n#\w+, 256\)", plan(rows))
