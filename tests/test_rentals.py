@@ -102,6 +102,11 @@ def test_dense_positions_sort_the_bikes_once(spark):
         assert plan(job(snap)).count("Exchange hashpartitioning(bike") == 1
 
 
+def test_a_token_is_checked_once(spark):
+    snap = typed_snapshots(raw_rows(spark, CASE))
+    assert plan(positions.listed_bikes(snap)).count("RLIKE") == 1
+
+
 def test_sum_of_hourly_equals_events_and_daily(spark):
     snap = typed_snapshots(raw_rows(spark, _random_rows(7)))
     hourly = rentals.hourly_rentals(snap)
