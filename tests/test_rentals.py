@@ -107,6 +107,13 @@ def test_a_token_is_checked_once(spark):
     assert plan(positions.listed_bikes(snap)).count("RLIKE") == 1
 
 
+def test_dense_positions_look_up_the_clock_once(spark):
+    """By the time of a listing, of the next one, and of each crawl between them."""
+    snap = typed_snapshots(raw_rows(spark, CASE))
+    for job in (positions.next_station, positions.bike_station_pairs):
+        assert plan(job(snap)).count("BroadcastHashJoin") == 3
+
+
 def test_sum_of_hourly_equals_events_and_daily(spark):
     snap = typed_snapshots(raw_rows(spark, _random_rows(7)))
     hourly = rentals.hourly_rentals(snap)
