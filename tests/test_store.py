@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dockflow import jobs
 from dockflow.operators import quality
-from dockflow.plans import ingest, refresh
+from dockflow.plans import ingest, refresh, store
 from dockflow.plans.store import VersionedTable
 from dockflow.session import configure
 
@@ -143,3 +143,8 @@ def test_large_shuffles_start_from_many_partitions(spark):
     """Spark merges small partitions, but never splits what a task sorts or gathers."""
     rows = configure(spark).range(10).selectExpr("id % 3 AS n").groupBy("n").count()
     assert re.search(r"hashpartitioning\(n#\w+, 256\)", plan(rows))
+
+
+def test_stored_tables_are_packed_well(spark, tmp_path):
+    store.write_table(spark.range(10), str(tmp_path / "t"))
+    assert list(tmp_path.glob("t/*.zstd.parquet"))
