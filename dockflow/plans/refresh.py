@@ -56,7 +56,8 @@ def _within(df: DataFrame, times: DataFrame, column: str, pad_hours: int = 0) ->
 
 def _months(df: DataFrame) -> list[str]:
     """Distinct months of a batch (a handful of values)."""
-    return sorted(r[0] for r in df.select(month_key("dt")).distinct().collect())
+    found = df.filter(F.col("dt").isNotNull()).select(F.year("dt"), F.month("dt")).distinct().collect()
+    return sorted(f"{year:04d}{month:02d}" for year, month in found)
 
 
 def append_batch(rows: DataFrame, store: str, batch_id: int) -> list[str]:
@@ -168,9 +169,11 @@ def split_in_file_order(raw: DataFrame, order: str = "_order") -> tuple[DataFram
         if left < r["count"]:
             break
         left -= r["count"]
-    rows = with_file_order(raw, order)
-    split = F.struct(F.lit(middle[0]), F.lit(middle[1]).cast("long"))
-    return rows.filter(F.col(order) < split), rows.filter(F.col(order) >= split)
+    # Plain comparisons: by the path alone, Spark leaves out the files of the other half.
+    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    first = (file <= middle[0]) & ((file < middle[0]) | (row < middle[1]))
+    second = (file >= middle[0]) & ((file > middle[0]) | (row >= middle[1]))
+    return with_file_order(raw.filter(first), order), with_file_order(raw.filter(second), order)
 
 
 def refresh_hourly_rentals_hours(spark: SparkSession, store: str, rows: DataFrame, months: Iterable[str]) -> None:

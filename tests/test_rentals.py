@@ -96,6 +96,14 @@ def test_sightings_are_gathered_before_the_shuffle(spark):
     assert "partial_bit_or" in steps.partition("Exchange hashpartitioning(bike")[2]
 
 
+def test_hourly_rentals_read_bike_lists_once_after_the_clock(spark, tmp_path):
+    raw_rows(spark, CASE).write.parquet(str(tmp_path / "rows"))
+    found = rentals.hourly_rentals(typed_snapshots(spark.read.parquet(str(tmp_path / "rows"))))
+    found.collect()
+    steps = plan(found).partition("== Initial Plan ==")[0]
+    assert steps.count("FileScan parquet") == 1
+
+
 def test_dense_positions_sort_the_bikes_once(spark):
     snap = typed_snapshots(raw_rows(spark, CASE))
     for job in (positions.next_station, positions.padded_positions):

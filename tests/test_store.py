@@ -83,6 +83,16 @@ def test_split_follows_file_order(spark, tmp_path):
     assert len(ids[0]) == 13 and len(ids[1]) == 13 and max(ids[0]) < min(ids[1])
 
 
+def test_a_half_leaves_out_files_of_the_other(spark, tmp_path):
+    for i in range(4):
+        spark.range(i * 10, i * 10 + 10).coalesce(1).write.parquet(str(tmp_path / f"part={i}"))
+    for half in refresh.split_in_file_order(spark.read.parquet(str(tmp_path))):
+        rows = half.select("id")
+        rows.collect()
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numFiles").value() <= 3
+
+
 def test_recompute_sees_rows_that_arrived_later(spark, tmp_path):
     path = str(tmp_path / "station_snapshots.parquet")
     write = lambda some: raw_rows(spark, some).withColumn("dt", F.col("dt").cast("timestamp_ntz")).write.mode("append").parquet(path)
