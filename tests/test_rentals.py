@@ -104,6 +104,27 @@ def test_hourly_rentals_read_bike_lists_once_after_the_clock(spark, tmp_path):
     assert steps.count("FileScan parquet") == 1
 
 
+def test_dense_positions_gather_sightings_before_they_are_sorted(spark):
+    snap = typed_snapshots(raw_rows(spark, CASE))
+    for job in (positions.next_station, positions.padded_positions):
+        assert "partial_bit_or" in plan(job(snap)).partition("Exchange hashpartitioning(bike")[2]
+
+
+def test_dense_positions_over_many_crawls(spark):
+    # Made up for the test: bikes that mostly stand still, at times at two places, over several blocks of crawls.
+    rng, rows, at = random.Random(5), [], {b: {1 + b % 3} for b in range(1, 6)}
+    for i in range(200):
+        for bike in at:
+            if rng.random() < 0.08:
+                at[bike] = set(rng.sample(range(1, 5), rng.choice((0, 1, 1, 2))))
+        when = datetime(2024, 3, 31) + timedelta(minutes=10 * i)
+        rows += [(uid, str(when), ",".join(str(b) for b in at if uid in at[b]) or None) for uid in range(1, 5)]
+    snap = typed_snapshots(raw_rows(spark, rows))
+    found = sorted((str(r.dt), r.bike, r.uid, r.next_uid) for r in positions.next_station(snap).collect())
+    assert found == _python_next_station(rows)
+    assert positions.bike_time_grid(snap).count() == positions.bike_time_grid(snap).distinct().count() == 200 * 5
+
+
 def test_dense_positions_sort_the_bikes_once(spark):
     snap = typed_snapshots(raw_rows(spark, CASE))
     for job in (positions.next_station, positions.padded_positions):
@@ -116,7 +137,7 @@ def test_a_token_is_checked_once(spark):
 
 
 def test_dense_positions_look_up_the_clock_once(spark):
-    """By the time of a listing, of the next one, and of each crawl between them."""
+    """For the block of a listing, the crawls of a block, and the time of each crawl."""
     snap = typed_snapshots(raw_rows(spark, CASE))
     for job in (positions.next_station, positions.bike_station_pairs):
         assert plan(job(snap)).count("BroadcastHashJoin") == 3
